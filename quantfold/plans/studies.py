@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantfold.operators import crossover, metrics, regression, rules, series, splits
+from quantfold.operators import clustering, crossover, metrics, regression, rules, series, splits
 from quantfold.plans.bars import clean_prices
 
 LAGS = 5
@@ -118,3 +118,23 @@ def equity_curves(prices: DataFrame) -> DataFrame:
 
 def strategy_equity_curves(spark: SparkSession, folder: str) -> DataFrame:
     return equity_curves(clean_prices(spark, folder))
+
+
+def clustered_days(spark: SparkSession, folder: str) -> DataFrame:
+    return clustering.cluster_days(series.lagged_returns(clean_prices(spark, folder), 2))
+
+
+def kmeans_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return clustering.cluster_summary(clustered_days(spark, folder))
+
+
+def cluster_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Long in cluster 1, short in cluster 0, position on its own row."""
+    days = clustered_days(spark, folder).withColumn(
+        "position", F.when(F.col("cluster") == 1, 1).otherwise(-1))
+    return days.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("rows"),
+        metrics.gross("returns").alias("market"),
+        metrics.gross(F.col("position") * F.col("returns")).alias("strategy"),
+        metrics.hits("direction", "position").alias("hits"),
+        F.count(F.when(F.col("position") == 1, 1)).alias("long_days"))
