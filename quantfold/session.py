@@ -7,6 +7,7 @@ all executors; the library never falls back to a machine-local folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,12 +45,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
     Reads ``spark.checkpoint.dir`` (or the SparkContext's checkpoint
-    folder).  Raises when neither is set, since guessing a local folder
-    would break on a cluster.
+    folder).  In local mode, where the one machine is the whole cluster, an
+    unset folder is replaced by a fresh one under /tmp; on a cluster an
+    unset folder is an error, since a machine-local folder would break.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs that keep state or cut "
