@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quantfold.functions import cell_solvers
+from quantfold.operators.grouping import map_groups
 from quantfold.operators.metrics import gross, running_growth
 from quantfold.operators.series import KEY, TIME
 
@@ -87,15 +88,8 @@ def cell_predictions(train: DataFrame, score: DataFrame, bins: list[str],
               .withColumn("direction", F.lit(None).cast("int"))
               .withColumn("n", F.lit(None).cast("long"))
               .withColumn("_role", F.lit(1)))
-    # The fits are CPU-bound while their input is tiny, so the shuffle must
-    # not be coalesced into a few tasks: an explicit partition count (one
-    # per core at least) keeps every core fitting, and the grouped map then
-    # reuses this partitioning without another exchange.
-    spark = train.sparkSession
-    parts = max(spark.sparkContext.defaultParallelism,
-                int(spark.conf.get("spark.sql.shuffle.partitions")))
-    both = cells.unionByName(wanted).repartition(parts, KEY)
-    return both.groupBy(KEY).applyInPandas(_fit_predict(bins, c), _prediction_schema(bins))
+    both = cells.unionByName(wanted)
+    return map_groups(both, KEY, _fit_predict(bins, c), _prediction_schema(bins))
 
 
 def scored_positions(score: DataFrame, preds: DataFrame, bins: list[str]) -> DataFrame:

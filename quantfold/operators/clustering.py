@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quantfold.operators.grouping import map_groups
 from quantfold.operators.series import KEY, TIME
 
 # The grouped task runs in Python workers that may not have this package
@@ -114,13 +115,8 @@ def _assign(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def cluster_days(rows: DataFrame) -> DataFrame:
     """(symbol, ts, cluster) for every kept day of every symbol."""
-    spark = rows.sparkSession
-    parts = max(spark.sparkContext.defaultParallelism,
-                int(spark.conf.get("spark.sql.shuffle.partitions")))
-    # An explicit partition count keeps the CPU-bound fits spread over all
-    # cores; AQE would otherwise coalesce the small input into few tasks.
-    pts = rows.select(KEY, TIME, "lag_1", "lag_2").repartition(parts, KEY)
-    labels = pts.groupBy(KEY).applyInPandas(_assign, ASSIGN_SCHEMA)
+    pts = rows.select(KEY, TIME, "lag_1", "lag_2")
+    labels = map_groups(pts, KEY, _assign, ASSIGN_SCHEMA)
     return rows.join(labels, [KEY, TIME])
 
 

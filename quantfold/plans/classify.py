@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantfold.operators import classifiers, series, splits
+from quantfold.operators import classifiers, networks, series, splits
 from quantfold.operators.series import KEY, whole_symbol
 from quantfold.plans.bars import clean_prices
 from quantfold.session import job_folder
@@ -121,3 +121,37 @@ def screen_universe(spark: SparkSession, folder: str, out: str | None = None,
 
 def top_strategy_counts(spark: SparkSession, folder: str, n: int = 50) -> DataFrame:
     return classifiers.top_strategy_counts(universe_leaderboard(spark, folder), n)
+
+
+def mlp_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """A ReLU network per symbol on the moment bins: in sample and on the random holdout.
+
+    In sample: two hidden layers of 250 units, at most 200 L-BFGS steps.
+    Holdout: three hidden layers of 500 units, at most 500 steps, trained
+    on the random split's training rows and scored on its test rows.
+    """
+    feats = moment_features(spark, folder)
+    ins = networks.mlp_cell_positions(feats, feats, MOMENT_BINS, (250, 250), 200)
+    ins_rows = feats.join(ins, [KEY, *MOMENT_BINS]).withColumn("split", F.lit("in_sample"))
+    train, test = _holdout_rows(feats, "random")
+    held = networks.mlp_cell_positions(train, test, MOMENT_BINS, (500, 500, 500), 500,
+                                       dtype="float32")
+    test_rows = test.join(held, [KEY, *MOMENT_BINS]).withColumn("split", F.lit("test"))
+    cols = [KEY, "split", "ts", "direction", "returns", "position"]
+    out = ins_rows.select(*cols).unionByName(test_rows.select(*cols))
+    return out.withColumn("strategy_return", F.col("position") * F.col("returns"))
+
+
+def probability_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Up-day probability from five standardized raw lags, in sample and on the holdout."""
+    feats = splits.with_splits(series.lagged_returns(clean_prices(spark, folder), 5))
+    scored = networks.up_probabilities(feats)
+    pos = F.when(F.col("probability") > 0.5, 1).otherwise(-1).cast("int")
+    return (scored.withColumn("position", pos)
+            .withColumn("strategy_return", F.col("position") * F.col("returns"))
+            .select(KEY, "split", "ts", "up", "returns", "probability", "position",
+                    "strategy_return"))
+
+
+def classification_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return networks.probability_metrics(probability_backtest(spark, folder))
