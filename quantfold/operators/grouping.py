@@ -64,9 +64,10 @@ def map_groups(df: DataFrame, key: str, fn: Callable[[pd.DataFrame], pd.DataFram
             if pdf.empty:
                 continue
             last = pdf[key].iloc[-1]
-            tail = pdf[key] == last
+            tail = pdf[key].isna() if pd.isna(last) else pdf[key] == last
             carry = pdf[tail]
-            for _, group in pdf[~tail].groupby(key, sort=False):
+            # NULL keys form a group of their own, as in a Spark grouping.
+            for _, group in pdf[~tail].groupby(key, sort=False, dropna=False):
                 out = fn(group.reset_index(drop=True))
                 if len(out):
                     yield out[names]
