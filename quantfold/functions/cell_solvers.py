@@ -9,8 +9,9 @@ one symbol's cells (at most a few thousand rows) inside ``applyInPandas``.
   binary or multinomial, solved by Newton's method
 * Gaussian naive Bayes with empirical priors and variance smoothing
 * soft-margin SVM with an RBF kernel, one-vs-one, solved by SMO with
-  second-order working-set selection.  Identical (cell, class) rows share
-  one dual variable bounded by C x count, which leaves the solution exact.
+  second-order working-set selection and periodic Newton steps on the
+  free variables.  Identical (cell, class) rows share one dual variable
+  bounded by C x count, which leaves the solution exact.
 
 Every classifier breaks ties towards the lowest class.
 """
@@ -23,6 +24,8 @@ import numpy as np
 NB_VAR_SMOOTHING = 1e-9
 # Stopping tolerance of the SVM's maximal KKT violation.
 SVM_TOLERANCE = 1e-9
+# Pair steps between two Newton steps on the SVM's free variables.
+SVM_POLISH_EVERY = 200
 # Stopping tolerance of Newton's method on the gradient norm.
 NEWTON_TOLERANCE = 1e-11
 
@@ -75,7 +78,10 @@ def logistic_fit(x: np.ndarray, y: np.ndarray, w: np.ndarray, classes: np.ndarra
             t, f0 = 1.0, objective(beta)
             while t > 1e-12 and objective(beta - t * step) > f0 - 1e-4 * t * grad @ step:
                 t *= 0.5
-            beta = beta - t * step
+            moved = beta - t * step
+            if objective(moved) >= f0:
+                break  # no descent left at float precision: the optimum
+            beta = moved
         return beta[:d].reshape(1, d), beta[d:]
     onehot = (y[:, None] == classes[None, :]).astype(float)
     theta = np.zeros((d + 1, k))
@@ -104,7 +110,10 @@ def logistic_fit(x: np.ndarray, y: np.ndarray, w: np.ndarray, classes: np.ndarra
         t, f0 = 1.0, objective(theta)
         while t > 1e-12 and objective(theta - t * step) > f0 - 1e-4 * t * np.sum(grad * step):
             t *= 0.5
-        theta = theta - t * step
+        moved = theta - t * step
+        if objective(moved) >= f0:
+            break  # no descent left at float precision: the optimum
+        theta = moved
     return theta[:d].T, theta[d]
 
 
@@ -147,45 +156,106 @@ def rbf_kernel(a, b, gamma):
     return np.exp(-gamma * np.maximum(d2, 0.0))
 
 
+def _dual_objective(k: np.ndarray, y: np.ndarray, a: np.ndarray) -> float:
+    ya = y * a
+    return float(0.5 * ya @ (k @ ya) - a.sum())
+
+
+def _newton_polish(k: np.ndarray, q: np.ndarray, y: np.ndarray, ub: np.ndarray,
+                   a: np.ndarray) -> np.ndarray | None:
+    """One step towards the exact optimum of the current free set.
+
+    With the bounded variables held fixed, the free variables' optimum
+    solves a linear system (stationarity plus y'a = 0).  The step moves
+    towards it as far as the box allows; the objective is convex along the
+    segment, so any feasible part of it descends.  Returns None when the
+    step would not lower the objective.
+    """
+    free = (a > 0) & (a < ub)
+    f = np.flatnonzero(free)
+    if len(f) == 0:
+        return None
+    fixed = ~free
+    size = len(f)
+    system = np.zeros((size + 1, size + 1))
+    system[:size, :size] = q[np.ix_(f, f)]
+    system[:size, size] = y[f]
+    system[size, :size] = y[f]
+    rhs = np.empty(size + 1)
+    rhs[:size] = 1.0 - q[f][:, fixed] @ a[fixed]
+    rhs[size] = -(y[fixed] @ a[fixed])
+    step = np.linalg.lstsq(system, rhs, rcond=None)[0][:size] - a[f]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        room = np.where(step > 0, (ub[f] - a[f]) / step,
+                        np.where(step < 0, -a[f] / step, np.inf))
+    t = min(1.0, float(room.min()))
+    if t <= 0:
+        return None
+    moved = a.copy()
+    moved[f] = np.clip(a[f] + t * step, 0.0, ub[f])
+    if _dual_objective(k, y, moved) >= _dual_objective(k, y, a):
+        return None
+    return moved
+
+
 def svm_dual(k: np.ndarray, y: np.ndarray, ub: np.ndarray, tol: float = SVM_TOLERANCE,
-             max_iter: int = 10_000_000):
+             max_iter: int = 10_000_000, polish_every: int = SVM_POLISH_EVERY):
     """SMO for min 0.5 a'Qa - sum(a), 0 <= a <= ub, y'a = 0, Q = yy' * K.
 
     Working pairs are chosen by the second-order rule (maximal violating
-    ``i``, then the ``j`` with the largest guaranteed decrease).  Returns
-    (alpha, rho); the decision function is sum(y a K(., x)) - rho.
+    ``i``, then the ``j`` with the largest guaranteed decrease).  Every
+    ``polish_every`` pair steps a Newton step on the free variables cuts
+    SMO's slow linear tail; the stopping rule is unchanged (maximal KKT
+    violation over all variables below ``tol``).  Returns (alpha, rho);
+    the decision function is sum(y a K(., x)) - rho.
     """
+    y = np.asarray(y, dtype=float)
+    ub = np.asarray(ub, dtype=float)
     m = len(y)
-    q = (y[:, None] * y[None, :]) * k
     a = np.zeros(m)
-    grad = -np.ones(m)
+    v = y.copy()                          # -y * gradient; the gradient starts at -1
     qd = np.diag(k).copy()
     tau = 1e-12
-    ypos = y > 0
     inf = np.inf
-    for _ in range(max_iter):
-        above = a > 0
-        below = a < ub
-        up = np.where(ypos, below, above)
-        low = np.where(ypos, above, below)
-        v = -y * grad
-        vu = np.where(up, v, -inf)
+    ypos = y > 0
+    ky = y[:, None] * k                   # y_i y_t Q_it = y_i K_it, as y * y = 1
+    q = ky * y[None, :]
+    curv = qd[None, :] - 2.0 * k          # qd_t - 2 K_it, one row per i
+    up = np.where(ypos, a < ub, a > 0)
+    low = np.where(ypos, a > 0, a < ub)
+    vu = np.empty(m)
+    vl = np.empty(m)
+    gain = np.empty(m)
+    for it in range(1, max_iter + 1):
+        if polish_every and it % polish_every == 0:
+            moved = _newton_polish(k, q, y, ub, a)
+            if moved is not None:
+                a = moved
+                v = y - k @ (y * a)
+                up = np.where(ypos, a < ub, a > 0)
+                low = np.where(ypos, a > 0, a < ub)
+        np.copyto(vu, -inf)
+        np.copyto(vu, v, where=up)
         i = int(np.argmax(vu))
         gmax = vu[i]
-        if gmax - np.min(v, where=low, initial=inf) < tol:
+        np.copyto(vl, inf)
+        np.copyto(vl, v, where=low)
+        if gmax - vl.min() < tol:
             break
-        b = gmax - v
-        quad = np.maximum(qd[i] + qd - 2.0 * k[i], tau)
-        score = np.where(low & (b > 0), -(b * b) / quad, inf)
-        j = int(np.argmin(score))
-        if score[j] == inf:
+        np.subtract(gmax, v, out=gain)
+        np.square(gain, out=gain)
+        np.divide(gain, np.maximum(curv[i] + qd[i], tau), out=gain)
+        np.copyto(gain, -inf, where=vl >= gmax)
+        j = int(np.argmax(gain))
+        if gain[j] == -inf:
             break
         yi, yj = y[i], y[j]
         ci, cj = ub[i], ub[j]
         ai, aj = a[i], a[j]
+        gi, gj = -yi * v[i], -yj * v[j]
         qij = max(qd[i] + qd[j] - 2.0 * k[i, j], tau)
         if yi != yj:
-            delta = (-grad[i] - grad[j]) / qij
+            delta = (-gi - gj) / qij
             diff = ai - aj
             ai += delta
             aj += delta
@@ -200,7 +270,7 @@ def svm_dual(k: np.ndarray, y: np.ndarray, ub: np.ndarray, tol: float = SVM_TOLE
             elif aj > cj:
                 aj, ai = cj, cj + diff
         else:
-            delta = (grad[i] - grad[j]) / qij
+            delta = (gi - gj) / qij
             total = ai + aj
             ai -= delta
             aj += delta
@@ -216,8 +286,13 @@ def svm_dual(k: np.ndarray, y: np.ndarray, ub: np.ndarray, tol: float = SVM_TOLE
                 ai, aj = 0.0, total
         dai, daj = ai - a[i], aj - a[j]
         a[i], a[j] = ai, aj
-        grad += q[i] * dai + q[j] * daj
-    yg = y * grad
+        v -= ky[i] * dai + ky[j] * daj
+        for t in (i, j):
+            if ypos[t]:
+                up[t], low[t] = a[t] < ub[t], a[t] > 0
+            else:
+                up[t], low[t] = a[t] > 0, a[t] < ub[t]
+    yg = -v
     at_ub = a >= ub
     at_lb = a <= 0
     free = ~at_ub & ~at_lb
