@@ -5,16 +5,19 @@ many intraday snapshots of the benchmark.  Cleaning keeps, per
 (symbol, ts), the valid row with the latest ``fetched_at``; a day whose
 latest valid rows disagree is dropped as ambiguous and quarantined.
 
-All of it is one aggregation keyed by (symbol, ts).  The aggregate keeps
-two structs, the largest and the smallest row among those with the latest
-fetch time, so it combines map-side before the shuffle: a hot symbol with
-hundreds of snapshots a day is reduced to one partial row per day and
-partition before any exchange.
+The clean table is one aggregation keyed by (symbol, ts).  The aggregate
+keeps two structs, the largest and the smallest row among those with the
+latest fetch time, so it combines map-side before the shuffle: a hot
+symbol with hundreds of snapshots a day is reduced to one partial row per
+day and partition before any exchange.  ``day_summary`` extends it with
+the landing counts of the duplicate report, so a job that publishes the
+clean table, the report and the quarantine scans the feed twice, not four
+times.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quantfold.functions.columns import is_valid_close, nan_to_null, normalize_symbol
@@ -31,27 +34,28 @@ def normalized_feed(feed: DataFrame) -> DataFrame:
             .withColumn("ts", F.col("bar_date")))
 
 
-def _latest_valid(feed: DataFrame) -> DataFrame:
-    """Per (symbol, ts): the latest valid row and whether that latest is ambiguous."""
-    rows = normalized_feed(feed).where(is_valid_close("close"))
+def _latest_structs(valid: Column):
+    """Aggregates of the largest and smallest valid row at the latest fetch time."""
     content = [F.col("tag").alias("symbol")] + [F.col(c) for c in _CONTENT[1:]]
     stamp = F.unix_micros("fetched_at")
     hi = F.struct(stamp.alias("at"), F.struct(*content).alias("row"))
     lo = F.struct((-stamp).alias("at"), F.struct(*content).alias("row"))
-    return (rows.groupBy("symbol", "ts")
-            .agg(F.max(hi).alias("hi"), F.min(lo).alias("lo"))
-            .withColumn("ambiguous", ~F.col("hi.row").eqNullSafe(F.col("lo.row"))))
+    return (F.max(F.when(valid, hi)).alias("hi"), F.min(F.when(valid, lo)).alias("lo"))
 
 
-def clean_bars(feed: DataFrame) -> DataFrame:
-    """One validated, latest-revision bar per (symbol, ts).
+def _is_ambiguous() -> Column:
+    return F.col("hi").isNotNull() & ~F.col("hi.row").eqNullSafe(F.col("lo.row"))
 
-    A row is valid when its close is present, not NaN and positive.  Exact
-    repeats count once; different valid rows sharing the latest fetch time
-    drop the day.  NaN prices become NULL; high and low are kept as landed.
-    """
-    latest = _latest_valid(feed).where(~F.col("ambiguous"))
-    return latest.select(
+
+def _latest_valid(feed: DataFrame) -> DataFrame:
+    """Per (symbol, ts): the latest valid row and whether that latest is ambiguous."""
+    rows = normalized_feed(feed).where(is_valid_close("close"))
+    return (rows.groupBy("symbol", "ts").agg(*_latest_structs(F.lit(True)))
+            .withColumn("ambiguous", _is_ambiguous()))
+
+
+def _clean_columns(latest: DataFrame) -> DataFrame:
+    return latest.where(F.col("hi").isNotNull() & ~F.col("ambiguous")).select(
         "symbol", "ts",
         nan_to_null("hi.row.open").alias("open"),
         nan_to_null("hi.row.high").alias("high"),
@@ -64,14 +68,17 @@ def clean_bars(feed: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_bars(feed: DataFrame) -> DataFrame:
-    """Every landed row that validation rejects, with the reason.
+def clean_bars(feed: DataFrame) -> DataFrame:
+    """One validated, latest-revision bar per (symbol, ts).
 
-    ``close_missing`` (NULL or NaN close), ``close_nonpositive`` (0 or less)
-    and ``ambiguous`` (a valid row at the latest fetch time of a day whose
-    latest valid rows differ).  Superseded valid rows are not rejected.
-    Repeated feed rows give repeated output rows.
+    A row is valid when its close is present, not NaN and positive.  Exact
+    repeats count once; different valid rows sharing the latest fetch time
+    drop the day.  NaN prices become NULL; high and low are kept as landed.
     """
+    return _clean_columns(_latest_valid(feed))
+
+
+def _quarantine(feed: DataFrame, ambiguous_days: DataFrame) -> DataFrame:
     rows = normalized_feed(feed)
     close = F.col("close")
     bad = (rows.where(~is_valid_close("close"))
@@ -79,38 +86,90 @@ def quarantine_bars(feed: DataFrame) -> DataFrame:
                        .otherwise("close_nonpositive")))
     # Ambiguous days are rare; AQE turns this join into a broadcast join
     # once it has measured the key side, so the feed side is not shuffled.
-    ambiguous_days = (_latest_valid(feed).where("ambiguous")
-                      .select("symbol", "ts", F.timestamp_micros(F.col("hi.at")).alias("latest_at")))
+    days = ambiguous_days.select("symbol", "ts",
+                                 F.timestamp_micros(F.col("hi.at")).alias("latest_at"))
     tied = (rows.where(is_valid_close("close"))
-            .join(ambiguous_days, ["symbol", "ts"])
+            .join(days, ["symbol", "ts"])
             .where(F.col("fetched_at") == F.col("latest_at"))
             .withColumn("reason", F.lit("ambiguous")))
     cols = ["symbol", "ts", "fetched_at", "source_file", "close", "reason"]
     return bad.select(*cols).unionByName(tied.select(*cols))
 
 
+def quarantine_bars(feed: DataFrame) -> DataFrame:
+    """Every landed row that validation rejects, with the reason.
+
+    ``close_missing`` (NULL or NaN close), ``close_nonpositive`` (0 or less)
+    and ``ambiguous`` (a valid row at the latest fetch time of a day whose
+    latest valid rows differ).  Superseded valid rows are not rejected.
+    Repeated feed rows give repeated output rows.
+    """
+    return _quarantine(feed, _latest_valid(feed).where("ambiguous"))
+
+
+def _duplicate_columns(report: DataFrame) -> DataFrame:
+    return report.where(F.col("copies") > 1).select(
+        "symbol", "ts", F.col("copies").cast("long").alias("copies"),
+        F.col("distinct_closes").cast("long").alias("distinct_closes"),
+        "first_fetched", "last_fetched",
+        (F.col("distinct_closes") > 1).alias("revised"))
+
+
+def _per_close(rows: DataFrame, *extra: Column) -> DataFrame:
+    """Landings per (symbol, ts, close); NULL is a close of its own and NaN equals NaN."""
+    return rows.groupBy("symbol", "ts", "close").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("fetched_at").alias("first_fetched"),
+        F.max("fetched_at").alias("last_fetched"), *extra)
+
+
+def _per_day(per_close: DataFrame, *extra: Column) -> DataFrame:
+    return per_close.groupBy("symbol", "ts").agg(
+        F.sum("n").alias("copies"),
+        F.count(F.lit(1)).alias("distinct_closes"),
+        F.min("first_fetched").alias("first_fetched"),
+        F.max("last_fetched").alias("last_fetched"), *extra)
+
+
 def duplicate_bars(feed: DataFrame) -> DataFrame:
     """Every (symbol, ts) that landed more than once, valid or not.
 
     ``distinct_closes`` counts NULL as a value and NaN as equal to NaN;
     ``revised`` tells real revisions of the close from plain re-sends.
     """
+    return _duplicate_columns(_per_day(_per_close(normalized_feed(feed))))
+
+
+def day_summary(feed: DataFrame) -> DataFrame:
+    """Everything cleaning needs per (symbol, ts), from one scan of the feed.
+
+    Landing counts and fetch times for the duplicate report, and the
+    latest valid rows for the clean table and the ambiguous days.  The
+    first aggregation by (symbol, ts, close) folds exact re-sends map-side;
+    the second combines a day's closes.  Its output has one row per day and
+    symbol, so the publishing job writes it once and derives all of its
+    tables from it instead of rescanning the feed for each.
+    """
     rows = normalized_feed(feed)
-    per_close = (rows.groupBy("symbol", "ts", "close")
-                 .agg(F.count(F.lit(1)).alias("n"),
-                      F.min("fetched_at").alias("first_fetched"),
-                      F.max("fetched_at").alias("last_fetched")))
-    report = (per_close.groupBy("symbol", "ts")
-              .agg(F.sum("n").alias("copies"),
-                   F.count(F.lit(1)).alias("distinct_closes"),
-                   F.min("first_fetched").alias("first_fetched"),
-                   F.max("last_fetched").alias("last_fetched"))
-              .where(F.col("copies") > 1))
-    return report.select(
-        "symbol", "ts", F.col("copies").cast("long").alias("copies"),
-        F.col("distinct_closes").cast("long").alias("distinct_closes"),
-        "first_fetched", "last_fetched",
-        (F.col("distinct_closes") > 1).alias("revised"))
+    hi, lo = _latest_structs(is_valid_close("close"))
+    per_close = _per_close(rows, hi, lo)
+    return (_per_day(per_close, F.max("hi").alias("hi"), F.min("lo").alias("lo"))
+            .withColumn("ambiguous", _is_ambiguous()))
+
+
+def clean_from_summary(days: DataFrame) -> DataFrame:
+    """The clean table of ``day_summary`` rows (same rows as ``clean_bars``)."""
+    return _clean_columns(days)
+
+
+def duplicates_from_summary(days: DataFrame) -> DataFrame:
+    """The duplicate report of ``day_summary`` rows (same rows as ``duplicate_bars``)."""
+    return _duplicate_columns(days)
+
+
+def quarantine_from_summary(feed: DataFrame, days: DataFrame) -> DataFrame:
+    """The quarantine of ``feed`` given its ``day_summary`` (same rows as ``quarantine_bars``)."""
+    return _quarantine(feed, days.where("ambiguous"))
 
 
 def price_profile(feed: DataFrame, bars: DataFrame) -> DataFrame:

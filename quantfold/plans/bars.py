@@ -31,14 +31,20 @@ def clean_daily_bars(spark: SparkSession, folder: str, out: str | None = None) -
     """Clean the feed and publish the price table, partitioned by symbol.
 
     Alongside the table it writes the duplicate report and the quarantine
-    of rejected rows.  Overwriting makes a rerun on the same feed leave
-    the table unchanged.  Returns the table as read back.
+    of rejected rows.  One scan of the feed writes the per-day summary
+    (``days``), from which the table and the report are derived; the
+    quarantine is a second scan joined to the few ambiguous days.
+    Overwriting makes a rerun on the same feed leave the table unchanged.
+    Returns the table as read back.
     """
     out = out or job_folder(spark, "clean_daily_bars")
     feed = read_bar_feed(spark, folder)
-    cleaning.duplicate_bars(feed).write.mode("overwrite").parquet(f"{out}/duplicates")
-    cleaning.quarantine_bars(feed).write.mode("overwrite").parquet(f"{out}/quarantine")
-    bars_store.write_bars(cleaning.clean_bars(feed), f"{out}/bars")
+    cleaning.day_summary(feed).write.mode("overwrite").parquet(f"{out}/days")
+    days = spark.read.parquet(f"{out}/days")
+    cleaning.duplicates_from_summary(days).write.mode("overwrite").parquet(f"{out}/duplicates")
+    cleaning.quarantine_from_summary(feed, days).write.mode("overwrite").parquet(
+        f"{out}/quarantine")
+    bars_store.write_bars(cleaning.clean_from_summary(days), f"{out}/bars")
     return bars_store.read_bars(spark, f"{out}/bars").select(*BAR_COLUMNS)
 
 
