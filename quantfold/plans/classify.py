@@ -19,19 +19,25 @@ from pyspark.sql import functions as F
 from quantfold.operators import classifiers, networks, series, splits
 from quantfold.operators.series import KEY, whole_symbol
 from quantfold.plans.bars import clean_prices
-from quantfold.session import job_folder
+from quantfold.session import job_folder, staged
 from quantfold.sources import text
 
 MOMENT_BINS = [f"lag_{k}_bin" for k in range(1, 6)]
 
 
 def moment_features(spark: SparkSession, folder: str) -> DataFrame:
-    return series.return_lag_features(clean_prices(spark, folder), 5)
+    """Five moment-binned return lags per symbol and day, written once.
+
+    Every model job reads them in several branches (training cells, cells
+    to score, scored rows), so they are staged as a table.
+    """
+    feats = series.return_lag_features(clean_prices(spark, folder), 5)
+    return staged(spark, feats, "moment_features")
 
 
 def classifier_backtest_binary(spark: SparkSession, folder: str) -> DataFrame:
     """In-sample fits on two and on five binary lags, side by side."""
-    prices = clean_prices(spark, folder)
+    prices = staged(spark, clean_prices(spark, folder), "clean_prices")
     out = None
     for lags in (2, 5):
         feats = series.binary_bins(series.lagged_returns(prices, lags), lags)

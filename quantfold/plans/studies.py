@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quantfold.operators import clustering, crossover, metrics, regression, rules, series, splits
 from quantfold.plans.bars import clean_prices
+from quantfold.session import staged
 
 LAGS = 5
 RETURN_COLUMNS = ["returns"] + [f"lag_{k}" for k in range(1, LAGS + 1)]
@@ -93,7 +94,7 @@ def compare_strategies(prices: DataFrame) -> DataFrame:
 
 
 def strategy_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    return compare_strategies(clean_prices(spark, folder))
+    return compare_strategies(staged(spark, clean_prices(spark, folder), "clean_prices"))
 
 
 def equity_curves(prices: DataFrame) -> DataFrame:
@@ -117,7 +118,7 @@ def equity_curves(prices: DataFrame) -> DataFrame:
 
 
 def strategy_equity_curves(spark: SparkSession, folder: str) -> DataFrame:
-    return equity_curves(clean_prices(spark, folder))
+    return equity_curves(staged(spark, clean_prices(spark, folder), "clean_prices"))
 
 
 def clustered_days(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC dates, AQE for runtime re-planning and
 # skew splitting, Arrow for the grouped pandas fits.
@@ -73,3 +73,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point the SparkContext at ``spark.checkpoint.dir`` for checkpoint()."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+
+
+def staged(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as Parquet below the checkpoint folder and read it back.
+
+    A plan that uses one input in several branches (a union of strategies,
+    training cells beside scored rows) would otherwise recompute it from
+    the raw feed once per branch; Spark does not share such subplans.  The
+    written table is computed once, read by every branch, and is where a
+    lost executor restarts from.
+    """
+    path = job_folder(spark, job)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
