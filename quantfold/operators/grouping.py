@@ -49,9 +49,15 @@ def single_threaded_blas() -> None:
 
 
 def map_groups(df: DataFrame, key: str, fn: Callable[[pd.DataFrame], pd.DataFrame],
-               schema: T.StructType, parts: int | None = None) -> DataFrame:
-    """Apply ``fn`` to every group of ``key``; ``fn`` returns rows of ``schema``."""
-    parts = parts or fit_parallelism(df.sparkSession)
+               schema: T.StructType, parts: int | None = None,
+               tasks_per_core: int = 1) -> DataFrame:
+    """Apply ``fn`` to every group of ``key``; ``fn`` returns rows of ``schema``.
+
+    ``tasks_per_core`` above 1 cuts the work into smaller tasks, which pays
+    when each group is a long fit (seconds or more): a core that drew
+    several heavy groups no longer holds up the stage.
+    """
+    parts = parts or tasks_per_core * fit_parallelism(df.sparkSession)
     spread = df.repartition(parts, F.xxhash64(F.col(key))).sortWithinPartitions(key)
     names = schema.fieldNames()
 
