@@ -52,16 +52,22 @@ def return_histogram(df: DataFrame, bins: int = 35, value: str = "returns") -> D
     width = (F.col("hi") - F.col("lo")) / bins
     b = F.least(F.floor((F.col(value) - F.col("lo")) / width), F.lit(bins - 1))
     vals = vals.withColumn("bin", F.greatest(b, F.lit(0)).cast("int"))
-    counts = vals.groupBy(KEY, "bin").agg(F.count(F.lit(1)).alias("count"))
-    ranges = (vals.groupBy(KEY).agg(F.first("lo").alias("lo"), F.first("hi").alias("hi"))
-              .select(KEY, "lo", "hi", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin")))
+    # Both aggregations keep the symbol partitioning of the window above, so
+    # neither shuffles; a symbol's bin map has at most ``bins`` entries.
+    counts = vals.groupBy(KEY, "bin").agg(F.count(F.lit(1)).alias("count"),
+                                          F.first("lo").alias("lo"), F.first("hi").alias("hi"))
+    per_symbol = counts.groupBy(KEY).agg(
+        F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("_counts"),
+        F.first("lo").alias("lo"), F.first("hi").alias("hi"))
+    ranges = per_symbol.select(KEY, "lo", "hi", "_counts",
+                               F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     width = (F.col("hi") - F.col("lo")) / bins
-    return (ranges.join(counts, [KEY, "bin"], "left")
-            .select(KEY, F.col("bin").cast("int"),
-                    (F.col("lo") + F.col("bin") * width).alias("lower"),
-                    F.when(F.col("bin") == bins - 1, F.col("hi"))
-                    .otherwise(F.col("lo") + (F.col("bin") + 1) * width).alias("upper"),
-                    F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count")))
+    return ranges.select(
+        KEY, F.col("bin").cast("int"),
+        (F.col("lo") + F.col("bin") * width).alias("lower"),
+        F.when(F.col("bin") == bins - 1, F.col("hi"))
+        .otherwise(F.col("lo") + (F.col("bin") + 1) * width).alias("upper"),
+        F.coalesce(F.element_at("_counts", F.col("bin")), F.lit(0)).cast("long").alias("count"))
 
 
 QUANTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
