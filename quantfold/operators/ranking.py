@@ -13,15 +13,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quantfold.session import staged
+
 
 def global_rank(df: DataFrame, primary: str, descending: bool, tiebreak: list[str],
                 name: str = "rank", buckets: int | None = None) -> DataFrame:
     """Adds ``name`` = 1, 2, 3, ... in the order (primary, *tiebreak).
 
     ``primary`` must be numeric; NULLs sort last.  ``tiebreak`` columns are
-    ascending and should make the order total.
+    ascending and should make the order total.  The input is read three
+    times (quantiles, bucket counts, ranks), so it is staged first.
     """
     spark = df.sparkSession
+    df = staged(spark, df, "global_rank")
     if buckets is None:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     key = F.col(primary).cast("double")

@@ -90,7 +90,7 @@ def sequential_holdout_no_leak(spark: SparkSession, folder: str) -> DataFrame:
     """Sequential holdout with bin edges from the training half only."""
     lagged = splits.with_splits(series.lagged_returns(clean_prices(spark, folder), 5))
     feats = series.moment_bins(lagged, 5, fit_rows=F.col("sequential") == "train")
-    feats = feats.drop("sequential", "random")
+    feats = staged(spark, feats.drop("sequential", "random"), "moment_features_no_leak")
     return _holdout(feats, "sequential")
 
 
@@ -126,7 +126,10 @@ def screen_universe(spark: SparkSession, folder: str, out: str | None = None,
 
 
 def top_strategy_counts(spark: SparkSession, folder: str, n: int = 50) -> DataFrame:
-    return classifiers.top_strategy_counts(universe_leaderboard(spark, folder), n)
+    # The board feeds both the top-n and the list of strategies: staged so
+    # the per-symbol fits run once.
+    board = staged(spark, universe_leaderboard(spark, folder), "universe_leaderboard")
+    return classifiers.top_strategy_counts(board, n)
 
 
 def mlp_backtest(spark: SparkSession, folder: str) -> DataFrame:

@@ -122,7 +122,9 @@ def strategy_equity_curves(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clustered_days(spark: SparkSession, folder: str) -> DataFrame:
-    return clustering.cluster_days(series.lagged_returns(clean_prices(spark, folder), 2))
+    # The clustering reads its points in several branches (starts, assignment).
+    points = staged(spark, series.lagged_returns(clean_prices(spark, folder), 2), "lagged_returns")
+    return clustering.cluster_days(points)
 
 
 def kmeans_clusters(spark: SparkSession, folder: str) -> DataFrame:
