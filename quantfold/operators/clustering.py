@@ -56,27 +56,35 @@ def _lloyd(p: np.ndarray, labels: np.ndarray, steps: int = 300) -> np.ndarray:
     return labels
 
 
-def _best_line_split(p: np.ndarray) -> np.ndarray:
+def _best_line_split(p: np.ndarray, chunk: int = 64) -> np.ndarray:
+    """The cheapest prefix split along any of ``DIRECTIONS`` projections.
+
+    Directions are handled ``chunk`` at a time as matrix columns, which
+    keeps memory at a few arrays of rows x chunk.  Ties go to the first
+    direction, then to the first split point.
+    """
     n = len(p)
-    best, best_labels = np.inf, None
     angles = np.linspace(0, np.pi, DIRECTIONS, endpoint=False)
     sq = (p ** 2).sum(1)
-    for th in angles:
-        proj = p @ np.array([np.cos(th), np.sin(th)])
-        order = np.argsort(proj, kind="stable")
+    k = np.arange(1, n)[:, None]
+    best, best_order, best_split = np.inf, None, 0
+    for lo in range(0, DIRECTIONS, chunk):
+        th = angles[lo:lo + chunk]
+        proj = p @ np.vstack([np.cos(th), np.sin(th)])
+        order = np.argsort(proj, axis=0, kind="stable")
         cs = np.cumsum(p[order], axis=0)
-        css = np.cumsum(sq[order])
-        k = np.arange(1, n)
-        left = css[:-1] - (cs[:-1] ** 2).sum(1) / k
-        right = (css[-1] - css[:-1]) - ((cs[-1] - cs[:-1]) ** 2).sum(1) / (n - k)
+        css = np.cumsum(sq[order], axis=0)
+        left = css[:-1] - (cs[:-1] ** 2).sum(2) / k
+        right = (css[-1] - css[:-1]) - ((cs[-1] - cs[:-1]) ** 2).sum(2) / (n - k)
         tot = left + right
-        s = int(np.argmin(tot))
-        if tot[s] < best:
-            best = tot[s]
-            labels = np.zeros(n, dtype=int)
-            labels[order[s + 1:]] = 1
-            best_labels = labels
-    return best_labels
+        split = np.argmin(tot, axis=0)
+        value = tot[split, np.arange(tot.shape[1])]
+        d = int(np.argmin(value))
+        if value[d] < best:
+            best, best_order, best_split = value[d], order[:, d], int(split[d])
+    labels = np.zeros(n, dtype=int)
+    labels[best_order[best_split + 1:]] = 1
+    return labels
 
 
 def two_means(p: np.ndarray) -> np.ndarray:
