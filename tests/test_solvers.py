@@ -117,6 +117,25 @@ def test_svm_kkt_conditions():
     assert (margin[a >= w - 1e-8] <= 1 + 1e-6).all()
 
 
+@pytest.mark.parametrize("seed", [7, 8, 9])
+def test_svm_newton_steps_keep_the_plain_smo_solution(seed):
+    # Overlapping classes, one of them rare, leave many free variables:
+    # the case where the Newton steps do the work.
+    rx, ry = _binned_rows(seed, n=2000, lags=5)
+    x, y, w = _cells(rx, ry)
+    keep = (y == -1) | (y == 0)
+    x, w = x[keep], w[keep]
+    ys = np.where(y[keep] == -1, 1.0, -1.0)
+    k = cs.rbf_kernel(x, x, cs.rbf_gamma(x, w))
+    a_plain, rho_plain = cs.svm_dual(k, ys, w, polish_every=0)
+    a_fast, rho_fast = cs.svm_dual(k, ys, w)
+    dec_plain = k @ (a_plain * ys) - rho_plain
+    dec_fast = k @ (a_fast * ys) - rho_fast
+    np.testing.assert_allclose(dec_fast, dec_plain, atol=1e-6)
+    assert abs(a_fast @ ys) < 1e-9
+    assert (a_fast >= 0).all() and (a_fast <= w).all()
+
+
 def test_svm_three_classes_vote_to_known_cells():
     x = np.array([[0.0, 0.0], [3.0, 3.0], [0.0, 3.0]])
     y = np.array([-1, 1, 0])
