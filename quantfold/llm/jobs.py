@@ -9,12 +9,15 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from . import (
     byte_bpe,
+    class_ngrams,
     exact_dedup,
     html_text,
     licenses,
+    line_crf,
     mixing,
     near_dedup,
     quality_rules,
@@ -74,3 +77,20 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     return html_text.extract_text(table(spark, folder, "pages"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is of good quality, learned from three quarters of the labels."""
+    docs = table(spark, folder, "documents").select("doc_id", "text").withColumn(
+        "held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
+    labels = table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
+    field = line_crf.learn_quality(docs.filter("NOT held_out").join(labels, "doc_id"))
+    return line_crf.score_quality(docs, field).select(
+        "doc_id", (F.crc32(F.col("doc_id").cast("string")) % 4 == 2).alias("held_out"), "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probabilities of every document, learned from four fifths of them."""
+    return class_ngrams.score_texts(table(spark, folder, "documents").withColumn(
+        "held_out", F.crc32(F.col("doc_id").cast("string")) % 5 == 1))

@@ -20,7 +20,9 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
 # Every text that a rule can match contains one of these.
-HINTS = r"(?i)licen[cs]e|copyright|warrant|permi[ts]|right|reserv|domain|creative|redistribut|software|commercial|propriet|prohibit|derechos|droits|rechte|commons|[^a-z]([al]?gpl|g?fdl|bsd|mit|isc|mpl|asl|cddl|eupl|wtfpl|cc0|cc|rail|openrail|classpath|perl|apache|gfdl|0bsd|for)[^a-z]"
+HINTS = (r"(?i)licen[cs]e|copyright|warrant|permission|reserv|domain|creative|redistribut|software|commercial"
+         r"|personal|propriet|prohibit|advertising|classpath|gpl|commons"
+         r"|(?<![a-z])(apache|asl|bsd|cc|cddl|eupl|gfdl|mit|mplv?|perl|wtfpl|openrail|rail)(?![a-z])|0bsd|cc0")
 
 
 def spans(words: Column, pattern: Column) -> Column:
@@ -69,9 +71,11 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     hits = F.flatten(F.transform(F.filter(rules, lambda r: F.contains("words", r["keyword"])),
                                  lambda r: matches(r, "label", "priority")))
     scanned = found.withColumn("places", places).withColumn("hits", hits)
-    # A match yields to one of higher priority around it.
+    # A match yields to one around it of higher priority, or of the same and longer.
     standing = F.filter("hits", lambda x: ~F.exists("hits", lambda y: (
-        (y["priority"] > x["priority"]) & (y["start"] <= x["start"]) & (y["stop"] >= x["stop"]))))
+        (y["start"] <= x["start"]) & (y["stop"] >= x["stop"])
+        & ((y["priority"] > x["priority"]) | ((y["priority"] == x["priority"])
+                                              & (y["stop"] - y["start"] > x["stop"] - x["start"]))))))
     scanned = scanned.withColumn("detections", F.coalesce(F.array_distinct(standing), F.array()))
     base_labels = F.coalesce(F.array_distinct(F.transform("places", lambda x: x["label"])), F.array())
     covered = F.size(F.array_distinct(F.flatten(F.transform(

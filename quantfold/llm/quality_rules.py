@@ -8,7 +8,11 @@ texts again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,17 +20,28 @@ from .text import WordHashes, as_bytes, map_texts, windows
 
 SYMBOLS = [bytes([c]) for c in b"#*$%&|<>"]
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-            "n_lines", "n_upper", "n_letters")
+
+class Measures(NamedTuple):
+    """The figures of one text that the rules look at."""
+
+    n_words: int
+    word_chars: int      # code points in words
+    n_symbols: int
+    n_dup_lines: int     # lines with a word that equal an earlier one
+    n_repeat_words: int  # words in five-word runs found twice or more
+    n_lines: int         # lines with a word
+    n_upper: int         # A-Z
+    n_letters: int       # A-Z and a-z
+
 
 # Each rule says when a text fails; its place in this list is its bit.
-RULES: dict[str, Column | str] = {
-    "too_few_words": "n_words < 10",
-    "repeated_passages": "100 * n_repeat_words > 20 * n_words",
-    "many_symbols": "10 * n_symbols > 3 * n_words",
-    "odd_word_length": "word_chars < 2 * n_words OR word_chars > 20 * n_words",
-    "repeated_lines": "n_lines >= 4 AND 10 * n_dup_lines > 3 * n_lines",
-    "shouting": "n_letters >= 40 AND 2 * n_upper > n_letters",
+RULES: dict[str, Callable[[Measures], bool]] = {
+    "too_few_words": lambda m: m.n_words < 10,
+    "repeated_passages": lambda m: 100 * m.n_repeat_words > 20 * m.n_words,
+    "many_symbols": lambda m: 10 * m.n_symbols > 3 * m.n_words,
+    "odd_word_length": lambda m: not 2 * m.n_words <= m.word_chars <= 20 * m.n_words,
+    "repeated_lines": lambda m: m.n_lines >= 4 and 10 * m.n_dup_lines > 3 * m.n_lines,
+    "shouting": lambda m: m.n_letters >= 40 and 2 * m.n_upper > m.n_letters,
 }
 
 POLICIES: dict[str, tuple[str, ...]] = {
@@ -35,8 +50,7 @@ POLICIES: dict[str, tuple[str, ...]] = {
 }
 
 
-def measure(text: bytes, hashes: WordHashes) -> tuple[int, ...]:
-    """The figures of ``MEASURES`` for one text."""
+def measure(text: bytes, hashes: WordHashes) -> Measures:
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
     repeated = 0
@@ -53,8 +67,12 @@ def measure(text: bytes, hashes: WordHashes) -> tuple[int, ...]:
     packed = np.frombuffer(b"".join(words), np.uint8)
     upper = int(((packed >= 65) & (packed <= 90)).sum())
     lower = int(((packed >= 97) & (packed <= 122)).sum())
-    return (len(words), int(((packed & 0xC0) != 0x80).sum()), sum(map(text.count, SYMBOLS)),
-            len(lines) - len(set(lines)), repeated, len(lines), upper, upper + lower)
+    return Measures(len(words), int(((packed & 0xC0) != 0x80).sum()), sum(map(text.count, SYMBOLS)),
+                    len(lines) - len(set(lines)), repeated, len(lines), upper, upper + lower)
+
+
+def failed_bits(measures: Measures) -> int:
+    return sum(1 << bit for bit, fails in enumerate(RULES.values()) if fails(measures))
 
 
 def rule_ledger(docs: DataFrame) -> DataFrame:
@@ -68,18 +86,23 @@ def rule_ledger(docs: DataFrame) -> DataFrame:
         for batch in batches:
             hashes.trim()
             found = [measure(t.as_py(), hashes) for t in batch["text"]]
-            yield {"doc_id": batch["doc_id"],
-                   **{name: [row[k] for row in found] for k, name in enumerate(MEASURES)}}
+            yield {"doc_id": batch["doc_id"], "failed": list(map(failed_bits, found)),
+                   **{name: [getattr(row, name) for row in found] for name in Measures._fields}}
 
-    measured = map_texts(
+    return map_texts(
         docs.select(F.col("doc_id").cast("bigint"), as_bytes("text").alias("text")), run,
-        "doc_id bigint, " + ", ".join(f"{m} bigint" for m in MEASURES))
-    bits = [F.when(F.expr(str(rule)), F.lit(1 << bit).cast("bigint")).otherwise(F.lit(0))
-            for bit, rule in enumerate(RULES.values())]
-    failed = bits[0]
-    for bit in bits[1:]:
-        failed = failed.bitwiseOR(bit)
-    return measured.withColumn("failed", failed)
+        "doc_id bigint, " + ", ".join(f"{m} bigint" for m in Measures._fields) + ", failed bigint")
+
+
+def passing_texts(docs: DataFrame, policy: str) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text fails no rule of the policy."""
+
+    def failed(texts: pa.Array) -> pa.Array:
+        hashes = WordHashes()
+        return pa.array([failed_bits(measure(t.as_py(), hashes)) for t in texts], pa.int64())
+
+    bits = F.arrow_udf(failed, "bigint")(as_bytes("text"))
+    return docs.filter(bits.bitwiseAND(F.lit(policy_mask(policy))) == 0)
 
 
 def policy_mask(policy: str) -> int:
