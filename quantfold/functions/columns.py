@@ -43,8 +43,16 @@ def is_valid_close(c="close") -> Column:
 
 
 def fixed_point(c="close", scale: int = PRICE_SCALE) -> Column:
-    """Price as an exact integer number of 1/scale units."""
-    return F.round(_col(c) * F.lit(scale)).cast("long")
+    """Price as an exact integer number of 1/scale units.
+
+    A price with more decimals than the scale holds is an error, as rounding
+    it would move averages and positions without a word.
+    """
+    units = _col(c) * F.lit(scale)
+    whole = F.round(units)
+    return F.when(F.abs(units - whole) > 1e-3, F.raise_error(F.concat(
+        F.lit(f"price finer than 1/{scale}: "), _col(c).cast("string"))).cast("long")).otherwise(
+        whole.cast("long"))
 
 
 def log_return(price, previous) -> Column:
@@ -83,5 +91,16 @@ def sign_position(score, cut=0.0) -> Column:
 def half_even(c, scale: int = 4) -> Column:
     """Round half to even at ``scale`` decimals, judged on the exact value."""
     c = _col(c)
-    return F.when(F.isnan(c), c).otherwise(
-        F.bround(c.cast("decimal(38,18)"), scale).cast("double"))
+    factor = F.lit(float(10 ** scale))
+    units = c * factor
+    # What the product lost to rounding, exactly: the value is split in two halves
+    # whose products with the factor need no rounding.
+    split = c * F.lit(134217729.0)
+    high = split - (split - c)
+    lost = (high * factor - units) + (c - high) * factor
+    floor = F.floor(units).cast("double")
+    rest = units - floor
+    up = (rest > 0.5) | ((rest == 0.5) & ((lost > 0) | ((lost == 0) & (F.pmod(floor, F.lit(2.0)) == 1))))
+    # Beyond 2^50 units a double has no digits left to round.
+    return F.when(F.isnan(c) | (F.abs(units) >= 2.0 ** 50), c).otherwise(
+        (floor + up.cast("double")) / factor)

@@ -92,9 +92,22 @@ def cell_predictions(train: DataFrame, score: DataFrame, bins: list[str],
     return map_groups(both, KEY, _fit_predict(bins, c), _prediction_schema(bins))
 
 
+def attach_by_cell(rows: DataFrame, preds: DataFrame, bins: list[str]) -> DataFrame:
+    """Join predictions to rows on (symbol, bins); NULL bins match NULL bins.
+
+    The bins of a symbol with a single kept row are NULL, as it has no spread.
+    """
+    keys = [KEY, *bins]
+    right = preds.withColumnsRenamed({k: f"_cell_{k}" for k in keys})
+    match = F.lit(True)
+    for k in keys:
+        match = match & F.col(k).eqNullSafe(F.col(f"_cell_{k}"))
+    return rows.join(right, match).drop(*[f"_cell_{k}" for k in keys])
+
+
 def scored_positions(score: DataFrame, preds: DataFrame, bins: list[str]) -> DataFrame:
     """Long rows (symbol, ts, strategy, position, returns) for every model and buy-and-hold."""
-    joined = score.join(preds, [KEY, *bins])
+    joined = attach_by_cell(score, preds, bins)
     arms = [F.struct(F.lit("returns").alias("strategy"), F.lit(1).alias("position"))]
     arms += [F.struct(F.lit(f"strat_{m}").alias("strategy"), F.col(f"pos_{m}").alias("position"))
              for m in MODELS]

@@ -36,7 +36,7 @@ def normalized_feed(feed: DataFrame) -> DataFrame:
 
 def _latest_structs(valid: Column):
     """Aggregates of the largest and smallest valid row at the latest fetch time."""
-    content = [F.col("tag").alias("symbol")] + [F.col(c) for c in _CONTENT[1:]]
+    content = [F.col(c) for c in _CONTENT]
     stamp = F.unix_micros("fetched_at")
     hi = F.struct(stamp.alias("at"), F.struct(*content).alias("row"))
     lo = F.struct((-stamp).alias("at"), F.struct(*content).alias("row"))

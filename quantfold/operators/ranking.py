@@ -35,9 +35,9 @@ def global_rank(df: DataFrame, primary: str, descending: bool, tiebreak: list[st
     if buckets > 1:
         probs = [i / buckets for i in range(1, buckets)]
         cuts = sorted(set(keyed.approxQuantile("_k", probs, 0.001)))
-    bucket: Column = F.lit(0)
-    for c in cuts:
-        bucket = bucket + (F.col("_k") > F.lit(c)).cast("int")
+    # One array of cuts, not a nested sum, so thousands of buckets stay a shallow expression.
+    bucket: Column = F.size(F.filter(
+        F.array(*map(F.lit, cuts)).cast("array<double>"), lambda cut: F.col("_k") > cut))
     bucket = F.when(F.col("_k").isNull(), len(cuts) + 1).otherwise(bucket)
     keyed = keyed.withColumn("_b", bucket)
     counts = keyed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))

@@ -54,6 +54,12 @@ def classifier_backtest_moments(spark: SparkSession, folder: str) -> DataFrame:
     return res.select(KEY, "strategy", F.col("rows").cast("long"), "gross")
 
 
+def classifier_backtest_gauss_nb(spark: SparkSession, folder: str) -> DataFrame:
+    """Naive Bayes alone beside buy-and-hold, in sample on five moment-binned lags."""
+    return classifier_backtest_moments(spark, folder).where(
+        F.col("strategy").isin("returns", "strat_gauss_nb"))
+
+
 def cell_model_table(spark: SparkSession, folder: str) -> DataFrame:
     """Per symbol and observed bin pattern: counts and each model's prediction."""
     feats = moment_features(spark, folder)
@@ -63,7 +69,7 @@ def cell_model_table(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.when(F.col("direction") == 0, 1)).alias("flat"),
         F.count(F.when(F.col("direction") == 1, 1)).alias("up"))
     preds = classifiers.cell_predictions(feats, feats, MOMENT_BINS)
-    return counts.join(preds, [KEY, *MOMENT_BINS]).select(
+    return classifiers.attach_by_cell(counts, preds, MOMENT_BINS).select(
         KEY, *[F.col(b).cast("int") for b in MOMENT_BINS],
         F.col("rows").cast("long"), F.col("down").cast("long"), F.col("flat").cast("long"),
         F.col("up").cast("long"), "pos_log_reg", "pos_gauss_nb", "pos_svm")
@@ -125,6 +131,27 @@ def screen_universe(spark: SparkSession, folder: str, out: str | None = None,
     return stored
 
 
+def universe_screen_sequential(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ticker's winner on the sequential split beside that of the random split.
+
+    Agreement between the two says how far a pick depends on the split.
+    """
+    feats = moment_features(spark, folder)
+
+    def winners(split: str) -> DataFrame:
+        results = staged(spark, _holdout(feats, split), f"screen_{split}")
+        market = results.where("strategy = 'returns'").select(
+            F.col(KEY).alias("stock"), F.col("gross").alias("market"))
+        return classifiers.best_strategy(results).join(market, "stock")
+
+    drawn = winners("random").select(
+        "stock", F.col("strat").alias("random_strat"), F.col("performance").alias("random_performance"),
+        F.col("market").alias("random_market"))
+    return winners("sequential").join(drawn, "stock", "left").select(
+        "stock", "strat", "performance", "market", "random_strat", "random_performance", "random_market",
+        (F.col("strat") == F.col("random_strat")).alias("same_strat"))
+
+
 def top_strategy_counts(spark: SparkSession, folder: str, n: int = 50) -> DataFrame:
     # The board feeds both the top-n and the list of strategies: staged so
     # the per-symbol fits run once.
@@ -141,11 +168,11 @@ def mlp_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """
     feats = moment_features(spark, folder)
     ins = networks.mlp_cell_positions(feats, feats, MOMENT_BINS, (250, 250), 200)
-    ins_rows = feats.join(ins, [KEY, *MOMENT_BINS]).withColumn("split", F.lit("in_sample"))
+    ins_rows = classifiers.attach_by_cell(feats, ins, MOMENT_BINS).withColumn("split", F.lit("in_sample"))
     train, test = _holdout_rows(feats, "random")
     held = networks.mlp_cell_positions(train, test, MOMENT_BINS, (500, 500, 500), 500,
                                        dtype="float32")
-    test_rows = test.join(held, [KEY, *MOMENT_BINS]).withColumn("split", F.lit("test"))
+    test_rows = classifiers.attach_by_cell(test, held, MOMENT_BINS).withColumn("split", F.lit("test"))
     cols = [KEY, "split", "ts", "direction", "returns", "position"]
     out = ins_rows.select(*cols).unionByName(test_rows.select(*cols))
     return out.withColumn("strategy_return", F.col("position") * F.col("returns"))

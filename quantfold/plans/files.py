@@ -30,5 +30,6 @@ def build_close_table(spark: SparkSession, files_folder: str, out: str) -> DataF
 
 def read_close_table(spark: SparkSession, path: str) -> DataFrame:
     """Long (symbol, ts, close) rows of a stored wide close CSV, empty cells dropped."""
-    long = wide.to_long(wide.read_wide_csv(spark, path))
+    table = wide.read_wide_csv(spark, path)
+    long = wide.to_long(table, ts=table.columns[0])
     return long.where(F.col("close").isNotNull())

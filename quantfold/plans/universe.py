@@ -45,10 +45,10 @@ def retry_list(spark: SparkSession, folder: str, out: str | None = None) -> Data
 def write_symbol_folders(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Store the clean bars one folder per symbol and return what reads back."""
     out = out or job_folder(spark, "symbol_folders")
-    bars_store.write_bars(clean_bars(spark, folder), out)
+    bars_store.write_bars(clean_bars(spark, folder).select(*HISTORY_COLUMNS), out)
     return bars_store.read_bars(spark, out).select(*HISTORY_COLUMNS)
 
 
 def replace_symbols(bars: DataFrame, out: str) -> None:
     """Rewrite only the folders of the symbols present in ``bars``."""
-    bars_store.write_bars(bars, out, replace_symbols_only=True)
+    bars_store.write_bars(bars.select(*HISTORY_COLUMNS), out, replace_symbols_only=True)

@@ -20,7 +20,7 @@ def write_bars(bars: DataFrame, path: str, replace_symbols_only: bool = False) -
     ``replace_symbols_only`` rewrites just the symbols present in ``bars``
     and leaves every other symbol's folder alone.
     """
-    writer = (bars.select(*BAR_COLUMNS).repartition("symbol")
+    writer = (bars.repartition("symbol")
               .sortWithinPartitions("symbol", "ts")
               .write.partitionBy("symbol"))
     if replace_symbols_only:

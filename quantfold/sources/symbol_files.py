@@ -33,6 +33,7 @@ def read_symbol_files(spark: SparkSession, folder: str,
     df = (spark.read.schema(VENDOR_SCHEMA)
           .option("header", True)
           .option("enforceSchema", False)
+          .option("columnPruning", False)  # else headers of unread columns go unchecked
           .option("dateFormat", "yyyy-MM-dd")
           .option("pathGlobFilter", pattern)
           .option("mode", "FAILFAST")

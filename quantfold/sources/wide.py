@@ -15,6 +15,10 @@ from pyspark.sql import types as T
 from quantfold.functions.columns import nan_to_null
 
 
+# The date column of a close table: no ticker holds a space, so none can clash with it.
+DAY = "trading day"
+
+
 def quoted(name: str):
     return F.col("`" + name.replace("`", "``") + "`")
 
@@ -51,8 +55,9 @@ def to_wide(long: DataFrame, symbols: list[str]) -> DataFrame:
     A full outer alignment on ts: dates missing for a symbol stay NULL.
     The symbol list is passed explicitly so the pivot needs no extra job.
     """
-    return (long.groupBy("ts").pivot("symbol", symbols).agg(F.first("close"))
-            .select("ts", *[quoted(s) for s in symbols]))
+    return (long.select(F.col("ts").alias(DAY), "symbol", "close")
+            .groupBy(DAY).pivot("symbol", symbols).agg(F.first("close"))
+            .select(quoted(DAY), *[quoted(s) for s in symbols]))
 
 
 def write_wide_csv(wide: DataFrame, path: str) -> None:
@@ -61,7 +66,7 @@ def write_wide_csv(wide: DataFrame, path: str) -> None:
     The rows are range-partitioned by date, so several tasks write ordered
     part files, each with its own header line; readers take the folder.
     """
-    (wide.orderBy("ts").write.mode("overwrite")
+    (wide.orderBy(quoted(wide.columns[0])).write.mode("overwrite")
      .option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path))
 
 
@@ -76,4 +81,4 @@ def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
                           + [T.StructField(c, T.DoubleType()) for c in header[1:]])
     df = (spark.read.option("header", True).option("enforceSchema", False)
           .option("dateFormat", "yyyy-MM-dd").schema(schema).csv(path))
-    return df.withColumnRenamed(header[0], "ts")
+    return df

@@ -13,10 +13,8 @@ stream's checkpoint records which files were committed, so a stopped job
 resumes after the last committed batch.  Each micro-batch:
 
 1. aggregates its rows per (symbol, ts) (map-side combined);
-2. merges them with the stored state of the affected symbols and
-   rewrites only those symbols' partitions (dynamic partition overwrite),
-   after cutting lineage with ``checkpoint()`` so the rewrite never reads
-   the files it replaces;
+2. appends them to the stored state, which readers merge per day, so old
+   history is neither rewritten nor at risk when the job stops;
 3. recomputes the derived per-symbol tables (daily returns, crossover
    position changes) for the affected symbols only.
 
@@ -44,7 +42,7 @@ STATE_COLUMNS = ["symbol", "ts", "hi", "lo"]
 def batch_state(feed: DataFrame) -> DataFrame:
     """Per (symbol, ts) of a batch: the largest and smallest latest valid rows."""
     rows = normalized_feed(feed).where(is_valid_close("close"))
-    content = F.struct(F.col("tag").alias("symbol"), "open", "high", "low", "close",
+    content = F.struct("symbol", "open", "high", "low", "close",
                        "volume", "adj_close", "run_id", "source_file").alias("row")
     stamp = F.unix_micros("fetched_at")
     return rows.groupBy("symbol", "ts").agg(
@@ -52,12 +50,6 @@ def batch_state(feed: DataFrame) -> DataFrame:
         F.min(F.struct((-stamp).alias("at"), content)).alias("lo"))
 
 
-def merge_states(a: DataFrame, b: DataFrame) -> DataFrame:
-    """The merge of two state tables: max of ``hi`` and min of ``lo`` per day."""
-    both = a.select(*STATE_COLUMNS).unionByName(b.select(*STATE_COLUMNS))
-    return both.groupBy("symbol", "ts").agg(F.max("hi").alias("hi"), F.min("lo").alias("lo"))
-
-
 def state_bars(state: DataFrame) -> DataFrame:
     """The bar table of a state table: one row per day whose latest rows agree."""
     ok = state.where(F.col("hi.row").eqNullSafe(F.col("lo.row")))
@@ -71,13 +63,6 @@ def state_bars(state: DataFrame) -> DataFrame:
         F.timestamp_micros(F.col("hi.at")).alias("fetched_at"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
 def _write_by_symbol(df: DataFrame, path: str) -> None:
     (df.repartition("symbol").sortWithinPartitions("symbol", "ts").write
      .partitionBy("symbol").option("partitionOverwriteMode", "dynamic")
@@ -99,7 +84,9 @@ STATE_SCHEMA_DDL = (
 
 
 def read_state(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, f"{root}/state", STATE_SCHEMA_DDL).select(*STATE_COLUMNS)
+    """The stored batches' states, merged per (symbol, ts)."""
+    stored = read_table(spark, f"{root}/state", STATE_SCHEMA_DDL)
+    return stored.groupBy("symbol", "ts").agg(F.max("hi").alias("hi"), F.min("lo").alias("lo"))
 
 
 def read_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -136,19 +123,17 @@ def apply_batch(batch: DataFrame, root: str, derived=DERIVED) -> None:
     """Merge one batch of feed rows into the state under ``root``."""
     spark = batch.sparkSession
     ensure_checkpoint_dir(spark)
-    new = batch_state(batch)
+    new = batch_state(batch).checkpoint()
     touched = new.select("symbol").distinct()
-    if _exists(spark, f"{root}/state"):
-        old = read_state(spark, root).join(touched, "symbol", "left_semi")
-        merged = merge_states(old, new)
-    else:
-        merged = new
-    # Materialize before overwriting the partitions it was read from.
-    merged = merged.checkpoint()
-    _write_by_symbol(merged, f"{root}/state")
-    prices = state_bars(merged).select("symbol", "ts", "close").checkpoint()
+    # Only ever appended to: a stop in between loses nothing, and a batch
+    # written twice merges to the same state.
+    (new.repartition("symbol").sortWithinPartitions("symbol", "ts").write
+     .partitionBy("symbol").mode("append").parquet(f"{root}/state"))
+    stored = read_state(spark, root).join(touched, "symbol", "left_semi")
+    prices = state_bars(stored).select("symbol", "ts", "close").checkpoint()
     for name, fn in derived.items():
-        _write_by_symbol(fn(prices), f"{root}/{name}")
+        # A row without a date replaces the old rows of a symbol that has none left.
+        _write_by_symbol(fn(prices).unionByName(touched, allowMissingColumns=True), f"{root}/{name}")
 
 
 def start(feed_stream: DataFrame, root: str, checkpoint: str, trigger: dict | None = None,
@@ -180,4 +165,4 @@ def read_derived(spark: SparkSession, root: str, name: str) -> DataFrame:
         "crossover": ("ts DATE, close DOUBLE, position INT, previous_position INT, "
                       "change BOOLEAN, symbol STRING"),
     }
-    return read_table(spark, f"{root}/{name}", schemas[name])
+    return read_table(spark, f"{root}/{name}", schemas[name]).where("ts IS NOT NULL")

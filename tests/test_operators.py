@@ -187,3 +187,27 @@ def test_cluster_days_match_direct_two_means(spark):
         g = g.sort_values("ts")
         want = clustering.two_means(g[["lag_1", "lag_2"]].to_numpy())
         np.testing.assert_array_equal(g["cluster"].to_numpy(), want)
+
+
+def test_rounding_is_judged_on_the_exact_value(spark):
+    from decimal import ROUND_HALF_EVEN, Decimal
+    from quantfold.functions.columns import half_even
+    values = [0.12345, -0.12345, 0.5, 1.00005, 2.00015, 0.03125, 0.00625, 1e-9, 123456.78905, -7.77775, 0.0]
+    got = [r[0] for r in spark.createDataFrame([(v,) for v in values], "x double").select(half_even("x")).collect()]
+    assert got == [float(Decimal(v).quantize(Decimal("0.0001"), ROUND_HALF_EVEN)) for v in values]
+
+
+def test_prices_finer_than_the_scale_are_an_error(spark):
+    from quantfold.functions.columns import fixed_point
+    df = spark.createDataFrame([(1.2345,), (250000.01,)], "close double")
+    assert [r[0] for r in df.select(fixed_point("close")).collect()] == [12345, 2500000100]
+    with pytest.raises(Exception, match="price finer"):
+        spark.createDataFrame([(1.23456,)], "close double").select(fixed_point("close")).collect()
+
+
+def test_global_rank_with_thousands_of_buckets(spark):
+    from quantfold.operators.ranking import global_rank
+    df = spark.range(6000).selectExpr("id", "cast(id * 7919 % 6007 as double) AS x")
+    ranked = global_rank(df, "x", True, ["id"], buckets=2000).orderBy("rank").collect()
+    assert [r["rank"] for r in ranked] == list(range(1, 6001))
+    assert all(a.x >= b.x for a, b in zip(ranked, ranked[1:]))

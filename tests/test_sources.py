@@ -9,12 +9,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from quantfold.sources import bars_store, symbol_files, text, wide
 from quantfold.sources.tables import BARS_SCHEMA
 
-SYMBOLS = ["BRK.B", "^GSPC", "EURUSD=X", "A+B", "1234", "MSFT"]
+SYMBOLS = ["TS", "BRK.B", "^GSPC", "EURUSD=X", "A+B", "1234", "MSFT"]
 DAY0 = dt.date(2021, 3, 1)
 
 
@@ -65,10 +66,10 @@ def test_wide_csv_round_trip_keeps_gaps_and_names(spark, scratch):
     table = wide.to_wide(long, sorted(SYMBOLS))
     wide.write_wide_csv(table, path)
     back = wide.read_wide_csv(spark, path)
-    assert back.columns == ["ts", *sorted(SYMBOLS)]
-    again = wide.to_long(back).where(F.col("close").isNotNull())
+    assert back.columns == [wide.DAY, *sorted(SYMBOLS)]
+    again = wide.to_long(back, ts=wide.DAY).where(F.col("close").isNotNull())
     assert _rows(again, ["symbol", "ts", "close"]) == _rows(long, ["symbol", "ts", "close"])
-    gap = back.where(F.col("ts") == DAY0).select(wide.quoted("^GSPC")).first()[0]
+    gap = back.where(F.col(wide.DAY) == DAY0).select(wide.quoted("^GSPC")).first()[0]
     assert gap is None
 
 
@@ -98,3 +99,10 @@ def test_leaderboard_csv_is_ordered(spark, scratch):
                                              "stock").collect()]
     assert ordered == ["B", "C", "D", "A"]
     assert back.columns == ["stock", "strat", "performance"]
+
+
+def test_symbol_files_with_swapped_columns_fail(spark, scratch):
+    with open(os.path.join(scratch, "AB_data.csv"), "w") as file:
+        file.write("Date,Low,High,Open,Close,Volume,Adj Close,Name\n2020-01-02,1,2,1,2,5,2,AB\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        symbol_files.read_symbol_files(spark, scratch).collect()
