@@ -27,7 +27,8 @@ from quantfold.session import staged
 from .text import as_bytes, map_texts
 
 END = b" "  # ends every text; no word holds a space
-PACK = 2_000_000  # tokens
+PACK = 5_000_000  # tokens
+FREQUENT = 20_000  # a frequent word of a pack makes up one in so many of its tokens
 
 
 class Codes(dict):
@@ -45,6 +46,18 @@ def tokens(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END]
 
 
+def packed(codes: np.ndarray) -> bytes:
+    """Word numbers as little-endian integers of three bytes, or four if one needs it."""
+    width = 3 if codes.max(initial=0) < 1 << 24 else 4
+    return codes.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :width].tobytes()
+
+
+def unpacked(data: bytes, count: int) -> np.ndarray:
+    codes = np.zeros((count, 4), np.uint8)
+    codes[:, :len(data) // count] = np.frombuffer(data, np.uint8).reshape(count, -1)
+    return codes.view("<u4").ravel()
+
+
 def pack_texts(docs: DataFrame) -> DataFrame:
     """Texts as word numbers, and each pack's words with their training counts."""
 
@@ -56,10 +69,12 @@ def pack_texts(docs: DataFrame) -> DataFrame:
 
         def words_of(pack, codes, seen):
             counts = np.bincount(np.concatenate(seen) if seen else [], minlength=len(codes))
+            often = counts * FREQUENT > counts.sum()
             words = list(codes)
             for at in range(0, len(words), 20_000):
                 part = words[at:at + 20_000]
                 yield {"pack": [pack] * len(part), "place": range(at, at + len(part)), "word": part,
+                       "frequent": often[at:at + len(part)],
                        "n": counts[at:at + len(part)].astype(np.int64), "doc_id": [None] * len(part),
                        "held_out": [None] * len(part), "tokens": [None] * len(part)}
 
@@ -71,9 +86,10 @@ def pack_texts(docs: DataFrame) -> DataFrame:
                 found = [codes.of(tokens(t.as_py())) for t in part["text"]]
                 held = part["held_out"].to_pylist()
                 none = [None] * len(found)
-                yield {"pack": [pack] * len(found), "place": none, "word": none, "n": none,
+                yield {"pack": [pack] * len(found), "place": none, "word": none, "frequent": none,
+                       "n": [len(x) for x in found],
                        "doc_id": part["doc_id"], "held_out": held,
-                       "tokens": [x.astype("<u4").tobytes() for x in found]}
+                       "tokens": list(map(packed, found))}
                 seen += [x for x, out in zip(found, held, strict=True) if not out]
                 size += sum(map(len, found))
                 if size > PACK:
@@ -83,7 +99,7 @@ def pack_texts(docs: DataFrame) -> DataFrame:
         if size:
             yield from words_of(pack, codes, seen)
 
-    return map_texts(docs, run, "pack bigint, place int, word binary, n bigint, doc_id bigint, "
+    return map_texts(docs, run, "pack bigint, place int, word binary, frequent boolean, n bigint, doc_id bigint, "
                                 "held_out boolean, tokens binary")
 
 
@@ -136,10 +152,11 @@ class Seeds(NamedTuple):
     ties: np.ndarray         # log of how much likelier (class, next class) is than chance
 
 
-def cluster_seeds(train: DataFrame, vocabulary: DataFrame, seeds: int, classes: int) -> Seeds:
-    """Exchange clustering of the ``seeds`` most frequent words."""
-    top = [bytes(row["word"]) for row in vocabulary.filter(F.col("word") != F.lit(bytearray(END)))
-           .orderBy(F.desc("n"), "word").limit(seeds - 1).collect()]
+def cluster_seeds(train: DataFrame, dictionary: DataFrame, seeds: int, classes: int) -> Seeds:
+    """Exchange clustering of the ``seeds`` words that are used most where they are frequent."""
+    top = [bytes(row["word"]) for row in
+           dictionary.filter(F.col("frequent") & (F.col("word") != F.lit(bytearray(END))))
+           .groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(seeds - 1).collect()]
     place = {word: k for k, word in enumerate([END, *top])}
 
     def run(batches):
@@ -163,8 +180,8 @@ def cluster_seeds(train: DataFrame, vocabulary: DataFrame, seeds: int, classes:
     return Seeds({word: int(of[k]) for word, k in place.items()}, np.log(table / chance))
 
 
-def word_classes(train: DataFrame, seeds: Seeds) -> DataFrame:
-    """``word, class`` for every word: the class its neighbours among the seeds speak for.
+def classed_vocabulary(train: DataFrame, seeds: Seeds) -> DataFrame:
+    """``word, n, class`` for every word: its count, and the class its neighbours speak for.
 
     Words that never stand beside a seed share one class more.
     """
@@ -183,9 +200,9 @@ def word_classes(train: DataFrame, seeds: Seeds) -> DataFrame:
             total = np.stack([np.bincount(row, left[before, c] + right[after, c], len(codes))
                               for c in range(classes)], axis=1)
             packed = np.clip(total, -60_000, 60_000).astype(np.float16)
-            words = list(codes)
+            counts, words = np.bincount(row, minlength=len(codes)), list(codes)
             for at in range(0, len(words), 20_000):
-                yield {"word": words[at:at + 20_000],
+                yield {"word": words[at:at + 20_000], "n": counts[at:at + 20_000],
                        "votes": [v.tobytes() for v in packed[at:at + 20_000]]}
 
         codes, found, size = Codes(), [], 0
@@ -206,6 +223,8 @@ def word_classes(train: DataFrame, seeds: Seeds) -> DataFrame:
             cast = np.frombuffer(b"".join(batch["votes"].to_pylist()), np.float16)
             cast = cast.reshape(-1, classes).astype(np.float32)
             starts = [k for k in range(len(words)) if not k or words[k] != words[k - 1]]
+            # The count rides in front of the votes.
+            cast = np.hstack([batch["n"].to_numpy()[:, None].astype(float), cast])
             sums = np.add.reduceat(cast, starts)
             names = [words[k] for k in starts]
             if held is not None:
@@ -219,14 +238,14 @@ def word_classes(train: DataFrame, seeds: Seeds) -> DataFrame:
             yield classed([held], total[None])
 
     def classed(names, sums):
-        sums = sums.copy()
+        counts, sums = sums[:, 0].astype(np.int64), sums[:, 1:].copy()
         sums[:, 0] = -np.inf  # the end of a text is alone in its class
         best = np.where(sums[:, 1:].any(axis=1), sums.argmax(axis=1), classes)
-        return {"word": names, "class": [seeds.words.get(w, int(c)) for w, c in zip(names, best, strict=True)]}
+        return {"word": names, "n": counts, "class": [seeds.words.get(w, int(c)) for w, c in zip(names, best, strict=True)]}
 
-    cast = map_texts(train.select("text"), votes, "word binary, votes binary")
+    cast = map_texts(train.select("text"), votes, "word binary, n bigint, votes binary")
     return map_texts(cast.repartition("word").sortWithinPartitions("word"), decide,
-                     "word binary, class int")
+                     "word binary, n bigint, class int")
 
 
 def score_texts(docs: DataFrame, seeds: int = 600, classes: int = 16) -> DataFrame:
@@ -246,19 +265,18 @@ def score_texts(docs: DataFrame, seeds: int = 600, classes: int = 16) -> DataFra
                        F.coalesce("held_out", F.lit(False)).alias("held_out"))
     train = docs.filter("NOT held_out")
     packs = staged(spark, pack_texts(docs), "lm-packs")
-    dictionary = packs.filter("word IS NOT NULL").select("pack", "place", "word", "n")
-    counts = staged(spark, dictionary.filter("n > 0").groupBy("word").agg(F.sum("n").alias("n")), "lm-counts")
-    total, distinct, once = counts.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1)).first()
+    dictionary = packs.filter("word IS NOT NULL").select("pack", "place", "word")
+    clustered = cluster_seeds(train, packs.filter("word IS NOT NULL"), seeds, classes)
+    vocabulary = staged(spark, classed_vocabulary(train, clustered), "lm-vocabulary")
+    total, distinct, once = vocabulary.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1)).first()
     total = total or 0
-    clustered = cluster_seeds(train, counts, seeds, classes)
-    vocabulary = staged(spark, counts.join(word_classes(train, clustered), "word"), "lm-vocabulary")
     sizes = np.ones(classes + 1)
     for row in vocabulary.groupBy("class").agg(F.sum("n").alias("n")).collect():
         sizes[row["class"]] = row["n"]
 
     # Token codes: a class, a class again for words seen once, and one for unknown words.
     kinds = 2 * (classes + 1) + 1
-    known = dictionary.drop("n").join(vocabulary, "word", "left").select(
+    known = dictionary.join(vocabulary, "word", "left").select(
         "pack", "place", F.coalesce("n", F.lit(0)).alias("n"), F.col("class"),
         *(F.lit(None).cast(t).alias(c) for c, t in packs.dtypes if c in ("doc_id", "held_out", "tokens")))
     texts = packs.filter("tokens IS NOT NULL").select(
@@ -288,7 +306,7 @@ def score_texts(docs: DataFrame, seeds: int = 600, classes: int = 16) -> DataFra
                     code = np.where(n > 1, of, np.where(n == 1, of + classes + 1, kinds - 1))
                     parts = []
                 out = {"doc_id": part["doc_id"].combine_chunks(), "held_out": part["held_out"].combine_chunks()}
-                rows = [np.frombuffer(t.as_py(), "<u4") for t in part["tokens"]]
+                rows = [unpacked(t.as_py(), n) for t, n in zip(part["tokens"], part["n"].to_pylist(), strict=True)]
                 moves = []
                 for row in rows:
                     found = code[row]
