@@ -81,10 +81,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is of good quality, learned from three quarters of the labels."""
-    docs = table(spark, folder, "documents").select("doc_id", "text").withColumn(
-        "held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
-    labels = table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
-    field = line_crf.learn_quality(docs.filter("NOT held_out").join(labels, "doc_id"))
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    labels = table(spark, folder, "labels").filter(F.crc32(F.col("doc_id").cast("string")) % 4 != 2)
+    field = line_crf.learn_quality(docs, labels.select("doc_id", F.col("quality").alias("label")))
     return line_crf.score_quality(docs, field).select(
         "doc_id", (F.crc32(F.col("doc_id").cast("string")) % 4 == 2).alias("held_out"), "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"))

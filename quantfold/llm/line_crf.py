@@ -109,12 +109,12 @@ def fit_field(texts: list[np.ndarray], labels: list[int], steps: int = 120) -> F
     return Field(point[:size], point[size:].reshape(2, 2))
 
 
-def learn_quality(labelled: DataFrame, sample: int = 4000) -> Field | None:
-    """Fit the field on at most ``sample`` rows of ``doc_id, text, label``.
+def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> Field | None:
+    """Fit the field on at most ``sample`` of the ``labels`` (``doc_id, label``).
 
-    The rows with the smallest hashes of their id are taken, so reruns learn
-    the same.  Rows without a label of 0 or 1 teach nothing; without any row
-    there is no field.
+    The labels with the smallest hashes of their id are taken, so reruns
+    learn the same.  Only their texts are read from ``docs``.  Labels other
+    than 0 and 1 teach nothing; without any labelled text there is no field.
     """
 
     def run(batches):
@@ -122,10 +122,12 @@ def learn_quality(labelled: DataFrame, sample: int = 4000) -> Field | None:
             yield {"doc_id": batch["doc_id"], "label": batch["label"],
                    "looks": [line_looks(t.as_py()).tobytes() for t in batch["text"]]}
 
-    chosen = (labelled.filter("label IN (0, 1)")
-              .select(F.col("doc_id").cast("bigint"), F.col("label").cast("int"), as_bytes("text").alias("text")))
-    rows = (map_texts(chosen, run, "doc_id bigint, label int, looks binary")
-            .orderBy(F.xxhash64("doc_id"), "doc_id", "looks").limit(sample).collect())
+    drawn = (labels.filter("label IN (0, 1)").select(F.col("doc_id").cast("bigint"), F.col("label").cast("int"))
+             .distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(sample))
+    texts = docs.select(F.col("doc_id").cast("bigint"), as_bytes("text").alias("text"))
+    # ``sample`` bounds the broadcast side: an id and a label each.
+    chosen = texts.join(F.broadcast(drawn), "doc_id").select("doc_id", "label", "text")
+    rows = sorted(map_texts(chosen, run, "doc_id bigint, label int, looks binary").collect())
     if not rows:
         return None
     texts = [features(np.frombuffer(row["looks"], np.float32).reshape(-1, N_LOOKS)) for row in rows]

@@ -30,7 +30,7 @@ def quality_rows(rng, count):
 def test_quality_of_held_out_texts(spark):
     rows = quality_rows(random.Random(1), 900)
     df = spark.createDataFrame(rows, "doc_id bigint, text string, label int")
-    field = line_crf.learn_quality(df.filter("doc_id < 600"), sample=500)
+    field = line_crf.learn_quality(df, df.filter("doc_id < 600").select("doc_id", "label"), sample=500)
     got = {r.doc_id: r.score for r in line_crf.score_quality(df, field).collect()}
     right = [(got[k] >= 0.7) == bool(label) for k, _, label in rows if k >= 600]
     assert np.mean(right) > 0.95
@@ -41,7 +41,7 @@ def test_quality_of_held_out_texts(spark):
 
 def test_quality_without_labels(spark):
     df = spark.createDataFrame([(1, "a", None)], "doc_id bigint, text string, label int")
-    assert line_crf.learn_quality(df) is None
+    assert line_crf.learn_quality(df, df.select("doc_id", "label")) is None
     assert [r.score for r in line_crf.score_quality(df, None).collect()] == [0.5]
 
 
