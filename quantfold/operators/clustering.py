@@ -107,25 +107,18 @@ def two_means(p: np.ndarray) -> np.ndarray:
     return labels
 
 
-ASSIGN_SCHEMA = T.StructType([T.StructField(KEY, T.StringType()),
-                              T.StructField(TIME, T.DateType()),
-                              T.StructField("cluster", T.IntegerType())])
-
-
 def _assign(pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = pdf.sort_values(TIME, ignore_index=True)  # the seeded restarts draw by position
     p = pdf[["lag_1", "lag_2"]].to_numpy(dtype=float)
     if len(np.unique(p, axis=0)) < 2:
-        return pd.DataFrame(columns=[KEY, TIME, "cluster"])
-    labels = two_means(p)
-    return pd.DataFrame({KEY: pdf[KEY].to_numpy(), TIME: pdf[TIME].to_numpy(),
-                         "cluster": labels.astype("int32")})
+        return pdf.iloc[:0]
+    return pdf.assign(cluster=two_means(p).astype("int32"))
 
 
 def cluster_days(rows: DataFrame) -> DataFrame:
-    """(symbol, ts, cluster) for every kept day of every symbol."""
-    pts = rows.select(KEY, TIME, "lag_1", "lag_2")
-    labels = map_groups(pts, KEY, _assign, ASSIGN_SCHEMA)
-    return rows.join(labels, [KEY, TIME])
+    """``rows`` with the ``cluster`` of each day; symbols with one distinct point have none."""
+    schema = T.StructType([*rows.schema.fields, T.StructField("cluster", T.IntegerType())])
+    return map_groups(rows, KEY, _assign, schema)
 
 
 def cluster_summary(assigned: DataFrame) -> DataFrame:

@@ -25,14 +25,14 @@ from quantfold.sources import text
 MOMENT_BINS = [f"lag_{k}_bin" for k in range(1, 6)]
 
 
-def moment_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Five moment-binned return lags per symbol and day, written once.
+def binned_lags(spark: SparkSession, folder: str) -> DataFrame:
+    """Five moment-binned return lags per symbol and day."""
+    return series.return_lag_features(clean_prices(spark, folder), 5)
 
-    Every model job reads them in several branches (training cells, cells
-    to score, scored rows), so they are staged as a table.
-    """
-    feats = series.return_lag_features(clean_prices(spark, folder), 5)
-    return staged(spark, feats, "moment_features")
+
+def moment_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The binned lags, written once for jobs that read them in several branches."""
+    return staged(spark, binned_lags(spark, folder), "moment_features")
 
 
 def classifier_backtest_binary(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,9 +76,11 @@ def cell_model_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _holdout_rows(feats: DataFrame, split: str, min_train: int = 2) -> tuple[DataFrame, DataFrame]:
-    labelled = splits.with_splits(feats)
+    """Training and test rows, from one written table so that each row is split once."""
+    labelled = feats if split in feats.columns else splits.with_splits(feats)
     n_train = F.count(F.when(F.col(split) == "train", 1)).over(whole_symbol())
-    labelled = labelled.withColumn("_nt", n_train).where(F.col("_nt") >= min_train)
+    labelled = staged(feats.sparkSession, labelled.withColumn("_nt", n_train)
+                      .where(F.col("_nt") >= min_train).drop("_nt"), f"holdout_{split}")
     return (labelled.where(F.col(split) == "train"), labelled.where(F.col(split) == "test"))
 
 
@@ -89,23 +91,22 @@ def _holdout(feats: DataFrame, split: str) -> DataFrame:
 
 
 def sequential_holdout(spark: SparkSession, folder: str) -> DataFrame:
-    return _holdout(moment_features(spark, folder), "sequential")
+    return _holdout(binned_lags(spark, folder), "sequential")
 
 
 def sequential_holdout_no_leak(spark: SparkSession, folder: str) -> DataFrame:
     """Sequential holdout with bin edges from the training half only."""
     lagged = splits.with_splits(series.lagged_returns(clean_prices(spark, folder), 5))
     feats = series.moment_bins(lagged, 5, fit_rows=F.col("sequential") == "train")
-    feats = staged(spark, feats.drop("sequential", "random"), "moment_features_no_leak")
     return _holdout(feats, "sequential")
 
 
 def random_holdout(spark: SparkSession, folder: str) -> DataFrame:
-    return _holdout(moment_features(spark, folder), "random")
+    return _holdout(binned_lags(spark, folder), "random")
 
 
 def sequential_holdout_curves(spark: SparkSession, folder: str) -> DataFrame:
-    train, test = _holdout_rows(moment_features(spark, folder), "sequential")
+    train, test = _holdout_rows(binned_lags(spark, folder), "sequential")
     preds = classifiers.cell_predictions(train, test, MOMENT_BINS)
     positions = classifiers.scored_positions(test, preds, MOMENT_BINS)
     return classifiers.strategy_curves(positions)
