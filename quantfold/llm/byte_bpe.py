@@ -2,8 +2,9 @@
 
 A split pattern cuts a text into pieces; each distinct piece starts as single
 bytes and is folded by merging its lowest-ranked pair until none is left.
-A task encodes a piece once and reuses its ids for every later occurrence.
-Decoding concatenates the byte strings of the ids.
+Pieces of one length are folded together, as rows of a matrix that lose one
+column with every merge.  A task encodes a piece once and reuses its ids for
+every later occurrence.  Decoding concatenates the byte strings of the ids.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 import base64
 import hashlib
 import heapq
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import regex
@@ -65,25 +68,97 @@ def encode_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[piece[i:after[i]]] for i in range(end) if not gone[i]]
 
 
+class PairRanks:
+    """Rank of what two neighbouring ids join to, ``NONE`` for no known piece."""
+
+    NONE = np.uint32(2**32 - 1)
+
+    def __init__(self, ranks: dict[bytes, int]):
+        joined = {(ranks[piece[:cut]] << 32) + ranks[piece[cut:]]: rank
+                  for piece, rank in ranks.items() for cut in range(1, len(piece))
+                  if piece[:cut] in ranks and piece[cut:] in ranks}
+        self.keys = np.array(sorted(joined), np.uint64)
+        self.values = np.array([joined[key] for key in self.keys.tolist()], np.uint32)
+        self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.uint32)
+
+    def of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        keys = (left.astype(np.uint64) << np.uint64(32)) + right
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.values[at], self.NONE)
+
+    def fold(self, pieces: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Each of several pieces of one length, with its ids as 32-bit integers."""
+        ids = self.byte_ids[np.frombuffer(b"".join(pieces), np.uint8).reshape(len(pieces), -1)]
+        pairs = self.of(ids[:, :-1], ids[:, 1:])
+        rows = np.arange(len(pieces))
+        while len(rows):
+            width = ids.shape[1]
+            lowest = pairs.min(axis=1, initial=self.NONE)
+            done = lowest == self.NONE
+            packed = ids[done].astype("<u4").tobytes()
+            for k, row in enumerate(rows[done].tolist()):
+                yield pieces[row], packed[4 * width * k:4 * width * (k + 1)]
+            ids, pairs, rows, lowest = ids[~done], pairs[~done], rows[~done], lowest[~done]
+            if not len(rows):
+                return
+            row, at = np.arange(len(rows)), pairs.argmin(axis=1)
+            ids[row, at] = lowest  # the id of a joined piece is its rank
+            rest = np.ones(ids.shape, bool)
+            rest[row, at + 1] = False
+            ids = ids[rest].reshape(len(rows), width - 1)
+            rest = np.ones(pairs.shape, bool)
+            rest[row, at] = False
+            pairs = pairs[rest].reshape(len(rows), width - 2)
+            if width > 2:
+                for near in (np.maximum(at - 1, 0), np.minimum(at, width - 3)):
+                    pairs[row, near] = self.of(ids[row, near], ids[row, near + 1])
+
+
 class Encoder(dict):
     """Distinct pieces and their ids as little-endian 32-bit integers."""
 
-    def __init__(self, ranks: dict[bytes, int]):
+    LONG = 40  # bytes from which a piece is merged alone, through a queue
+
+    def __init__(self, ranks: dict[bytes, int], pair_ranks: PairRanks):
         self.ranks = ranks
+        self.pair_ranks = pair_ranks
         self.pieces = {rank: piece for piece, rank in ranks.items()}
         self.split = regex.compile(SPLIT).findall
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = self[piece] = np.array(encode_piece(piece.encode(), self.ranks), "<u4").tobytes()
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, self.split(text)))
+    def learn(self, pieces: Iterable[str]) -> None:
+        """Encode pieces not met before."""
+        by_length = defaultdict(list)
+        for piece in pieces:
+            raw = piece.encode()
+            if raw in self.ranks or len(raw) >= self.LONG:
+                self[piece] = np.array(encode_piece(raw, self.ranks), "<u4").tobytes()
+            else:
+                by_length[len(raw)].append(raw)
+        for group in by_length.values():
+            self.update((raw.decode(), ids) for raw, ids in self.pair_ranks.fold(group))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        split = [self.split(text) for text in texts]
+        self.learn(set().union(*split).difference(self))
+        return [b"".join(map(self.__getitem__, pieces)) for pieces in split]
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
+def blocks(texts: Iterable[str], size: int = 2_000_000) -> Iterator[list[str]]:
+    """Runs of texts, each closed once it holds ``size`` characters."""
+    block, held = [], 0
+    for text in texts:
+        block.append(text)
+        held += len(text)
+        if held >= size:
+            yield block
+            block, held = [], 0
+    if block:
+        yield block
+
+
 def encode_texts(docs: DataFrame, rank_file: str, keep_ids: bool = True,
                  most_pieces: int = 300_000) -> DataFrame:
     """``doc_id, n_tokens, ids_sha256, decoded_sha256`` and, if asked, ``ids``.
@@ -93,17 +168,18 @@ def encode_texts(docs: DataFrame, rank_file: str, keep_ids: bool = True,
     of the bytes they decode to.  A NULL text is an empty one with no tokens.
     ``most_pieces`` bounds the memory for encoded pieces, not the result.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(load_ranks(docs.sparkSession, rank_file))
+    ranks = load_ranks(docs.sparkSession, rank_file)
+    shared = docs.sparkSession.sparkContext.broadcast((ranks, PairRanks(ranks)))
     names = ["n_tokens", "ids_sha256", "decoded_sha256"] + ["ids"] * keep_ids
 
     def run(batches):
-        encoder = Encoder(ranks.value)
+        encoder = Encoder(*shared.value)
         for batch in batches:
             rows = []
-            for text in batch["text"]:
-                ids = encoder.encode(text.as_py())
-                rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(),
-                             hashlib.sha256(encoder.decode(ids)).hexdigest(), ids))
+            for texts in blocks(text.as_py() for text in batch["text"]):
+                rows += [(len(ids) // 4, hashlib.sha256(ids).hexdigest(),
+                          hashlib.sha256(encoder.decode(ids)).hexdigest(), ids)
+                         for ids in encoder.encode(texts)]
                 if len(encoder) > most_pieces:
                     encoder.clear()
             yield {"doc_id": batch["doc_id"],
