@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quantfold.functions.columns import PRICE_SCALE, fixed_point, log_return
 from quantfold.operators.ranking import global_rank
-from quantfold.operators.series import KEY, TIME, by_symbol
+from quantfold.operators.series import KEY, TIME, by_symbol, whole_symbol
 
 FAST_GRID = list(range(20, 61, 4))
 SLOW_GRID = list(range(180, 281, 10))
@@ -97,16 +97,8 @@ def crossover_trades(prices: DataFrame, fast: int = 42, slow: int = 252) -> Data
                     F.col("previous_position").cast("int").alias("previous_position")))
 
 
-def sma_grid(prices: DataFrame, fasts=FAST_GRID, slows=SLOW_GRID) -> DataFrame:
-    """Market, strategy and outperformance of every (fast, slow) pair per symbol.
-
-    Windows run once per symbol; the parameter axes are expanded after
-    them and need no extra exchange.  For every length k the window sum
-    ending yesterday is ``lag(cs, 1) - lag(cs, k + 1, 0)``, which gives
-    yesterday's position for every pair on today's row.  The slow axis is
-    exploded (each slow keeps the rows it scores) and the fast axis becomes
-    one conditional sum per fast in the same aggregation.
-    """
+def yesterday_sums(prices: DataFrame, lengths: list[int]) -> DataFrame:
+    """Row number, fixed-point return and, per length k, the sum of the k closes up to yesterday."""
     w = by_symbol()
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     base = prices.select(
@@ -115,11 +107,23 @@ def sma_grid(prices: DataFrame, fasts=FAST_GRID, slows=SLOW_GRID) -> DataFrame:
         F.sum(fixed_point("close")).over(running).alias("_cs"),
         F.round(log_return("close", F.lag("close").over(w)) * RETURN_SCALE)
         .cast("long").alias("_r"))
-    lengths = sorted(set(fasts) | set(slows))
     prev = F.lag("_cs", 1).over(w)
-    sums = base.select(KEY, "_rn", "_r",
+    return base.select(KEY, "_rn", "_r",
                        *[(prev - F.lag("_cs", k + 1, 0).over(w)).alias(f"_y{k}")
                          for k in lengths])
+
+
+def sma_grid(prices: DataFrame, fasts=FAST_GRID, slows=SLOW_GRID) -> DataFrame:
+    """Market, strategy and outperformance of every (fast, slow) pair per symbol.
+
+    Windows run once per symbol; the parameter axes are expanded after
+    them and need no extra exchange.  For every length k the window sum
+    ending yesterday is ``lag(cs, 1) - lag(cs, k + 1, 0)``, which gives
+    yesterday's position for every pair on today's row.  The slow axis is
+    exploded (each slow keeps the rows it scores) and the fast axis becomes
+    one conditional sum per fast in the same aggregation.
+    """
+    sums = yesterday_sums(prices, sorted(set(fasts) | set(slows)))
     slow_axis = F.explode(F.array(*[
         F.struct(F.lit(s).alias("slow"), F.col(f"_y{s}").alias("ys")) for s in slows]))
     rows = (sums.select(KEY, "_rn", "_r", *[F.col(f"_y{f}") for f in fasts],
@@ -155,6 +159,39 @@ def top_parameters(grid: DataFrame, k: int = 7) -> DataFrame:
                     "outperformance"))
 
 
+def out_of_sample(prices: DataFrame, fasts=FAST_GRID, slows=SLOW_GRID) -> DataFrame:
+    """The best window pair of each symbol's first half, tested on its second half.
+
+    Outperformances within 1e-12 of the highest tie; the smaller fast wins,
+    then the smaller slow.  Averages at the start of the test reach back into
+    the first half.  ``long_only`` stays out of the market where ``long_short``
+    sells.  Symbols whose first half is too short for every pair are absent.
+    """
+    half = F.floor(F.count(F.lit(1)).over(whole_symbol()) / 2)
+    choosing = (prices.select(KEY, TIME, "close", F.row_number().over(by_symbol()).alias("_rn"),
+                              half.alias("_half"))
+                .where(F.col("_rn") <= F.col("_half")).select(KEY, TIME, "close"))
+    best = F.max("outperformance").over(whole_symbol())
+    pairs = (sma_grid(choosing, fasts, slows).withColumn("_best", best)
+             .where(F.col("outperformance") >= F.col("_best") - 1e-12)
+             .groupBy(KEY).agg(F.min(F.struct("fast", "slow", "market", "strategy")).alias("_p"))
+             .select(KEY, "_p.fast", "_p.slow", F.col("_p.market").alias("chosen_market"),
+                     F.col("_p.strategy").alias("chosen_strategy")))
+    testing = (yesterday_sums(prices, sorted(set(fasts) | set(slows))).withColumn("_half", half)
+               .where(F.col("_rn") > F.col("_half")).join(pairs, KEY))
+    fast_sum = F.coalesce(*[F.when(F.col("fast") == k, F.col(f"_y{k}")) for k in fasts])
+    slow_sum = F.coalesce(*[F.when(F.col("slow") == k, F.col(f"_y{k}")) for k in slows])
+    above = fast_sum * F.col("slow") > slow_sum * F.col("fast")
+
+    def growth(position):
+        return F.exp(F.sum(position * F.col("_r")) / RETURN_SCALE)
+
+    return (testing.groupBy(KEY, "fast", "slow", "chosen_market", "chosen_strategy")
+            .agg(F.count(F.lit(1)).alias("test_rows"), growth(F.lit(1)).alias("market"),
+                 growth(F.when(above, 1).otherwise(-1)).alias("long_short"),
+                 growth(F.when(above, 1).otherwise(0)).alias("long_only")))
+
+
 def leaderboard(backtest: DataFrame) -> DataFrame:
     """All symbols ranked by outperformance descending, ties by symbol."""
     ranked = global_rank(backtest, "outperformance", True, [KEY])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quantfold.functions.columns import half_even
 from quantfold.operators import cleaning, crossover, series
-from quantfold.session import job_folder
+from quantfold.session import job_folder, staged
 from quantfold.sources import bars_store
 from quantfold.sources.tables import BAR_COLUMNS, read_bar_feed
 
@@ -103,3 +103,8 @@ def sma_grid_search(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_sma_parameters(spark: SparkSession, folder: str, k: int = 7) -> DataFrame:
     return crossover.top_parameters(sma_grid_search(spark, folder), k)
+
+
+def sma_out_of_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Windows chosen on each symbol's first half, tested long-short and long-only on its second."""
+    return crossover.out_of_sample(staged(spark, clean_prices(spark, folder), "clean_prices"))

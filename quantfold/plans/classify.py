@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantfold.operators import classifiers, networks, series, splits
+from quantfold.operators import classifiers, networks, rules, series, splits
 from quantfold.operators.series import KEY, whole_symbol
 from quantfold.plans.bars import clean_prices
 from quantfold.session import job_folder, staged
@@ -192,3 +192,44 @@ def probability_backtest(spark: SparkSession, folder: str) -> DataFrame:
 
 def classification_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return networks.probability_metrics(probability_backtest(spark, folder))
+
+
+def network_comparison(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Gross growth of both networks beside buy-and-hold, per symbol and split.
+
+    The daily growth curves of all three are written below ``out``.
+    """
+    out = out or job_folder(spark, "network_comparison")
+    day = [KEY, "split", "ts"]
+    days = staged(spark, mlp_backtest(spark, folder).select(
+        *day, "returns", F.col("strategy_return").alias("mlp")).join(
+        probability_backtest(spark, folder).select(*day, F.col("strategy_return").alias("probability")),
+        day), "network_days")
+    return networks.compare_days(days, f"{out}/curves")
+
+
+def classifier_equity_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily growth of every strategy of the in-sample runs and of the random holdout.
+
+    The frequency rule stands beside the classifiers on the two binary lags it reads.
+    """
+    prices = staged(spark, clean_prices(spark, folder), "clean_prices")
+
+    def positions(train: DataFrame, score: DataFrame, bins: list[str]) -> DataFrame:
+        return classifiers.scored_positions(
+            score, classifiers.cell_predictions(train, score, bins), bins)
+
+    runs = {}
+    for lags in (2, 5):
+        feats = series.binary_bins(series.lagged_returns(prices, lags), lags)
+        runs[f"binary_{lags}"] = positions(feats, feats, [f"bin_{k}" for k in range(1, lags + 1)])
+    runs["binary_2"] = runs["binary_2"].unionByName(rules.frequency_positions(prices).select(
+        KEY, "ts", F.lit("strat_freq").alias("strategy"), "position", "returns"))
+    feats = staged(spark, series.return_lag_features(prices, 5), "moment_features")
+    runs["moments"] = positions(feats, feats, MOMENT_BINS)
+    runs["random_holdout"] = positions(*_holdout_rows(feats, "random"), MOMENT_BINS)
+    curves = None
+    for run, rows in runs.items():
+        part = classifiers.strategy_curves(rows).withColumn("run", F.lit(run))
+        curves = part if curves is None else curves.unionByName(part)
+    return curves.select(KEY, "run", "strategy", "ts", "position", "curve")

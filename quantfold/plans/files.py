@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quantfold.session import job_folder
 from quantfold.sources import symbol_files, wide
 
 
@@ -28,6 +29,19 @@ def build_close_table(spark: SparkSession, files_folder: str, out: str) -> DataF
     return wide.read_wide_csv(spark, out)
 
 
+def close_table_from_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """One close table from a user's per-ticker files, stored as CSV and returned by cell.
+
+    Every date of any file meets every ticker with a file; missing prices are NULL.
+    """
+    out = out or job_folder(spark, "close_table_from_files")
+    files = spark.read.parquet(f"{folder}/symbol_files.parquet")
+    table = wide.to_wide(symbol_files.closes_of_contents(files), symbols_of(symbol_files.bar_files(files)))
+    wide.write_wide_csv(table, out)
+    stored = wide.read_wide_csv(spark, out)
+    return wide.to_long(stored, ts=stored.columns[0]).select("ts", "symbol", "close")
+
+
 def read_close_table(spark: SparkSession, path: str) -> DataFrame:
     """Long (symbol, ts, close) rows of a stored wide close CSV, empty cells dropped."""
     table = wide.read_wide_csv(spark, path)

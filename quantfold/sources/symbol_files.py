@@ -45,6 +45,41 @@ def read_symbol_files(spark: SparkSession, folder: str,
                      F.col("Date").alias("ts"), F.col("Close").alias("close"))
 
 
+def closes_of_contents(files: DataFrame) -> DataFrame:
+    """(symbol, ts, close) from rows that hold whole files as ``file_name, content``.
+
+    Columns are found by name, so their order is free; a bar file without a
+    ``Date`` or ``Close`` column fails the job.  Empty and non-finite closes are
+    NULL.  Of several closes for one day NULLs give way and equal ones count
+    once; differing ones leave the day NULL.
+    """
+    lines = F.split(F.coalesce("content", F.lit("")), "\r?\n")
+    header = F.split(F.get(lines, F.lit(0)), ",")
+
+    def column(name: str):
+        at = F.array_position(header, name)
+        missing = F.raise_error(F.concat(F.col("file_name"), F.lit(f" has no {name} column")))
+        return F.when(at > 0, at - 1).otherwise(missing.cast("long")).cast("int")
+
+    cells = F.split("line", ",")
+    number = F.get(cells, F.col("close_at")).try_cast("double")
+    finite = F.when(~F.isnan(number) & (F.abs(number) < float("inf")), number)
+    return (bar_files(files)
+            .select("symbol", column("Date").alias("date_at"), column("Close").alias("close_at"),
+                    F.explode(F.slice(lines, 2, F.size(lines))).alias("line"))
+            .where(F.trim("line") != "")
+            .select("symbol", F.to_date(F.get(cells, F.col("date_at")), "yyyy-MM-dd").alias("ts"),
+                    finite.alias("close"))
+            .groupBy("symbol", "ts").agg(F.min("close").alias("low"), F.max("close").alias("high"))
+            .select("symbol", "ts", F.when(F.col("low") == F.col("high"), F.col("low")).alias("close")))
+
+
+def bar_files(files: DataFrame) -> DataFrame:
+    """The files that hold daily bars, with the symbol each one is named after."""
+    return (files.where(F.col("file_name").endswith(FILE_SUFFIX))
+            .withColumn("symbol", F.substring_index("file_name", "_", 1)))
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
