@@ -65,7 +65,9 @@ def closes_of_contents(files: DataFrame) -> DataFrame:
     number = F.get(cells, F.col("close_at")).try_cast("double")
     finite = F.when(~F.isnan(number) & (F.abs(number) < float("inf")), number)
     return (bar_files(files)
-            .select("symbol", column("Date").alias("date_at"), column("Close").alias("close_at"),
+            .select("file_name", "symbol", "content", column("Date").alias("date_at"),
+                    column("Close").alias("close_at"))  # once a file, before its lines are split off
+            .select("symbol", "date_at", "close_at",
                     F.explode(F.slice(lines, 2, F.size(lines))).alias("line"))
             .where(F.trim("line") != "")
             .select("symbol", F.to_date(F.get(cells, F.col("date_at")), "yyyy-MM-dd").alias("ts"),
