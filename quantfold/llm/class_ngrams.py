@@ -4,21 +4,25 @@ Exchange clustering puts words into classes so that a word's class tells as
 much as possible about the next one.  A word's probability is that of its
 class after the previous class, times its share of the class.
 
-The most frequent words are clustered by moving each to the class that raises
-the likelihood most, until none moves.  Every other word then joins the class
-that its neighbours speak for.  Word counts and classes grow with the corpus,
-so they stay in tables: texts are stored as packs with a dictionary each, and
-only the words of a pack travel to it.
+The most frequent words are clustered first, one at a time.  From there, all
+words move in rounds: each round counts the classes on both sides of every
+word over all training texts and moves each word to the class that raises the
+likelihood most, until few words move.  Word counts and classes grow with the
+corpus, so they stay in tables: texts are stored as packs that number their
+own words, packs send counts to the groups that decide on words, and only the
+classes of its own words travel back to a pack.  Words are told apart by
+64-bit fingerprints.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 import xxhash
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +31,12 @@ from quantfold.session import staged
 from .text import as_bytes, map_texts
 
 END = b" "  # ends every text; no word holds a space
+END_KEY = np.uint64(xxhash.xxh3_64_intdigest(END))
 PACK = 5_000_000  # tokens
 FREQUENT = 20_000  # a frequent word of a pack makes up one in so many of its tokens
+LOWEST = 1024  # so many of the lowest fingerprints tell how many words there are
+SETTLED = 0.01  # rounds end when moving words make up less than this share of the tokens
+ROUNDS = 30
 
 
 class Codes(dict):
@@ -54,53 +62,58 @@ def packed(codes: np.ndarray) -> bytes:
 
 def unpacked(data: bytes, count: int) -> np.ndarray:
     codes = np.zeros((count, 4), np.uint8)
-    codes[:, :len(data) // count] = np.frombuffer(data, np.uint8).reshape(count, -1)
+    if count:
+        codes[:, :len(data) // count] = np.frombuffer(data, np.uint8).reshape(count, -1)
     return codes.view("<u4").ravel()
 
 
 def pack_texts(docs: DataFrame) -> DataFrame:
-    """Texts as word numbers, and each pack's words with their training counts."""
+    """Packs of texts as word numbers, training texts first.
+
+    ``keys`` are the fingerprints of a pack's words in rising order, ``n``
+    their training counts; ``tokens`` are places in ``keys``.
+    """
+
+    def pack(ids, held, found, codes):
+        keys = np.fromiter(map(xxhash.xxh3_64_intdigest, codes), np.uint64, len(codes))
+        order = np.argsort(keys)
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        texts = np.argsort(held, kind="stable")
+        sizes = np.array([len(found[k]) for k in texts])
+        n_train = int(sizes[:len(held) - sum(held)].sum())
+        stream = rank[np.concatenate([found[k] for k in texts])]
+        counts = np.bincount(stream[:n_train], minlength=len(keys))
+        return {"pack": [xxhash.xxh64_intdigest(uuid.uuid4().bytes) >> 1], "keys": [keys[order].tobytes()],
+                "n": [counts.astype("<u4").tobytes()], "tokens": [packed(stream)], "n_tokens": [len(stream)],
+                "n_train": [n_train], "sizes": [sizes.tolist()], "doc_id": [[ids[k] for k in texts]],
+                "held_out": [[held[k] for k in texts]]}
 
     def run(batches):
-        def start():
-            codes = Codes()
-            codes[END]
-            return xxhash.xxh64_intdigest(uuid.uuid4().bytes) >> 1, codes, []
-
-        def words_of(pack, codes, seen):
-            counts = np.bincount(np.concatenate(seen) if seen else [], minlength=len(codes))
-            often = counts * FREQUENT > counts.sum()
-            words = list(codes)
-            for at in range(0, len(words), 20_000):
-                part = words[at:at + 20_000]
-                yield {"pack": [pack] * len(part), "place": range(at, at + len(part)), "word": part,
-                       "frequent": often[at:at + len(part)],
-                       "n": counts[at:at + len(part)].astype(np.int64), "doc_id": [None] * len(part),
-                       "held_out": [None] * len(part), "tokens": [None] * len(part)}
-
-        pack, codes, seen = start()
-        size = 0
+        ids, held, found, codes, size = [], [], [], Codes(), 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                found = [codes.of(tokens(t.as_py())) for t in part["text"]]
-                held = part["held_out"].to_pylist()
-                none = [None] * len(found)
-                yield {"pack": [pack] * len(found), "place": none, "word": none, "frequent": none,
-                       "n": [len(x) for x in found],
-                       "doc_id": part["doc_id"], "held_out": held,
-                       "tokens": list(map(packed, found))}
-                seen += [x for x, out in zip(found, held, strict=True) if not out]
-                size += sum(map(len, found))
-                if size > PACK:
-                    yield from words_of(pack, codes, seen)
-                    pack, codes, seen = start()
-                    size = 0
-        if size:
-            yield from words_of(pack, codes, seen)
-
-    return map_texts(docs, run, "pack bigint, place int, word binary, frequent boolean, n bigint, doc_id bigint, "
-                                "held_out boolean, tokens binary")
+            ids += batch["doc_id"].to_pylist()
+            held += batch["held_out"].to_pylist()
+            for text in batch["text"]:
+                found.append(codes.of(tokens(text.as_py())))
+                size += len(found[-1])
+            if size > PACK:
+                yield pack(ids, held, found, codes)
+                ids, held, found, codes, size = [], [], [], Codes(), 0
+        if found:
+            yield pack(ids, held, found, codes)
+
+    return map_texts(docs, run, "pack bigint, keys binary, n binary, tokens binary, n_tokens bigint, n_train bigint, "
+                                "sizes array<bigint>, doc_id array<bigint>, held_out array<boolean>")
+
+
+def entropy(x: np.ndarray) -> np.ndarray:
+    return x * np.log(np.maximum(x, 1))
+
+
+def likelihood(table: np.ndarray) -> float:
+    """What (class, next class) counts say about the next class, up to a constant."""
+    return float(entropy(table).sum() - entropy(table.sum(axis=0)).sum() - entropy(table.sum(axis=1)).sum())
 
 
 def exchange(pairs: np.ndarray, classes: int, sweeps: int = 10) -> np.ndarray:
@@ -110,18 +123,10 @@ def exchange(pairs: np.ndarray, classes: int, sweeps: int = 10) -> np.ndarray:
     """
     count = len(pairs)
     of = np.minimum(np.arange(count), classes - 1)
-
-    def gain(table):
-        flow = np.where(table > 0, table * np.log(np.maximum(table, 1)), 0).sum(axis=(1, 2))
-        for axis in (1, 2):
-            side = table.sum(axis=axis)
-            flow -= np.where(side > 0, side * np.log(np.maximum(side, 1)), 0).sum(axis=1)
-        return flow
-
+    member = np.eye(classes)[of]
+    table = member.T @ pairs @ member
     for _ in range(sweeps):
         moved = 0
-        member = np.eye(classes)[of]
-        table = member.T @ pairs @ member
         for word in range(1, count):
             after, before, self_ = pairs[word] @ member, pairs[:, word] @ member, pairs[word, word]
             old = of[word]
@@ -130,125 +135,244 @@ def exchange(pairs: np.ndarray, classes: int, sweeps: int = 10) -> np.ndarray:
             table[old] -= after
             table[:, old] -= before
             table[old, old] -= self_
-            tried = np.repeat(table[None], classes, axis=0)
-            each = np.arange(classes)
-            tried[each, each] += after
-            tried[each, :, each] += before
-            tried[each, each, each] += self_
-            gains = gain(tried)
+            here = table.diagonal()
+            gains = ((entropy(table + after) - entropy(table)).sum(axis=1)
+                     + (entropy(table + before[:, None]) - entropy(table)).sum(axis=0)
+                     + entropy(here + after + before + self_) + entropy(here)
+                     - entropy(here + after) - entropy(here + before))
+            # Tokens of each class without this word, as first and as second of a pair.
+            for size, more in ((table.sum(axis=1) + before, after), (table.sum(axis=0) + after, before)):
+                gains -= entropy(size + more.sum() + self_) - entropy(size)
             gains[0] = -np.inf
-            new = int(gains.argmax()) if gains.max() > gains[old] + 1e-9 else old
+            new = int(gains.argmax()) if gains.max() > gains[old] + 1e-9 * max(1, abs(gains[old])) else old
             moved += new != old
             of[word] = new
             member[word] = np.eye(classes)[new]
-            table = tried[new]
+            table[new] += after
+            table[:, new] += before
+            table[new, new] += self_
         if not moved:
             break
     return of
 
 
-class Seeds(NamedTuple):
-    words: dict[bytes, int]  # the clustered words and their classes
-    ties: np.ndarray         # log of how much likelier (class, next class) is than chance
-
+def seed_keys(packs: DataFrame, seeds: int) -> tuple[np.ndarray, int]:
+    """The text end and the words used most where they are frequent, and about how many words there are."""
 
-def cluster_seeds(train: DataFrame, dictionary: DataFrame, seeds: int, classes: int) -> Seeds:
-    """Exchange clustering of the ``seeds`` words that are used most where they are frequent."""
-    top = [bytes(row["word"]) for row in
-           dictionary.filter(F.col("frequent") & (F.col("word") != F.lit(bytearray(END))))
-           .groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(seeds - 1).collect()]
-    place = {word: k for k, word in enumerate([END, *top])}
+    def run(batches):
+        for batch in batches:
+            for keys, n in zip(batch["keys"], batch["n"], strict=True):
+                keys, n = np.frombuffer(keys.as_py(), np.uint64), np.frombuffer(n.as_py(), "<u4")
+                keys, n = keys[n > 0], n[n > 0]
+                often = n * float(FREQUENT) > n.sum()
+                often[:LOWEST] = True
+                yield {"key": keys[often].view(np.int64), "n": n[often]}
+
+    words = staged(packs.sparkSession, map_texts(packs.select("keys", "n"), run, "key bigint, n bigint")
+                   .groupBy("key").agg(F.sum("n").alias("n")), "lm-frequent")
+    end = int(END_KEY.view(np.int64))
+    top = [row["key"] for row in words.filter(F.col("key") != end).orderBy(F.desc("n"), "key").limit(seeds - 1).collect()]
+    # As unsigned numbers, fingerprints from 0 on come before the negative ones.
+    lowest = [row["key"] for row in words.orderBy(F.col("key") < 0, "key").limit(LOWEST).select("key").collect()]
+    count = len(lowest)
+    if count == LOWEST:
+        count = int(LOWEST * 2.0 ** 64 / (lowest[-1] % 2 ** 64))
+    return np.array([end, *top], np.int64).view(np.uint64), count
+
+
+def seed_classes(packs: DataFrame, seeds: np.ndarray, classes: int) -> np.ndarray:
+    """Exchange clustering of the seeds by how often they stand side by side."""
+    order = np.argsort(seeds)
 
     def run(batches):
-        table = np.zeros((len(place), len(place)), np.int64)
+        table = np.zeros(len(seeds) ** 2, np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                found = np.array([0, *(place.get(w, -1) for w in tokens(text.as_py()))])
+            for keys, data, size, n_train in zip(*(batch[c] for c in ("keys", "tokens", "n_tokens", "n_train")), strict=True):
+                place = looked_up(np.frombuffer(keys.as_py(), np.uint64), seeds[order], order, -1)
+                found = np.concatenate([[0], place[unpacked(data.as_py(), size.as_py())[:n_train.as_py()]]])
                 both = (found[:-1] >= 0) & (found[1:] >= 0)
-                np.add.at(table, (found[:-1][both], found[1:][both]), 1)
-        a, b = np.nonzero(table)
-        yield {"a": a, "b": b, "n": table[a, b]}
+                table += np.bincount(found[:-1][both] * len(seeds) + found[1:][both], minlength=len(table))
+        at = np.flatnonzero(table)
+        yield {"at": at, "n": table[at]}
 
-    pairs = np.zeros((len(place), len(place)))
-    for row in map_texts(train.select("text"), run, "a int, b int, n bigint").groupBy("a", "b").agg(
+    pairs = np.zeros(len(seeds) ** 2)
+    for row in map_texts(packs.select("keys", "tokens", "n_tokens", "n_train"), run, "at int, n bigint").groupBy("at").agg(
             F.sum("n").alias("n")).collect():
-        pairs[row["a"], row["b"]] = row["n"]
-    of = exchange(pairs, classes)
-    member = np.eye(classes)[of]
-    table = member.T @ pairs @ member + 0.5
-    chance = table.sum(axis=1, keepdims=True) * table.sum(axis=0) / table.sum()
-    return Seeds({word: int(of[k]) for word, k in place.items()}, np.log(table / chance))
+        pairs[row["at"]] = row["n"]
+    return exchange(pairs.reshape(len(seeds), -1), classes)
+
+
+def looked_up(keys: np.ndarray, known: np.ndarray, values: np.ndarray, missing: int) -> np.ndarray:
+    """The value of each key, from ``known`` keys in rising order."""
+    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    return np.where(known[at] == keys, values[at], missing)
+
+
+class Pack(NamedTuple):
+    """A pack with what is known of its words over all packs."""
+
+    row: dict
+    keys: np.ndarray
+    of: np.ndarray      # class of each word; the number of classes for words without one
+    n: np.ndarray       # training count of each word over all packs
+    tokens: np.ndarray
+    n_train: int
 
 
-def classed_vocabulary(train: DataFrame, seeds: Seeds) -> DataFrame:
-    """``word, n, class`` for every word: its count, and the class its neighbours speak for.
+def packs_of(batches) -> Iterator[Pack]:
+    for batch in batches:
+        for k in range(batch.num_rows):
+            row = {name: batch[name][k].as_py() for name in batch.schema.names}
+            known = sorted(row["known"], key=lambda x: x["part"])
+            yield Pack(row, np.frombuffer(row["keys"], np.uint64),
+                       np.frombuffer(b"".join(x["classes"] for x in known), "<u2").astype(np.int64),
+                       np.frombuffer(b"".join(x["totals"] for x in known), "<i8"),
+                       unpacked(row["tokens"], row["n_tokens"]), row["n_train"])
 
-    Words that never stand beside a seed share one class more.
+
+def summed(packs: DataFrame, size: int, codes_of) -> np.ndarray:
+    """How often each code is followed by each other in the training texts."""
+
+    def run(batches):
+        table = np.zeros(size * size, np.int64)
+        for pack in packs_of(batches):
+            code = codes_of(pack)[pack.tokens[:pack.n_train]]
+            table += np.bincount(np.concatenate([[0], code[:-1]])[:len(code)] * size + code, minlength=size * size)
+        at = np.flatnonzero(table)
+        yield {"at": at, "n": table[at]}
+
+    table = np.zeros(size * size)
+    for row in map_texts(packs, run, "at int, n bigint").groupBy("at").agg(F.sum("n").alias("n")).collect():
+        table[row["at"]] = row["n"]
+    return table.reshape(size, size)
+
+
+def neighbours(packs: DataFrame, classes: int, parts: int) -> DataFrame:
+    """For each group of words and pack: how often which class stands beside each word."""
+    sides = 2 * classes
+
+    def run(batches):
+        for pack in packs_of(batches):
+            stream = pack.tokens[:pack.n_train].astype(np.int64)
+            near = pack.of[stream]
+            # A class after the word, or ``classes`` more for one before it.
+            after, before = near[1:] < classes, near[:-1] < classes
+            seen, times = np.unique(np.concatenate([
+                stream[:-1][after] * sides + near[1:][after],
+                stream[1:][before] * sides + near[:-1][before] + classes,
+                stream[:1] * sides + classes]), return_counts=True)
+            word = seen // sides
+            per_word = np.bincount(word, minlength=len(pack.keys))
+            counts = np.frombuffer(pack.row["n"], "<u4")
+            part = ((pack.keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+            cuts = np.searchsorted(part, np.arange(parts + 1))
+            ends = np.searchsorted(word, cuts)
+            for p in np.flatnonzero(np.diff(cuts)):
+                words, rows = slice(cuts[p], cuts[p + 1]), slice(ends[p], ends[p + 1])
+                yield {"part": [p], "pack": [pack.row["pack"]], "keys": [pack.keys[words].tobytes()],
+                       "n": [counts[words].tobytes()], "of": [pack.of[words].astype("<u2").tobytes()],
+                       "per_word": [per_word[words].astype("<u2").tobytes()],
+                       "sides": [(seen[rows] % sides).astype("<u2").tobytes()],
+                       "times": [times[rows].astype("<u4").tobytes()]}
+
+    return map_texts(packs, run, "part int, pack bigint, keys binary, n binary, of binary, per_word binary, "
+                                 "sides binary, times binary")
+
+
+def best_classes(table: np.ndarray, of: np.ndarray, n: np.ndarray, word: np.ndarray, side: np.ndarray,
+                 times: np.ndarray) -> np.ndarray:
+    """The class that suits each word best, from the classes beside it (rows sorted by word).
+
+    ``table`` counts (class, next class) with all words where they are.  What a
+    word adds to a class is compared with what its own class would lose.
     """
-    classes = len(seeds.ties)
-    # Row ``classes`` is for neighbours that are no seeds and say nothing.
-    left = np.vstack([seeds.ties, np.zeros(classes)])
-    right = np.vstack([seeds.ties.T, np.zeros(classes)])
-
-    def votes(batches):
-        def summed(codes, found):
-            row = np.concatenate(found)
-            known = np.array([seeds.words.get(w, classes) for w in codes])
-            near = known[row]
-            before = np.concatenate([[classes], near[:-1]])
-            after = np.concatenate([near[1:], [classes]])
-            total = np.stack([np.bincount(row, left[before, c] + right[after, c], len(codes))
-                              for c in range(classes)], axis=1)
-            packed = np.clip(total, -60_000, 60_000).astype(np.float16)
-            counts, words = np.bincount(row, minlength=len(codes)), list(codes)
-            for at in range(0, len(words), 20_000):
-                yield {"word": words[at:at + 20_000], "n": counts[at:at + 20_000],
-                       "votes": [v.tobytes() for v in packed[at:at + 20_000]]}
-
-        codes, found, size = Codes(), [], 0
-        for batch in batches:
-            for text in batch["text"]:
-                found.append(codes.of(tokens(text.as_py())))
-                size += len(found[-1])
-                if size > PACK:
-                    yield from summed(codes, found)
-                    codes, found, size = Codes(), [], 0
-        if size:
-            yield from summed(codes, found)
-
-    def decide(batches):
-        held, total = None, None
+    classes = len(table)
+    beside = np.hstack([table, table.T]).T  # row: the class on that side; column: the word's class
+    sizes = table.sum(axis=1)
+    now = entropy(beside)
+    few = np.stack([entropy(beside + k) - now for k in range(65)]).astype(np.float32)
+    best = of.copy()
+    starts = np.flatnonzero(np.diff(word, prepend=-1))
+    for at in range(0, len(starts), 10_000):
+        first = starts[at:at + 10_000]
+        rows = slice(first[0], starts[at + 10_000] if at + 10_000 < len(starts) else len(word))
+        w, s, t = word[rows], side[rows], times[rows]
+        gains = few[np.minimum(t, 64), s]
+        many = np.flatnonzero(t > 64)
+        gains[many] = entropy(beside[s[many]] + t[many, None]) - now[s[many]]
+        placed = np.flatnonzero(of[w] < classes)
+        own = beside[s[placed], of[w[placed]]]
+        gains[placed, of[w[placed]]] = entropy(own) - entropy(np.maximum(own - t[placed], 0))
+        total = np.add.reduceat(gains, first - first[0], axis=0).astype(float)
+        w = word[first]
+        count = n[w][:, None]
+        cost = entropy(sizes + count) - entropy(sizes)
+        placed = np.flatnonzero(of[w] < classes)
+        own = sizes[of[w[placed]]]
+        cost[placed, of[w[placed]]] = entropy(own) - entropy(np.maximum(own - n[w[placed]], 0))
+        total -= 2 * cost
+        total[:, 0] = -np.inf  # the end of a text is alone in its class
+        new = total.argmax(axis=1)
+        here = total[np.arange(len(w)), np.minimum(of[w], classes - 1)]
+        stays = (of[w] < classes) & (total.max(axis=1) <= here + np.maximum(1e-3, 1e-6 * n[w]))
+        best[w] = np.where(stays, of[w], new)
+    return best
+
+
+def moved_words(counts: DataFrame, table: np.ndarray, turn: int, turns: int) -> DataFrame:
+    """Moves words to their best classes and tells each pack about its own words.
+
+    Rows without a pack hold the sums of a group of words: tokens that moved,
+    words, words seen once, and tokens by class.
+    """
+    classes = len(table)
+
+    def decide(part, rows):
+        keys = [np.frombuffer(r["keys"], np.uint64) for r in rows]
+        distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+
+        def joined(name, kind):
+            return np.frombuffer(b"".join(r[name] for r in rows), kind).astype(np.int64)
+
+        n = np.bincount(place, joined("n", "<u4"), len(distinct)).astype(np.int64)
+        of = np.empty(len(distinct), np.int64)
+        of[place] = joined("of", "<u2")
+        code = np.repeat(place, joined("per_word", "<u2")) * (2 * classes) + joined("sides", "<u2")
+        order = np.argsort(code)
+        starts = np.flatnonzero(np.diff(code[order], prepend=-1))
+        times = np.add.reduceat(joined("times", "<u4")[order], starts) if len(starts) else starts
+        code = code[order][starts]
+        new = best_classes(table, of, n, code // (2 * classes), code % (2 * classes), times)
+        # Words that moved together could undo each other's gain, so placed words take turns.
+        waits = (of < classes) & (distinct % np.uint64(turns) != turn % turns)
+        new = np.where(waits | (distinct == END_KEY), of, new)
+        yield {"pack": [None], "part": [part], "classes": [None], "totals": [None], "sums": [[
+            int(n[new != of].sum()), int((n > 0).sum()), int((n == 1).sum()),
+            *np.bincount(new, n, classes + 1).astype(np.int64).tolist()]]}
+        at = 0
+        for row, own in zip(rows, keys, strict=True):
+            here = place[at:at + len(own)]
+            at += len(own)
+            yield {"pack": [row["pack"]], "part": [part], "classes": [new[here].astype("<u2").tobytes()],
+                   "totals": [n[here].astype("<i8").tobytes()], "sums": [None]}
+
+    def run(batches):
+        part, rows = None, []
         for batch in batches:
-            words = batch["word"].to_pylist()
-            cast = np.frombuffer(b"".join(batch["votes"].to_pylist()), np.float16)
-            cast = cast.reshape(-1, classes).astype(np.float32)
-            starts = [k for k in range(len(words)) if not k or words[k] != words[k - 1]]
-            # The count rides in front of the votes.
-            cast = np.hstack([batch["n"].to_numpy()[:, None].astype(float), cast])
-            sums = np.add.reduceat(cast, starts)
-            names = [words[k] for k in starts]
-            if held is not None:
-                if names[0] == held:
-                    sums[0] += total
-                else:
-                    names, sums = [held, *names], np.vstack([total, sums])
-            held, total = names[-1], sums[-1]
-            yield classed(names[:-1], sums[:-1])
-        if held is not None:
-            yield classed([held], total[None])
-
-    def classed(names, sums):
-        counts, sums = sums[:, 0].astype(np.int64), sums[:, 1:].copy()
-        sums[:, 0] = -np.inf  # the end of a text is alone in its class
-        best = np.where(sums[:, 1:].any(axis=1), sums.argmax(axis=1), classes)
-        return {"word": names, "n": counts, "class": [seeds.words.get(w, int(c)) for w, c in zip(names, best, strict=True)]}
-
-    cast = map_texts(train.select("text"), votes, "word binary, n bigint, votes binary")
-    return map_texts(cast.repartition("word").sortWithinPartitions("word"), decide,
-                     "word binary, n bigint, class int")
-
-
-def score_texts(docs: DataFrame, seeds: int = 600, classes: int = 16) -> DataFrame:
+            for row in batch.to_pylist():
+                if row["part"] != part:
+                    if rows:
+                        yield from decide(part, rows)
+                    part, rows = row["part"], []
+                rows.append(row)
+        if rows:
+            yield from decide(part, rows)
+
+    return map_texts(counts.repartition("part").sortWithinPartitions("part"), run,
+                     "pack bigint, part int, classes binary, totals binary, sums array<bigint>")
+
+
+def score_texts(docs: DataFrame, seeds: int = 600, classes: int | None = None) -> DataFrame:
     """Scores of all texts under a model of the rows that are not ``held_out``.
 
     ``docs`` holds ``doc_id, text, held_out``.  Returns ``doc_id, held_out,
@@ -258,95 +382,92 @@ def score_texts(docs: DataFrame, seeds: int = 600, classes: int = 16) -> DataFra
     and under the class model.  Words are compared after lower-casing A-Z.  A
     NULL or empty text is just its end; rows without ``held_out`` count as
     training.  An unknown word counts like one of as many unseen words as
-    there are words seen once.
+    there are words seen once.  Unless given, the number of classes grows with
+    the fourth root of the number of words.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("bigint"), as_bytes("text").alias("text"),
-                       F.coalesce("held_out", F.lit(False)).alias("held_out"))
-    train = docs.filter("NOT held_out")
-    packs = staged(spark, pack_texts(docs), "lm-packs")
-    dictionary = packs.filter("word IS NOT NULL").select("pack", "place", "word")
-    clustered = cluster_seeds(train, packs.filter("word IS NOT NULL"), seeds, classes)
-    vocabulary = staged(spark, classed_vocabulary(train, clustered), "lm-vocabulary")
-    total, distinct, once = vocabulary.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1)).first()
-    total = total or 0
-    sizes = np.ones(classes + 1)
-    for row in vocabulary.groupBy("class").agg(F.sum("n").alias("n")).collect():
-        sizes[row["class"]] = row["n"]
+    packs = staged(spark, pack_texts(docs.select(
+        F.col("doc_id").cast("bigint"), as_bytes("text").alias("text"),
+        F.coalesce("held_out", F.lit(False)).alias("held_out"))), "lm-packs")
+    first, distinct = seed_keys(packs, seeds)
+    classes = classes or max(4, round(2 * distinct ** 0.25))
+    first_of = seed_classes(packs, first, classes)
+    order = np.argsort(first)
+
+    def start(batches):
+        for batch in batches:
+            for pack, keys in zip(batch["pack"], batch["keys"], strict=True):
+                keys = np.frombuffer(keys.as_py(), np.uint64)
+                of = looked_up(keys, first[order], first_of[order], classes)
+                yield {"pack": [pack.as_py()], "part": [0], "classes": [of.astype("<u2").tobytes()],
+                       "totals": [np.zeros(len(keys), "<i8").tobytes()]}
+
+    count = max(1, packs.count())
+    # The packs stay where they are; only the classes of their words come to them.
+    held = packs.repartition(3 * count, "pack").persist(StorageLevel.DISK_ONLY)
+
+    def informed(known: DataFrame) -> DataFrame:
+        known = (known.filter("pack IS NOT NULL").repartition(3 * count, "pack").groupBy("pack")
+                 .agg(F.collect_list(F.struct("part", "classes", "totals")).alias("known")))
+        return held.join(known.hint("shuffle_hash"), "pack")
+
+    known = map_texts(packs.select("pack", "keys"), start, "pack bigint, part int, classes binary, totals binary")
+    calm, turns, best, kept, placed = 0, 2, -np.inf, known, -1
+    for turn in range(ROUNDS):
+        now = informed(known)
+        table = summed(now, classes + 1, lambda pack: pack.of)[:classes, :classes]
+        if table.sum() == placed and likelihood(table) < best:
+            # Together the moves did harm: take them back and let fewer words move at once.
+            known, turns, calm = kept, 2 * turns, 0
+            now = informed(known)
+            table = summed(now, classes + 1, lambda pack: pack.of)[:classes, :classes]
+        best, kept, placed = likelihood(table), known, table.sum()
+        known = staged(spark, moved_words(neighbours(now, classes, 2 * count), table, turn, turns), "lm-classes")
+        sums = np.sum([row["sums"] for row in known.filter("pack IS NULL").select("sums").collect()]
+                      or [[0] * (classes + 4)], axis=0)
+        moved, distinct, once, sizes = int(sums[0]), int(sums[1]), int(sums[2]), np.maximum(sums[3:], 1)
+        total = int(sums[3:].sum())
+        calm = calm + 1 if moved <= SETTLED * total else 0
+        if calm == turns:  # all words had their turn
+            break
 
     # Token codes: a class, a class again for words seen once, and one for unknown words.
     kinds = 2 * (classes + 1) + 1
-    known = dictionary.join(vocabulary, "word", "left").select(
-        "pack", "place", F.coalesce("n", F.lit(0)).alias("n"), F.col("class"),
-        *(F.lit(None).cast(t).alias(c) for c, t in packs.dtypes if c in ("doc_id", "held_out", "tokens")))
-    texts = packs.filter("tokens IS NOT NULL").select(
-        "pack", "place", "n", F.lit(None).cast("int").alias("class"), "doc_id", "held_out", "tokens")
-    met = (known.unionByName(texts).repartition("pack")
-           .sortWithinPartitions("pack", F.col("place").asc_nulls_last()))
-
-    def read(batches):
-        parts, here, base, share, code = [], None, None, None, None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            pack = table["pack"].to_numpy()
-            is_word = table["tokens"].is_null().to_numpy()
-            cuts = np.flatnonzero((pack[1:] != pack[:-1]) | (is_word[1:] != is_word[:-1])) + 1
-            for a, b in zip([0, *cuts], [*cuts, len(pack)], strict=True):
-                part = table.slice(a, b - a)
-                if is_word[a]:
-                    if pack[a] != here:
-                        parts, here = [], pack[a]
-                    parts.append((part["n"].to_numpy(), part["class"].fill_null(classes).to_numpy()))
-                    base = None
-                    continue
-                if base is None:
-                    n, of = (np.concatenate(x) for x in zip(*parts, strict=True))
-                    base = np.log10((n + 0.5) / (total + 0.5 * (distinct + 1)))
-                    share = np.where(n > 0, np.log10(np.maximum(n, 1) / sizes[of]), 0.0)
-                    code = np.where(n > 1, of, np.where(n == 1, of + classes + 1, kinds - 1))
-                    parts = []
-                out = {"doc_id": part["doc_id"].combine_chunks(), "held_out": part["held_out"].combine_chunks()}
-                rows = [unpacked(t.as_py(), n) for t, n in zip(part["tokens"], part["n"].to_pylist(), strict=True)]
-                moves = []
-                for row in rows:
-                    found = code[row]
-                    moves.append(np.unique(np.concatenate([[0], found[:-1]]) * kinds + found, return_counts=True))
-                out["n_tokens"] = [len(row) for row in rows]
-                out["n_known"] = [int((code[row] < kinds - 1).sum()) for row in rows]
-                out["base_score"] = [float(base[row].sum()) for row in rows]
-                out["words_score"] = [float(share[row].sum()) for row in rows]
-                out["moves"] = [m.astype(np.int32) for m, _ in moves]
-                out["times"] = [t.astype(np.int32) for _, t in moves]
-                yield out
-
-    measured = staged(spark, map_texts(met, read, (
-        "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, "
-        "words_score double, moves array<int>, times array<int>")), "lm-measured")
-    log_moves = transition_scores(measured.filter("NOT held_out"), classes, kinds, once)
-
-    def finish(batches):
-        for batch in batches:
-            scores = [w + float(log_moves[np.array(m)] @ np.array(t)) for w, m, t in zip(
-                batch["words_score"].to_pylist(), batch["moves"].to_pylist(), batch["times"].to_pylist(), strict=True)]
-            yield {name: batch[name] for name in ("doc_id", "held_out", "n_tokens", "n_known", "base_score")} | {
-                "train_tokens": [total] * len(scores), "score": scores}
-
-    return map_texts(measured, finish, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, "
-                                       "train_tokens bigint, base_score double, score double")
-
 
-def transition_scores(train: DataFrame, classes: int, kinds: int, rare_words: int) -> np.ndarray:
+    def codes_of(pack):
+        return np.where(pack.n > 1, pack.of, np.where(pack.n == 1, pack.of + classes + 1, kinds - 1))
+
+    log_moves = transition_scores(summed(informed(known), kinds, codes_of), classes, kinds, once)
+
+    def score(batches):
+        for pack in packs_of(batches):
+            code, n = codes_of(pack), pack.n
+            base = np.log10((n + 0.5) / (total + 0.5 * (distinct + 1)))
+            share = np.where(n > 0, np.log10(np.maximum(n, 1) / sizes[pack.of]), 0.0)
+            lengths = np.array(pack.row["sizes"])
+            starts = np.cumsum(lengths) - lengths
+            found = code[pack.tokens]
+            before = np.concatenate([[0], found[:-1]])
+            before[starts] = 0
+            yield {"doc_id": pack.row["doc_id"], "held_out": pack.row["held_out"], "n_tokens": lengths,
+                   "n_known": np.add.reduceat((found < kinds - 1).astype(np.int64), starts),
+                   "train_tokens": [total] * len(lengths), "base_score": np.add.reduceat(base[pack.tokens], starts),
+                   "score": np.add.reduceat(share[pack.tokens] + log_moves[before * kinds + found], starts)}
+
+    scores = staged(spark, map_texts(informed(known), score, (
+        "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
+        "base_score double, score double")), "lm-scores")
+    held.unpersist()
+    return scores
+
+
+def transition_scores(table: np.ndarray, classes: int, kinds: int, rare_words: int) -> np.ndarray:
     """Base-10 log probability of each (token code, next code), flattened.
 
     What follows a class, and how often that is an unknown word, is counted
     on the training texts, where words seen once stand for unknown ones: as
     many words again are taken to be unseen, and share that probability.
     """
-    table = np.zeros(kinds * kinds)
-    for row in (train.select(F.explode(F.arrays_zip("moves", "times")).alias("x"))
-                .groupBy("x.moves").agg(F.sum("x.times").alias("n")).collect()):
-        table[row["moves"]] = row["n"]
-    table = table.reshape(kinds, kinds)
     often, once = slice(0, classes + 1), slice(classes + 1, kinds - 1)
     rows = np.vstack([table[often] + table[once], table[once].sum(axis=0)])  # last: after an unknown word
     unknown = (rows[:, once].sum(axis=1) + 0.5) / (rows.sum(axis=1) + 1)

@@ -87,6 +87,21 @@ def test_language_model_counts_and_beats_word_frequencies(spark):
     assert class_ngrams.score_texts(df.limit(0)).count() == 0
 
 
+def test_any_word_moves_to_the_class_that_suits_it():
+    rng = np.random.default_rng(7)
+    group = np.array([0, *rng.integers(1, 3, 60)])
+    pairs = np.where(group[:, None] != group, 5, 1)
+    of = group.copy()
+    of[40:50] = 3 - of[40:50]  # in the wrong class
+    of[50:] = 3                # in none yet
+    member = np.eye(4)[of]
+    beside = np.hstack([(pairs @ member)[:, :3], (pairs.T @ member)[:, :3]]).astype(int)
+    word, side = np.nonzero(beside)
+    new = class_ngrams.best_classes((member.T @ pairs @ member)[:3, :3], of, pairs.sum(axis=1), word, side,
+                                    beside[word, side])
+    assert (new[1:] == group[1:]).all()
+
+
 def test_exchange_finds_words_used_alike():
     rng = np.random.default_rng(4)
     group = np.array([0, *rng.integers(1, 3, 40)])
