@@ -101,6 +101,12 @@ def read_page(page: str) -> list[str | Block]:
     return items
 
 
+def declares_main(items: list[str | Block]) -> bool:
+    """Whether article or main elements hold most of the words; some pages use them for comments or teasers."""
+    words = [(x.words, x.inside) for x in items if isinstance(x, Block)]
+    return 2 * sum(n for n, inside in words if inside) > sum(n for n, _ in words)
+
+
 def slot(kind: str, name: str) -> int:
     return xxhash.xxh32_intdigest(kind + name) % SLOTS
 
@@ -120,7 +126,7 @@ def learn_weights(pages: DataFrame) -> Weights:
         for batch in batches:
             for page in batch["html"]:
                 items = read_page(page.as_py())
-                if not any(isinstance(x, Block) and x.inside for x in items):
+                if not declares_main([x for x in items if isinstance(x, Block) and not x.holders & BOILERPLATE]):
                     continue
                 for k, item in enumerate(items):
                     if isinstance(item, Block):
@@ -150,32 +156,39 @@ def learn_weights(pages: DataFrame) -> Weights:
 def main_text(page: str, weights: Weights) -> str:
     """The blocks of the best region, joined by an empty line."""
     items = read_page(page)
-    declared = any(isinstance(x, Block) and x.inside for x in items)
 
-    def junk(block: Block) -> bool:
-        if declared and not block.inside:
-            return True
+    def boilerplate(block: Block) -> bool:
         return any(weights.names.get(slot("name ", n), 0.0) - 3.0 * (n in BOILERPLATE) < -1.5
                    for n in block.holders)
 
+    junk = {k for k, x in enumerate(items) if isinstance(x, Block) and boilerplate(x)}
+    free = set()  # boilerplate in the main element and its tags: left out, but no end of the article
+    if declares_main([x for k, x in enumerate(items) if k not in junk]):
+        skipped = False
+        for k in range(len(items) - 1, -1, -1):
+            if isinstance(items[k], Block):
+                skipped = k in junk and items[k].inside
+                if not items[k].inside:
+                    junk.add(k)
+            if skipped:
+                free.add(k)
+
     best = total = 0.0
     start, region = 0, (0, 0)
-    dropped = set()
     for k, item in enumerate(items):
         if isinstance(item, Block):
-            if junk(item):
-                dropped.add(k)
-                total -= 0.3 * item.words
+            if k in junk:
+                total -= 0.3 * item.words * (k not in free)
             else:
                 total += item.words
-        else:
+        elif k not in free:
             total -= 0.3 * weights.tags.get(slot("tag ", item), 1.0)
         if total <= 0:
             total, start = 0.0, k + 1
         elif total > best:
             best, region = total, (start, k + 1)
     return "\n\n".join(items[k].text for k in range(*region)
-                       if isinstance(items[k], Block) and k not in dropped)
+                       if isinstance(items[k], Block) and k not in junk)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

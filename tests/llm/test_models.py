@@ -129,3 +129,14 @@ def test_page_text_is_the_article(spark):
     assert [got[k].text for k in range(9)] == [want] * 6 + ["", "", "no markup, just text"]
     assert all(r.n_chars == len(r.text) for r in got.values()) and len(got) == len(pages)
     assert html_text.extract_text(df.limit(0)).count() == 0
+
+
+def test_adverts_in_articles_and_articles_that_are_teasers_lose_no_text():
+    weights = html_text.Weights({}, {})
+    story = "<p>" + "The story goes on for many words. " * 12 + "</p>"
+    want = " ".join(["The story goes on for many words."] * 12)
+    advert = "<div class='ad'><ul>" + "<li>Buy this very fine thing today" * 8 + "</ul></div>"
+    page = f"<article><h1>Six words make up this headline</h1>{advert}{story}</article>"
+    assert html_text.main_text(page, weights) == "Six words make up this headline\n\n" + want
+    page = f"<div>{story}</div><article class='teaser'><p>Another post</p></article>"
+    assert want in html_text.main_text(page, weights)
