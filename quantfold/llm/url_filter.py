@@ -18,15 +18,13 @@ from pyspark.sql import functions as F
 
 from quantfold.session import staged
 
+from .host_lists import BLOCKED_HOSTS, UNWANTED
 from .text import A_TO_Z
 
 # Host and path; the longest rule that fits a url decides.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block",
          "org/fr/": "allow"}
 
-# Words in host names of gambling, drug, advertising and spam sites.
-UNWANTED = r"(^|[.-])(casinos?|poker|bets?|betting|jackpots?|slots|pills|pharma|viagra|spam|ads?|adserver|track|tracker|clickbait|porn|xxx|warez|payday)([.-]|$)"
-
 
 class Level:
     """One Bloom filter as a literal: ``size`` bits in 64-bit words, ``probes`` per key."""
@@ -83,13 +81,13 @@ class Cascade:
 
 
 def filter_urls(pages: DataFrame, rules: dict[str, str] = RULES, unwanted: str = UNWANTED,
-                blocked_hosts: Iterable[str] = ()) -> DataFrame:
+                blocked_hosts: Iterable[str] = BLOCKED_HOSTS) -> DataFrame:
     """``page_id, url, host, path, rule, verdict`` for every row of ``pages``.
 
     A rule fits its host and all subdomains if the path starts with the
     rule's.  The longest fitting rule decides; urls without one are blocked
-    if their host is listed, by name in ``blocked_hosts`` or because its name
-    matches ``unwanted``.  A NULL url, or one without ``://``, has an empty
+    if their host is listed, by name in ``blocked_hosts``, as a subdomain of one
+    there, or because its name matches ``unwanted``.  A NULL url, or one without ``://``, has an empty
     host and path, fits no rule and is allowed.
     """
     part = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -116,8 +114,12 @@ def filter_urls(pages: DataFrame, rules: dict[str, str] = RULES, unwanted: str =
         F.transform("prefixes", lambda k: F.concat(F.lit("a"), k))))).alias("key")).distinct()
     listed = [verdict[0] + rule for rule, verdict in rules.items()]
     host = F.substring("key", 2, 1 << 30)
+    blocked = [h.lower() for h in blocked_hosts]
+    parts = F.split(host, r"\.")
+    parents = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.array_join(
+        F.slice(parts, i, F.size(parts)), "."))
     bad_host = F.col("key").startswith("h") & (
-        host.rlike(unwanted) | host.isin([h.lower() for h in blocked_hosts]))
+        host.rlike(unwanted) | F.exists(parents, lambda h: h.isin(blocked)))
     universe = staged(pages.sparkSession, keys.withColumn(
         "listed", F.col("key").isin(listed) | bad_host), "url-keys")
     cascade = Cascade(universe)

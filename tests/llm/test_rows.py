@@ -13,7 +13,7 @@ import numpy as np
 import tiktoken
 from corpus import documents, odd_texts, prose
 
-from quantfold.llm import byte_bpe, exact_dedup, licenses, quality_rules, url_filter
+from quantfold.llm import byte_bpe, exact_dedup, host_lists, licenses, quality_rules, url_filter
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -178,3 +178,13 @@ def test_url_rules_match_a_plain_search(spark):
         other = "block" if re.search(url_filter.UNWANTED, host) or host == "a.example.com" else "allow"
         assert row.verdict == (rules[rule] if rule else other), url
     assert url_filter.filter_urls(df.limit(0)).count() == 0
+
+
+def test_hosts_of_every_unwanted_category_are_blocked(spark):
+    words = [w.replace("?", "") for ws in host_lists.WORDS.values() for w in ws.split()]
+    bad = [f"{w}-7.example.org" for w in words] + [
+        x for hosts in host_lists.HOSTS.values() for h in hosts.split() for x in (h, f"www.{h}")]
+    good = ["essex.example.org", "notpornhub.com", "alphabets.example.com", "trackers-of-deer.example.org"]
+    df = spark.createDataFrame([(k, f"https://{h}/a") for k, h in enumerate(bad + good)], "page_id int, url string")
+    got = {r.host: r.verdict for r in url_filter.filter_urls(df, rules={"example.net/": "block"}).collect()}
+    assert got == dict.fromkeys(bad, "block") | dict.fromkeys(good, "allow")
