@@ -16,12 +16,16 @@ from . import (
     class_ngrams,
     exact_dedup,
     html_text,
+    kd_search,
     licenses,
     line_crf,
+    merkle,
     mixing,
     near_dedup,
     quality_rules,
     url_filter,
+    vectors,
+    whitening,
 )
 
 
@@ -93,3 +97,30 @@ def model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probabilities of every document, learned from four fifths of them."""
     return class_ngrams.score_texts(table(spark, folder, "documents").withColumn(
         "held_out", F.crc32(F.col("doc_id").cast("string")) % 5 == 1))
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """A manifest of all documents, and the proof of each row of a copy.
+
+    In the copy half of the texts have lost their line ends; the proofs must tell them.
+    """
+    docs = table(spark, folder, "documents")
+    damaged = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    text = F.when(damaged, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    others = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    return merkle.prove_rows(docs.select(
+        "doc_id", "source", merkle.row_digest(*others, F.col("text")).alias("leaf"),
+        merkle.row_digest(*others, text).alias("claim")))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best inner products of every twentieth embedding with all others."""
+    found, length, _ = vectors.whole_vectors(table(spark, folder, "embeddings"), scale=64)
+    return kd_search.top_products(found, found.filter("vec_id % 20 = 0"), length, k=20).select(
+        "query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the eight leading components, with unit variance."""
+    found, length, n = vectors.whole_vectors(table(spark, folder, "embeddings"), scale=1024, offset=100_000)
+    return whitening.whiten(found, length, n, components=8)
