@@ -22,6 +22,7 @@ import numpy as np
 
 # Variance smoothing of naive Bayes: this share of the largest feature variance.
 NB_VAR_SMOOTHING = 1e-9
+NB_TIE = 1e-6
 # Stopping tolerance of the SVM's maximal KKT violation.
 SVM_TOLERANCE = 1e-9
 # Pair steps between two Newton steps on the SVM's free variables.
@@ -140,7 +141,9 @@ def gaussian_nb_predict(x, y, w, classes, xs):
         ll = (np.log(nc / total) - 0.5 * np.sum(np.log(2 * np.pi * var))
               - 0.5 * np.sum((xs - mu) ** 2 / var, axis=1))
         jll.append(ll)
-    return classes[np.argmax(np.vstack(jll).T, axis=1)]
+    scores = np.vstack(jll).T
+    # Scores this close tie, and the lowest class wins.
+    return classes[np.argmax(scores >= scores.max(axis=1, keepdims=True) - NB_TIE, axis=1)]
 
 
 def rbf_gamma(x, w):

@@ -105,15 +105,18 @@ def attach_by_cell(rows: DataFrame, preds: DataFrame, bins: list[str]) -> DataFr
     return rows.join(right, match).drop(*[f"_cell_{k}" for k in keys])
 
 
-def scored_positions(score: DataFrame, preds: DataFrame, bins: list[str]) -> DataFrame:
-    """Long rows (symbol, ts, strategy, position, returns) for every model and buy-and-hold."""
+def scored_positions(score: DataFrame, preds: DataFrame, bins: list[str], keep: list[str] = ()) -> DataFrame:
+    """Long rows (symbol, ts, strategy, position, returns) for every model and buy-and-hold.
+
+    ``keep`` names further columns of ``score`` to carry along.
+    """
     joined = attach_by_cell(score, preds, bins)
     arms = [F.struct(F.lit("returns").alias("strategy"), F.lit(1).alias("position"))]
     arms += [F.struct(F.lit(f"strat_{m}").alias("strategy"), F.col(f"pos_{m}").alias("position"))
              for m in MODELS]
-    return (joined.select(KEY, TIME, "returns", F.explode(F.array(*arms)).alias("_a"))
+    return (joined.select(KEY, TIME, "returns", *keep, F.explode(F.array(*arms)).alias("_a"))
             .select(KEY, TIME, F.col("_a.strategy").alias("strategy"),
-                    F.col("_a.position").cast("int").alias("position"), "returns"))
+                    F.col("_a.position").cast("int").alias("position"), "returns", *keep))
 
 
 def strategy_gross(positions: DataFrame) -> DataFrame:

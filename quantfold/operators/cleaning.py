@@ -172,20 +172,21 @@ def quarantine_from_summary(feed: DataFrame, days: DataFrame) -> DataFrame:
     return _quarantine(feed, days.where("ambiguous"))
 
 
-def price_profile(feed: DataFrame, bars: DataFrame) -> DataFrame:
-    """Landed rows, usable closes, distinct days and span per symbol, and clean days."""
-    rows = normalized_feed(feed)
+def price_profile(feed: DataFrame) -> DataFrame:
+    """Landed rows, usable closes, distinct days and span per symbol, and clean days.
+
+    One scan: each day is folded to its counts and latest valid rows first.
+    """
     close = F.col("close")
-    per_day = (rows.groupBy("symbol", "bar_date")
+    per_day = (normalized_feed(feed).groupBy("symbol", "ts")
                .agg(F.count(F.lit(1)).alias("n"),
-                    F.count(F.when(close.isNotNull() & ~F.isnan(close), 1)).alias("usable")))
-    landed = (per_day.groupBy("symbol")
-              .agg(F.sum("n").cast("long").alias("rows"),
-                   F.sum("usable").cast("long").alias("close_rows"),
-                   F.count(F.lit(1)).cast("long").alias("days"),
-                   F.min("bar_date").alias("first_date"),
-                   F.max("bar_date").alias("last_date")))
-    clean = bars.groupBy("symbol").agg(F.count(F.lit(1)).alias("clean_days"))
-    return (landed.join(clean, "symbol", "left")
-            .select("symbol", "rows", "close_rows", "days", "first_date", "last_date",
-                    F.coalesce(F.col("clean_days"), F.lit(0)).cast("long").alias("clean_days")))
+                    F.count(F.when(close.isNotNull() & ~F.isnan(close), 1)).alias("usable"),
+                    *_latest_structs(is_valid_close("close"))))
+    clean = F.col("hi").isNotNull() & ~_is_ambiguous()
+    return (per_day.groupBy("symbol")
+            .agg(F.sum("n").cast("long").alias("rows"),
+                 F.sum("usable").cast("long").alias("close_rows"),
+                 F.count(F.lit(1)).cast("long").alias("days"),
+                 F.min("ts").alias("first_date"),
+                 F.max("ts").alias("last_date"),
+                 F.count(F.when(clean, 1)).alias("clean_days")))

@@ -146,17 +146,19 @@ def sma_grid(prices: DataFrame, fasts=FAST_GRID, slows=SLOW_GRID) -> DataFrame:
     return out.withColumn("outperformance", F.col("strategy") - F.col("market"))
 
 
-def top_parameters(grid: DataFrame, k: int = 7) -> DataFrame:
+def top_parameters(grid: DataFrame, k: int = 7, tie: float = 1e-12) -> DataFrame:
     """The k pairs per symbol with the highest outperformance.
 
-    Ties go to the smaller fast, then the smaller slow.  The sweep sums
-    returns in fixed point, so pairs with the same positions on the same
-    rows tie exactly rather than within float noise.
+    A run of figures, each within ``tie`` of the next, counts as equal; among
+    them the smaller fast comes first, then the smaller slow.
     """
-    w = Window.partitionBy(KEY).orderBy(F.col("outperformance").desc(), "fast", "slow")
-    return (grid.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select(KEY, F.col("rank").cast("int").alias("rank"), "fast", "slow",
-                    "outperformance"))
+    falling = Window.partitionBy(KEY).orderBy(F.desc("outperformance"))
+    gap = F.lag("outperformance").over(falling) - F.col("outperformance") > tie
+    steps = grid.withColumn("_gap", F.when(gap, 1).otherwise(0))
+    band = F.sum("_gap").over(falling.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    w = Window.partitionBy(KEY).orderBy("_band", "fast", "slow")
+    return (steps.withColumn("_band", band).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+            .select(KEY, F.col("rank").cast("int").alias("rank"), "fast", "slow", "outperformance"))
 
 
 def out_of_sample(prices: DataFrame, fasts=FAST_GRID, slows=SLOW_GRID) -> DataFrame:

@@ -1,53 +1,45 @@
 """Global ranking without funnelling every row through one task.
 
 A window with no partition key sorts the whole input in a single task.
-``global_rank`` instead cuts the primary sort key into buckets at
-approximate quantiles, numbers rows inside each bucket with a partitioned
-window, and adds the count of all rows in earlier buckets.  Only the
-bucket boundaries (one number per bucket) and the per-bucket counts (one
-row per bucket) are small, bounded tables.
+``global_rank`` sorts in ranges over the full sort key instead, so rows that
+share the leading figure still spread over all tasks, numbers the rows where
+they lie and adds the count of all rows in earlier ranges.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quantfold.session import staged
 
+WITHIN = 33  # bits of a row's number within its partition
+
+
+def in_order(df: DataFrame, primary: str, descending: bool, tiebreak: list[str],
+             ranges: int | None = None) -> DataFrame:
+    """``df`` sorted in ranges, with ``_at``: the range above, the place in it below ``WITHIN`` bits."""
+    ranges = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    first = F.col(primary).desc_nulls_last() if descending else F.col(primary).asc_nulls_last()
+    keys = [first, *[F.col(c).asc() for c in tiebreak]]
+    return (df.repartitionByRange(ranges, *keys).sortWithinPartitions(*keys)
+            .withColumn("_at", F.monotonically_increasing_id()))
+
 
 def global_rank(df: DataFrame, primary: str, descending: bool, tiebreak: list[str],
                 name: str = "rank", buckets: int | None = None) -> DataFrame:
     """Adds ``name`` = 1, 2, 3, ... in the order (primary, *tiebreak).
 
-    ``primary`` must be numeric; NULLs sort last.  ``tiebreak`` columns are
-    ascending and should make the order total.  The input is read three
-    times (quantiles, bucket counts, ranks), so it is staged first.
+    NULLs in ``primary`` sort last.  ``tiebreak`` columns are ascending and
+    should make the order total.  The sorted rows are written once: their
+    numbers must stay the same for the counts and the ranks.
     """
-    spark = df.sparkSession
-    df = staged(spark, df, "global_rank")
-    if buckets is None:
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    key = F.col(primary).cast("double")
-    sort_key = -key if descending else key
-    keyed = df.withColumn("_k", sort_key)
-    cuts: list[float] = []
-    if buckets > 1:
-        probs = [i / buckets for i in range(1, buckets)]
-        cuts = sorted(set(keyed.approxQuantile("_k", probs, 0.001)))
-    # One array of cuts, not a nested sum, so thousands of buckets stay a shallow expression.
-    bucket: Column = F.size(F.filter(
-        F.array(*map(F.lit, cuts)).cast("array<double>"), lambda cut: F.col("_k") > cut))
-    bucket = F.when(F.col("_k").isNull(), len(cuts) + 1).otherwise(bucket)
-    keyed = keyed.withColumn("_b", bucket)
-    counts = keyed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_b", (F.sum("_n").over(Window.orderBy("_b").rowsBetween(
-            Window.unboundedPreceding, -1))).alias("_off"))
-    # One row per bucket: a bounded table, safe to broadcast.
-    keyed = keyed.join(F.broadcast(offsets), "_b")
-    order = [F.col("_k").asc_nulls_last()] + [F.col(c).asc() for c in tiebreak]
-    within = Window.partitionBy("_b").orderBy(*order)
-    ranked = keyed.withColumn(
-        name, (F.coalesce(F.col("_off"), F.lit(0)) + F.row_number().over(within)).cast("long"))
-    return ranked.drop("_k", "_b", "_off")
+    placed = staged(df.sparkSession, in_order(df, primary, descending, tiebreak, buckets), "global_rank")
+    placed = placed.withColumn("_range", F.shiftright("_at", WITHIN))
+    counts = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    # One row per range: a bounded table, safe to broadcast.
+    place = F.col("_at").bitwiseAND((1 << WITHIN) - 1) + 1
+    return (placed.join(F.broadcast(offsets), "_range").withColumn(name, F.col("_before") + place)
+            .drop("_at", "_range", "_before"))

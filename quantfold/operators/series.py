@@ -124,3 +124,8 @@ def latest_rows(df: DataFrame, n: int = 5) -> DataFrame:
     w = Window.partitionBy(KEY).orderBy(F.col(TIME).desc())
     return (df.withColumn("recency", F.row_number().over(w))
             .where(F.col("recency") <= n))
+
+
+def first_rows(df: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` rows of every symbol, ``nth`` counting from 1."""
+    return df.withColumn("nth", F.row_number().over(by_symbol())).where(F.col("nth") <= n)

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from quantfold.functions.columns import normalize_symbol
 
 
-def universe(lists: DataFrame, list_name: str) -> DataFrame:
-    """Distinct normalized tickers of one user list."""
-    return (lists.where(F.col("list_name") == list_name)
-            .select(normalize_symbol("symbol").alias("symbol")).distinct())
+def universe(lists: DataFrame, list_name: str | None = None) -> DataFrame:
+    """Distinct normalized tickers of one user list, or of all of them."""
+    chosen = lists if list_name is None else lists.where(F.col("list_name") == list_name)
+    return (chosen.select(normalize_symbol("symbol").alias("symbol")).distinct())
 
 
 def trailing_window(df: DataFrame, as_of: dt.date, years: int = 10) -> DataFrame:

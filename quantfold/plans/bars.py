@@ -12,21 +12,12 @@ from pyspark.sql import functions as F
 
 from quantfold.functions.columns import half_even
 from quantfold.operators import cleaning, crossover, series
-from quantfold.session import job_folder, staged
+from quantfold.plans.prices import over_prices
+from quantfold.session import job_folder
 from quantfold.sources import bars_store
 from quantfold.sources.tables import BAR_COLUMNS, read_bar_feed
 
 
-def clean_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean price table, computed from the feed (not written)."""
-    return cleaning.clean_bars(read_bar_feed(spark, folder))
-
-
-def clean_prices(spark: SparkSession, folder: str) -> DataFrame:
-    """(symbol, ts, close) of the clean price table."""
-    return clean_bars(spark, folder).select("symbol", "ts", "close")
-
-
 def clean_daily_bars(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Clean the feed and publish the price table, partitioned by symbol.
 
@@ -60,51 +51,71 @@ def duplicate_bar_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_profile(spark: SparkSession, folder: str) -> DataFrame:
-    feed = read_bar_feed(spark, folder)
-    return cleaning.price_profile(feed, cleaning.clean_bars(feed))
+    return cleaning.price_profile(read_bar_feed(spark, folder))
 
 
-def latest_closes(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
-    df = series.latest_rows(clean_prices(spark, folder), n)
-    return df.select("symbol", "ts", "close", F.col("recency").cast("int"))
+@over_prices
+def latest_closes(prices: DataFrame, n: int = 5) -> DataFrame:
+    return series.latest_rows(prices, n).select("symbol", "ts", "close", F.col("recency").cast("int"))
 
 
-def sma_backtest(spark: SparkSession, folder: str, fast: int = 42, slow: int = 252) -> DataFrame:
-    return crossover.crossover_backtest(clean_prices(spark, folder), fast, slow).select(
+def crossover_summary(prices: DataFrame, fast: int = 42, slow: int = 252) -> DataFrame:
+    return crossover.crossover_backtest(prices, fast, slow).select(
         "symbol", F.col("scored_rows").cast("long"), "market", "strategy",
         "market_volatility", "strategy_volatility", "outperformance")
 
 
-def sma_crossover_signals(spark: SparkSession, folder: str, fast: int = 42,
-                          slow: int = 252) -> DataFrame:
-    sig = crossover.crossover_signals(clean_prices(spark, folder), fast, slow)
-    return sig.select(*crossover.SIGNAL_COLUMNS)
+sma_backtest = over_prices(crossover_summary)
+
+
+@over_prices
+def sma_crossover_signals(prices: DataFrame, fast: int = 42, slow: int = 252) -> DataFrame:
+    return crossover.crossover_signals(prices, fast, slow).select(*crossover.SIGNAL_COLUMNS)
+
+
+@over_prices
+def first_crossover_rows(prices: DataFrame, n: int = 5, scale: int = 4) -> DataFrame:
+    """How each symbol's crossover study begins: its first rows with a position, rounded for reading.
+
+    The study starts on the first of them, which therefore has no return yet.
+    """
+    signals = crossover.crossover_signals(prices).where(F.col("position").isNotNull())
+    started = F.col("nth") > 1
+    rows = series.first_rows(signals, n).select(
+        "symbol", F.col("nth").cast("int"), "ts", "close", "sma_fast", "sma_slow", "position",
+        F.when(started, F.col("returns")).alias("returns"),
+        F.when(started, F.col("strategy_return")).alias("strategy_return"))
+    return rows.select(*[half_even(c, scale).alias(c) if kind == "double" else F.col(c) for c, kind in rows.dtypes])
 
 
-def crossover_trades(spark: SparkSession, folder: str, fast: int = 42, slow: int = 252) -> DataFrame:
-    return crossover.crossover_trades(clean_prices(spark, folder), fast, slow)
+@over_prices
+def crossover_trades(prices: DataFrame, fast: int = 42, slow: int = 252) -> DataFrame:
+    return crossover.crossover_trades(prices, fast, slow)
 
 
-def sma_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
-    return crossover.leaderboard(sma_backtest(spark, folder))
+@over_prices
+def sma_leaderboard(prices: DataFrame) -> DataFrame:
+    return crossover.leaderboard(crossover_summary(prices))
 
 
-def rounded_backtest_report(spark: SparkSession, folder: str, scale: int = 4) -> DataFrame:
-    bt = sma_backtest(spark, folder)
-    doubles = ["market", "strategy", "market_volatility", "strategy_volatility",
-               "outperformance"]
-    return bt.select("symbol", "scored_rows",
-                     *[half_even(c, scale).alias(c) for c in doubles])
+@over_prices
+def rounded_backtest_report(prices: DataFrame, scale: int = 4) -> DataFrame:
+    doubles = ["market", "strategy", "market_volatility", "strategy_volatility", "outperformance"]
+    return crossover_summary(prices).select(
+        "symbol", "scored_rows", *[half_even(c, scale).alias(c) for c in doubles])
 
 
-def sma_grid_search(spark: SparkSession, folder: str) -> DataFrame:
-    return crossover.sma_grid(clean_prices(spark, folder))
+@over_prices
+def sma_grid_search(prices: DataFrame) -> DataFrame:
+    return crossover.sma_grid(prices)
 
 
-def top_sma_parameters(spark: SparkSession, folder: str, k: int = 7) -> DataFrame:
-    return crossover.top_parameters(sma_grid_search(spark, folder), k)
+@over_prices
+def top_sma_parameters(prices: DataFrame, k: int = 7) -> DataFrame:
+    return crossover.top_parameters(crossover.sma_grid(prices), k)
 
 
-def sma_out_of_sample(spark: SparkSession, folder: str) -> DataFrame:
+@over_prices(branches=True)
+def sma_out_of_sample(prices: DataFrame) -> DataFrame:
     """Windows chosen on each symbol's first half, tested long-short and long-only on its second."""
-    return crossover.out_of_sample(staged(spark, clean_prices(spark, folder), "clean_prices"))
+    return crossover.out_of_sample(prices)

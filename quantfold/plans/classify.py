@@ -13,31 +13,27 @@ from the training half only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quantfold.operators import classifiers, networks, rules, series, splits
+from quantfold.operators import classifiers, naive_bayes, networks, rules, series, splits
+from quantfold.operators.metrics import gross
 from quantfold.operators.series import KEY, whole_symbol
-from quantfold.plans.bars import clean_prices
+from quantfold.plans.prices import over_prices
 from quantfold.session import job_folder, staged
 from quantfold.sources import text
 
 MOMENT_BINS = [f"lag_{k}_bin" for k in range(1, 6)]
 
 
-def binned_lags(spark: SparkSession, folder: str) -> DataFrame:
-    """Five moment-binned return lags per symbol and day."""
-    return series.return_lag_features(clean_prices(spark, folder), 5)
+def moment_features(prices: DataFrame) -> DataFrame:
+    """Five moment-binned return lags, written once for jobs that read them in several branches."""
+    return staged(prices.sparkSession, series.return_lag_features(prices, 5), "moment_features")
 
 
-def moment_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The binned lags, written once for jobs that read them in several branches."""
-    return staged(spark, binned_lags(spark, folder), "moment_features")
-
-
-def classifier_backtest_binary(spark: SparkSession, folder: str) -> DataFrame:
+@over_prices(branches=True)
+def classifier_backtest_binary(prices: DataFrame) -> DataFrame:
     """In-sample fits on two and on five binary lags, side by side."""
-    prices = staged(spark, clean_prices(spark, folder), "clean_prices")
     out = None
     for lags in (2, 5):
         feats = series.binary_bins(series.lagged_returns(prices, lags), lags)
@@ -48,21 +44,28 @@ def classifier_backtest_binary(spark: SparkSession, folder: str) -> DataFrame:
                       "gross")
 
 
-def classifier_backtest_moments(spark: SparkSession, folder: str) -> DataFrame:
-    feats = moment_features(spark, folder)
+@over_prices
+def classifier_backtest_moments(prices: DataFrame) -> DataFrame:
+    feats = moment_features(prices)
     res = classifiers.backtest(feats, feats, MOMENT_BINS)
     return res.select(KEY, "strategy", F.col("rows").cast("long"), "gross")
 
 
-def classifier_backtest_gauss_nb(spark: SparkSession, folder: str) -> DataFrame:
+@over_prices
+def classifier_backtest_gauss_nb(prices: DataFrame) -> DataFrame:
     """Naive Bayes alone beside buy-and-hold, in sample on five moment-binned lags."""
-    return classifier_backtest_moments(spark, folder).where(
-        F.col("strategy").isin("returns", "strat_gauss_nb"))
+    feats = moment_features(prices)
+    days = naive_bayes.predict(feats, naive_bayes.fit(feats, MOMENT_BINS), MOMENT_BINS)
+    arms = F.explode(F.create_map(F.lit("returns"), F.lit(1), F.lit("strat_gauss_nb"), F.col("position"))
+                     ).alias("strategy", "held")
+    return days.select(KEY, "returns", arms).groupBy(KEY, "strategy").agg(
+        F.count(F.lit(1)).alias("rows"), gross(F.col("held") * F.col("returns")).alias("gross"))
 
 
-def cell_model_table(spark: SparkSession, folder: str) -> DataFrame:
+@over_prices
+def cell_model_table(prices: DataFrame) -> DataFrame:
     """Per symbol and observed bin pattern: counts and each model's prediction."""
-    feats = moment_features(spark, folder)
+    feats = moment_features(prices)
     counts = feats.groupBy(KEY, *MOMENT_BINS).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("direction") == -1, 1)).alias("down"),
@@ -90,40 +93,37 @@ def _holdout(feats: DataFrame, split: str) -> DataFrame:
     return res.select(KEY, "strategy", F.col("rows").cast("long"), "gross")
 
 
-def sequential_holdout(spark: SparkSession, folder: str) -> DataFrame:
-    return _holdout(binned_lags(spark, folder), "sequential")
+@over_prices
+def sequential_holdout(prices: DataFrame) -> DataFrame:
+    return _holdout(series.return_lag_features(prices, 5), "sequential")
 
 
-def sequential_holdout_no_leak(spark: SparkSession, folder: str) -> DataFrame:
+@over_prices
+def sequential_holdout_no_leak(prices: DataFrame) -> DataFrame:
     """Sequential holdout with bin edges from the training half only."""
-    lagged = splits.with_splits(series.lagged_returns(clean_prices(spark, folder), 5))
+    lagged = splits.with_splits(series.lagged_returns(prices, 5))
     feats = series.moment_bins(lagged, 5, fit_rows=F.col("sequential") == "train")
     return _holdout(feats, "sequential")
 
 
-def random_holdout(spark: SparkSession, folder: str) -> DataFrame:
-    return _holdout(binned_lags(spark, folder), "random")
+def random_results(prices: DataFrame) -> DataFrame:
+    return _holdout(series.return_lag_features(prices, 5), "random")
+
 
+random_holdout = over_prices(random_results)
 
-def sequential_holdout_curves(spark: SparkSession, folder: str) -> DataFrame:
-    train, test = _holdout_rows(binned_lags(spark, folder), "sequential")
+
+@over_prices
+def sequential_holdout_curves(prices: DataFrame) -> DataFrame:
+    train, test = _holdout_rows(series.return_lag_features(prices, 5), "sequential")
     preds = classifiers.cell_predictions(train, test, MOMENT_BINS)
     positions = classifiers.scored_positions(test, preds, MOMENT_BINS)
     return classifiers.strategy_curves(positions)
 
 
-def universe_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
-    return classifiers.best_strategy(random_holdout(spark, folder))
-
-
-def screen_universe(spark: SparkSession, folder: str, out: str | None = None,
-                    top_n: int = 50) -> DataFrame:
-    """Random-holdout screen: best strategy per ticker, written as a leaderboard CSV.
-
-    The top-``top_n`` strategy counts are written beside it.
-    """
-    out = out or job_folder(spark, "screen_universe")
-    board = universe_leaderboard(spark, folder)
+def publish_board(board: DataFrame, out: str, top_n: int = 50) -> DataFrame:
+    """Write a leaderboard as CSV and the wins per strategy of its best stocks; returns it as stored."""
+    spark = board.sparkSession
     text.write_leaderboard(board, f"{out}/leaderboard")
     stored = (spark.read.schema("stock STRING, strat STRING, performance DOUBLE")
               .option("header", True).csv(f"{out}/leaderboard"))
@@ -132,15 +132,37 @@ def screen_universe(spark: SparkSession, folder: str, out: str | None = None,
     return stored
 
 
-def universe_screen_sequential(spark: SparkSession, folder: str) -> DataFrame:
+def screen_prices(prices: DataFrame) -> DataFrame:
+    """Each stock's best strategy on its random holdout, beside buy-and-hold on the same days."""
+    prices = series.series(prices)
+    results = staged(prices.sparkSession, random_results(prices), "screen_results")
+    market = results.where("strategy = 'returns'").select(
+        F.col(KEY).alias("stock"), F.col("gross").alias("market"), "rows")
+    closes = prices.groupBy(F.col(KEY).alias("stock")).agg(F.count(F.lit(1)).alias("closes"))
+    return classifiers.best_strategy(results).join(market, "stock").join(closes, "stock").select(
+        "stock", "strat", "performance", "market", "closes", "rows")
+
+
+@over_prices
+def screen_universe(prices: DataFrame, out: str | None = None, top_n: int = 50) -> DataFrame:
+    """Random-holdout screen: best strategy per ticker, written as a leaderboard CSV.
+
+    The top-``top_n`` strategy counts are written beside it.
+    """
+    out = out or job_folder(prices.sparkSession, "screen_universe")
+    return publish_board(classifiers.best_strategy(random_results(prices)), out, top_n)
+
+
+@over_prices
+def universe_screen_sequential(prices: DataFrame) -> DataFrame:
     """Each ticker's winner on the sequential split beside that of the random split.
 
     Agreement between the two says how far a pick depends on the split.
     """
-    feats = moment_features(spark, folder)
+    feats = moment_features(prices)
 
     def winners(split: str) -> DataFrame:
-        results = staged(spark, _holdout(feats, split), f"screen_{split}")
+        results = staged(feats.sparkSession, _holdout(feats, split), f"screen_{split}")
         market = results.where("strategy = 'returns'").select(
             F.col(KEY).alias("stock"), F.col("gross").alias("market"))
         return classifiers.best_strategy(results).join(market, "stock")
@@ -153,24 +175,25 @@ def universe_screen_sequential(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("strat") == F.col("random_strat")).alias("same_strat"))
 
 
-def top_strategy_counts(spark: SparkSession, folder: str, n: int = 50) -> DataFrame:
+@over_prices
+def top_strategy_counts(prices: DataFrame, n: int = 50) -> DataFrame:
     # The board feeds both the top-n and the list of strategies: staged so
     # the per-symbol fits run once.
-    board = staged(spark, universe_leaderboard(spark, folder), "universe_leaderboard")
+    board = staged(prices.sparkSession, classifiers.best_strategy(random_results(prices)), "universe_leaderboard")
     return classifiers.top_strategy_counts(board, n)
 
 
-def mlp_backtest(spark: SparkSession, folder: str) -> DataFrame:
+def mlp_days(prices: DataFrame) -> DataFrame:
     """A ReLU network per symbol on the moment bins: in sample and on the random holdout.
 
     In sample: two hidden layers of 250 units, at most 200 L-BFGS steps.
     Holdout: three hidden layers of 500 units, at most 500 steps, trained
     on the random split's training rows and scored on its test rows.
     """
-    feats = moment_features(spark, folder)
+    feats = moment_features(prices)
     ins = networks.mlp_cell_positions(feats, feats, MOMENT_BINS, (250, 250), 200)
     ins_rows = classifiers.attach_by_cell(feats, ins, MOMENT_BINS).withColumn("split", F.lit("in_sample"))
-    train, test = _holdout_rows(feats, "random")
+    train, test = _holdout_rows(feats, "random", min_train=1)
     held = networks.mlp_cell_positions(train, test, MOMENT_BINS, (500, 500, 500), 500,
                                        dtype="float32")
     test_rows = classifiers.attach_by_cell(test, held, MOMENT_BINS).withColumn("split", F.lit("test"))
@@ -179,9 +202,12 @@ def mlp_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return out.withColumn("strategy_return", F.col("position") * F.col("returns"))
 
 
-def probability_backtest(spark: SparkSession, folder: str) -> DataFrame:
+mlp_backtest = over_prices(mlp_days)
+
+
+def probability_days(prices: DataFrame) -> DataFrame:
     """Up-day probability from five standardized raw lags, in sample and on the holdout."""
-    feats = splits.with_splits(series.lagged_returns(clean_prices(spark, folder), 5))
+    feats = splits.with_splits(series.lagged_returns(prices, 5))
     scored = networks.up_probabilities(feats)
     pos = F.when(F.col("probability") > 0.5, 1).otherwise(-1).cast("int")
     return (scored.withColumn("position", pos)
@@ -190,31 +216,36 @@ def probability_backtest(spark: SparkSession, folder: str) -> DataFrame:
                     "strategy_return"))
 
 
-def classification_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return networks.probability_metrics(probability_backtest(spark, folder))
+probability_backtest = over_prices(probability_days)
+
 
+@over_prices
+def classification_metrics(prices: DataFrame) -> DataFrame:
+    return networks.probability_metrics(probability_days(prices))
 
-def network_comparison(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+
+@over_prices(branches=True)
+def network_comparison(prices: DataFrame, out: str | None = None) -> DataFrame:
     """Gross growth of both networks beside buy-and-hold, per symbol and split.
 
     The daily growth curves of all three are written below ``out``.
     """
+    spark = prices.sparkSession
     out = out or job_folder(spark, "network_comparison")
     day = [KEY, "split", "ts"]
-    days = staged(spark, mlp_backtest(spark, folder).select(
+    days = staged(spark, mlp_days(prices).select(
         *day, "returns", F.col("strategy_return").alias("mlp")).join(
-        probability_backtest(spark, folder).select(*day, F.col("strategy_return").alias("probability")),
+        probability_days(prices).select(*day, F.col("strategy_return").alias("probability")),
         day), "network_days")
     return networks.compare_days(days, f"{out}/curves")
 
 
-def classifier_equity_curves(spark: SparkSession, folder: str) -> DataFrame:
+@over_prices(branches=True)
+def classifier_equity_curves(prices: DataFrame) -> DataFrame:
     """Daily growth of every strategy of the in-sample runs and of the random holdout.
 
     The frequency rule stands beside the classifiers on the two binary lags it reads.
     """
-    prices = staged(spark, clean_prices(spark, folder), "clean_prices")
-
     def positions(train: DataFrame, score: DataFrame, bins: list[str]) -> DataFrame:
         return classifiers.scored_positions(
             score, classifiers.cell_predictions(train, score, bins), bins)
@@ -225,7 +256,7 @@ def classifier_equity_curves(spark: SparkSession, folder: str) -> DataFrame:
         runs[f"binary_{lags}"] = positions(feats, feats, [f"bin_{k}" for k in range(1, lags + 1)])
     runs["binary_2"] = runs["binary_2"].unionByName(rules.frequency_positions(prices).select(
         KEY, "ts", F.lit("strat_freq").alias("strategy"), "position", "returns"))
-    feats = staged(spark, series.return_lag_features(prices, 5), "moment_features")
+    feats = moment_features(prices)
     runs["moments"] = positions(feats, feats, MOMENT_BINS)
     runs["random_holdout"] = positions(*_holdout_rows(feats, "random"), MOMENT_BINS)
     curves = None

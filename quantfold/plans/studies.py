@@ -7,28 +7,29 @@ their equity curves; and the train/test assignments shared by the models.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quantfold.operators import clustering, crossover, metrics, regression, rules, series, splits
-from quantfold.plans.bars import clean_prices
-from quantfold.session import staged
+from quantfold.operators import clustering, metrics, regression, rules, series, splits, strategies
+from quantfold.plans.prices import over_prices
 
 LAGS = 5
 RETURN_COLUMNS = ["returns"] + [f"lag_{k}" for k in range(1, LAGS + 1)]
 
 
-def return_lag_features(spark: SparkSession, folder: str) -> DataFrame:
-    return series.return_lag_features(clean_prices(spark, folder), LAGS)
+@over_prices
+def return_lag_features(prices: DataFrame) -> DataFrame:
+    return series.return_lag_features(prices, LAGS)
 
 
-def return_zscores(spark: SparkSession, folder: str) -> DataFrame:
-    feats = series.lagged_returns(clean_prices(spark, folder), LAGS)
-    return series.zscores(feats, RETURN_COLUMNS)
+@over_prices
+def return_zscores(prices: DataFrame) -> DataFrame:
+    return series.zscores(series.lagged_returns(prices, LAGS), RETURN_COLUMNS)
 
 
-def price_lag_features(spark: SparkSession, folder: str) -> DataFrame:
-    return series.price_lags(series.series(clean_prices(spark, folder)), LAGS)
+@over_prices
+def price_lag_features(prices: DataFrame) -> DataFrame:
+    return series.price_lags(series.series(prices), LAGS)
 
 
 def random_walk_fit(price_lags: DataFrame, lags: int = LAGS) -> DataFrame:
@@ -36,102 +37,68 @@ def random_walk_fit(price_lags: DataFrame, lags: int = LAGS) -> DataFrame:
     return regression.least_squares(price_lags, feats, "close", min_rows=lags)
 
 
-def random_walk_regression(spark: SparkSession, folder: str) -> DataFrame:
-    return random_walk_fit(price_lag_features(spark, folder))
+@over_prices
+def random_walk_regression(prices: DataFrame) -> DataFrame:
+    return random_walk_fit(series.price_lags(series.series(prices), LAGS))
 
 
-def daily_returns(spark: SparkSession, folder: str) -> DataFrame:
-    return series.with_returns(series.series(clean_prices(spark, folder)))
+def returns_of(prices: DataFrame) -> DataFrame:
+    return series.with_returns(series.series(prices))
 
 
-def return_histogram(spark: SparkSession, folder: str, bins: int = 35) -> DataFrame:
-    return metrics.return_histogram(daily_returns(spark, folder), bins)
+daily_returns = over_prices(returns_of)
 
 
-def approx_return_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.approx_quantiles(daily_returns(spark, folder))
+@over_prices
+def return_histogram(prices: DataFrame, bins: int = 35) -> DataFrame:
+    return metrics.return_histogram(returns_of(prices), bins)
 
 
-def split_assignments(spark: SparkSession, folder: str) -> DataFrame:
-    feats = series.lagged_returns(clean_prices(spark, folder), LAGS)
-    return splits.with_splits(feats).select("symbol", "ts", "sequential", "random")
+@over_prices
+def approx_return_quantiles(prices: DataFrame) -> DataFrame:
+    return metrics.approx_quantiles(returns_of(prices))
 
 
-def ols_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    return rules.ols_predictions(clean_prices(spark, folder))
+@over_prices
+def split_assignments(prices: DataFrame) -> DataFrame:
+    return splits.with_splits(series.lagged_returns(prices, LAGS)).select("symbol", "ts", "sequential", "random")
 
 
-def ols_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    return rules.ols_backtest(ols_predictions(spark, folder))
+ols_predictions = over_prices(rules.ols_predictions)
 
 
-def frequency_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    return rules.frequency_backtest(rules.frequency_positions(clean_prices(spark, folder)))
+@over_prices
+def ols_backtest(prices: DataFrame) -> DataFrame:
+    return rules.ols_backtest(rules.ols_predictions(prices))
 
 
-def direction_crosstab(spark: SparkSession, folder: str) -> DataFrame:
-    return rules.direction_crosstab(rules.frequency_positions(clean_prices(spark, folder)))
+@over_prices
+def frequency_backtest(prices: DataFrame) -> DataFrame:
+    return rules.frequency_backtest(rules.frequency_positions(prices))
 
 
-def compare_strategies(prices: DataFrame) -> DataFrame:
-    """Crossover, both regressions and the frequency rule side by side.
+@over_prices
+def direction_crosstab(prices: DataFrame) -> DataFrame:
+    return rules.direction_crosstab(rules.frequency_positions(prices))
 
-    Each strategy keeps the market figure of its own scored rows.
-    """
-    sma = crossover.crossover_backtest(prices).select(
-        "symbol", F.lit("sma_42_252").alias("strategy"), F.col("strategy").alias("gross"),
-        "market")
-    ols = rules.ols_backtest(rules.ols_predictions(prices))
-    ols1 = ols.select("symbol", F.lit("ols_returns").alias("strategy"),
-                      F.col("gross_1").alias("gross"), "market")
-    ols2 = ols.select("symbol", F.lit("ols_direction").alias("strategy"),
-                      F.col("gross_2").alias("gross"), "market")
-    freq = rules.frequency_backtest(rules.frequency_positions(prices)).select(
-        "symbol", F.lit("frequency").alias("strategy"), F.col("strategy").alias("gross"),
-        "market")
-    out = sma.unionByName(ols1).unionByName(ols2).unionByName(freq)
-    return out.withColumn("outperformance", F.col("gross") - F.col("market"))
 
+strategy_comparison = over_prices(strategies.compare_strategies)
+strategy_equity_curves = over_prices(strategies.equity_curves)
 
-def strategy_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    return compare_strategies(staged(spark, clean_prices(spark, folder), "clean_prices"))
 
+def clustered_days(prices: DataFrame) -> DataFrame:
+    return clustering.cluster_days(series.lagged_returns(prices, 2))
 
-def equity_curves(prices: DataFrame) -> DataFrame:
-    """Growth of one unit per strategy and day, beside its buy-and-hold curve."""
-    keys = ("symbol", "strategy")
-    sma = (crossover.crossover_signals(prices).where("scored")
-           .select("symbol", F.lit("sma_42_252").alias("strategy"), "ts", "returns",
-                   F.col("strategy_return").alias("sr")))
-    pred = rules.ols_predictions(prices)
-    ols1 = pred.select("symbol", F.lit("ols_returns").alias("strategy"), "ts", "returns",
-                       (F.col("pos_ols_1") * F.col("returns")).alias("sr"))
-    ols2 = pred.select("symbol", F.lit("ols_direction").alias("strategy"), "ts", "returns",
-                       (F.col("pos_ols_2") * F.col("returns")).alias("sr"))
-    freq = rules.frequency_positions(prices).select(
-        "symbol", F.lit("frequency").alias("strategy"), "ts", "returns",
-        F.col("strategy_return").alias("sr"))
-    rows = sma.unionByName(ols1).unionByName(ols2).unionByName(freq)
-    return rows.select("symbol", "strategy", "ts",
-                       metrics.running_growth("sr", keys).alias("curve"),
-                       metrics.running_growth("returns", keys).alias("market_curve"))
 
+@over_prices
+def kmeans_clusters(prices: DataFrame) -> DataFrame:
+    return clustering.cluster_summary(clustered_days(prices))
 
-def strategy_equity_curves(spark: SparkSession, folder: str) -> DataFrame:
-    return equity_curves(staged(spark, clean_prices(spark, folder), "clean_prices"))
 
-
-def clustered_days(spark: SparkSession, folder: str) -> DataFrame:
-    return clustering.cluster_days(series.lagged_returns(clean_prices(spark, folder), 2))
-
-
-def kmeans_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    return clustering.cluster_summary(clustered_days(spark, folder))
-
-
-def cluster_backtest(spark: SparkSession, folder: str) -> DataFrame:
+@over_prices
+def cluster_backtest(prices: DataFrame) -> DataFrame:
     """Long in cluster 1, short in cluster 0, position on its own row."""
-    days = clustered_days(spark, folder).withColumn(
+    days = clustered_days(prices).withColumn(
         "position", F.when(F.col("cluster") == 1, 1).otherwise(-1))
     return days.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from quantfold.operators import universe
-from quantfold.plans.bars import clean_bars
+from quantfold.plans.prices import clean_bars
 from quantfold.session import job_folder
 from quantfold.sources import bars_store, text
 from quantfold.sources.tables import read_fetch_log, read_listings, read_universe_lists

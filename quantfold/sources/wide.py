@@ -3,14 +3,13 @@
 Studies run on the long form (symbol, ts, close).  Wide tables exist only
 at the edges: the multi-asset end-of-day table on the way in and the
 close table CSV on the way out.  Instrument names are data, and may hold
-``.``, ``^`` or ``=``, so every column reference is backtick-quoted.
+``.``, ``^`` or ``=``, so column references are backtick-quoted.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quantfold.functions.columns import nan_to_null
 
@@ -49,36 +48,61 @@ def common_dates(wide: DataFrame, columns: list[str], ts: str = "ts") -> DataFra
     return wide.where(cond)
 
 
-def to_wide(long: DataFrame, symbols: list[str]) -> DataFrame:
-    """Pivot (symbol, ts, close) to one row per date with a column per symbol.
+def symbol_list(rows: DataFrame) -> DataFrame:
+    """One row with all ``symbols`` in order: the columns of a close table, and as large as its header."""
+    return rows.groupBy().agg(F.sort_array(F.collect_set("symbol")).alias("symbols"))
 
-    A full outer alignment on ts: dates missing for a symbol stay NULL.
-    The symbol list is passed explicitly so the pivot needs no extra job.
+
+def to_wide(long: DataFrame, symbols: DataFrame) -> DataFrame:
+    """One row per date with ``closes`` in the order of ``symbols``, NULL where there is none.
+
+    Symbols are data here, not columns: tickers may differ in case alone, and
+    the plan is the same for ten of them and for a million.
     """
-    return (long.select(F.col("ts").alias(DAY), "symbol", "close")
-            .groupBy(DAY).pivot("symbol", symbols).agg(F.first("close"))
-            .select(quoted(DAY), *[quoted(s) for s in symbols]))
+    places = symbols.select(F.posexplode("symbols").alias("at", "symbol"))
+    cell = F.struct("at", "close")
+    dates = long.join(places, "symbol").groupBy("ts").agg(
+        F.sort_array(F.collect_list(F.when(F.col("close").isNotNull(), cell))).alias("cells"))
+
+    def gap(after, before):
+        return F.array_repeat(F.lit(None).cast("double"), (after - before - 1).cast("int"))
+
+    last = F.coalesce(F.get("cells", F.size("cells") - 1)["at"], F.lit(-1))
+    width = F.size(symbols.select("symbols").scalar())
+    filled = F.flatten(F.transform("cells", lambda c, i: F.concat(
+        gap(c["at"], F.coalesce(F.get("cells", i - 1)["at"], F.lit(-1))), F.array(c["close"]))))
+    return dates.select("ts", F.concat(filled, gap(width, last)).alias("closes"))
 
 
-def write_wide_csv(wide: DataFrame, path: str) -> None:
-    """Store a wide table as CSV with a header, dates as yyyy-MM-dd, NULL as empty.
+def write_close_table(table: DataFrame, symbols: DataFrame, path: str) -> None:
+    """Store dates with aligned ``closes`` as CSV: the date, then a column per symbol, NULL as empty.
 
-    The rows are range-partitioned by date, so several tasks write ordered
-    part files, each with its own header line; readers take the folder.
+    The lines are written in date order by several tasks; each part file
+    starts with the header, so readers take the folder.
     """
-    (wide.orderBy(quoted(wide.columns[0])).write.mode("overwrite")
-     .option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path))
+    name = F.transform("symbols", lambda s: F.when(s.rlike('[",]'), F.concat(
+        F.lit('"'), F.replace(s, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(s))
+    header = symbols.select(F.concat(F.lit(DAY + ","), F.array_join(name, ",")).alias("line")).scalar()
+    line = F.concat(F.date_format("ts", "yyyy-MM-dd"), F.lit(","),
+                    F.array_join(F.col("closes").cast("array<string>"), ",", ""))
+    first = F.col("at").bitwiseAND((1 << 33) - 1) == 0  # of its part file
+    lines = table.orderBy("ts").withColumn("at", F.monotonically_increasing_id())
+    lines.select(F.when(first, F.concat(header, F.lit("\n"), line)).otherwise(line)).write.mode("overwrite").text(path)
 
 
-def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a wide CSV: the first column is the date, every other one a DOUBLE.
+def read_close_table(spark: SparkSession, path: str) -> DataFrame:
+    """(ts, symbol, close) of every cell of a stored close table, empty ones as NULL.
 
-    The header is read first so the schema can be explicit; names are kept
-    exactly as written.
+    Symbols are read exactly as the header names them.
     """
-    header = spark.read.option("header", True).csv(path).columns
-    schema = T.StructType([T.StructField(header[0], T.DateType())]
-                          + [T.StructField(c, T.DoubleType()) for c in header[1:]])
-    df = (spark.read.option("header", True).option("enforceSchema", False)
-          .option("dateFormat", "yyyy-MM-dd").schema(schema).csv(path))
-    return df
+    lines = spark.read.text(path)
+    is_header = F.col("value").startswith(DAY + ",")
+    fields = F.regexp_extract_all("value", F.lit(r',("(?:[^"]|"")*"|[^",]*)'), F.lit(1))
+    names = F.transform(fields, lambda s: F.when(s.startswith('"'), F.replace(
+        F.substring(s, F.lit(2), F.length(s) - 2), F.lit('""'), F.lit('"'))).otherwise(s))
+    symbols = lines.where(is_header).groupBy().agg(F.any_value("value").alias("value")).select(names.alias("names"))
+    cells = lines.where(~is_header).select(F.split("value", ",", -1).alias("cells")).select(
+        F.to_date(F.get("cells", F.lit(0)), "yyyy-MM-dd").alias("ts"),
+        F.posexplode(F.slice("cells", 2, F.size("cells"))).alias("at", "cell"))
+    return cells.select("ts", F.get(symbols.scalar(), F.col("at")).alias("symbol"),
+                        F.when(F.col("cell") != "", F.col("cell")).cast("double").alias("close"))

@@ -12,6 +12,7 @@ import os
 import pytest
 
 from quantfold.plans import bars
+from quantfold.plans.prices import clean_bars
 
 
 def _rows(df):
@@ -25,7 +26,7 @@ def test_published_tables_equal_standalone_jobs(spark, request, scratch, folder)
     path = request.getfixturevalue(folder)
     out = os.path.join(scratch, "published")
     published = bars.clean_daily_bars(spark, path, out=out)
-    assert _rows(published) == _rows(bars.clean_bars(spark, path).select(*published.columns))
+    assert _rows(published) == _rows(clean_bars(spark, path).select(*published.columns))
     dups = spark.read.parquet(os.path.join(out, "duplicates"))
     want = bars.duplicate_bar_report(spark, path)
     assert _rows(dups.select(*want.columns)) == _rows(want)

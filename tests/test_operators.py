@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quantfold.functions import cell_solvers
-from quantfold.operators import classifiers, clustering, splits
+from quantfold.operators import classifiers, clustering, naive_bayes, splits
+from quantfold.operators.crossover import top_parameters
 from quantfold.operators.grouping import map_groups
-from quantfold.operators.ranking import global_rank
+from quantfold.operators.ranking import global_rank, in_order
+from quantfold.operators.regression import least_squares
 
 # Python workers do not have the tests folder on their path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -83,6 +85,58 @@ def test_global_rank_equals_one_window(spark):
     assert got == want
 
 
+def test_equal_figures_are_ranked_by_many_tasks(spark):
+    df = spark.range(100_000).selectExpr("concat('s', id) AS stock", "1.0D AS performance")
+    sizes = [r["count"] for r in in_order(df, "performance", True, ["stock"], ranges=8)
+             .groupBy(F.shiftright("_at", 33)).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 2 * min(sizes)
+
+
+def test_outperformances_that_nearly_tie_rank_by_their_windows(spark):
+    rows = [("A", 24, 180, 0.5), ("A", 20, 190, 0.5 - 5e-13), ("A", 20, 180, 0.5 - 9e-13), ("A", 28, 180, 0.5 - 4e-12),
+            ("A", 20, 200, 0.7), ("B", 60, 280, -0.1)]
+    grid = spark.createDataFrame(rows, "symbol string, fast int, slow int, outperformance double")
+    got = [(r.symbol, r.fast, r.slow) for r in top_parameters(grid, 4).orderBy("symbol", "rank").collect()]
+    assert got == [("A", 20, 200), ("A", 20, 180), ("A", 20, 190), ("A", 24, 180), ("B", 60, 280)]
+
+
+def test_least_squares_keeps_the_digits_of_steady_prices(spark):
+    rng = np.random.default_rng(4)
+    series = {"steady": 3.6725 + rng.integers(-1, 2, 900) / 1e4, "calm": 100 + rng.integers(-1, 2, 900) / 1e3,
+              "plain": 50 + np.cumsum(rng.normal(size=900)).round(2), "constant": np.full(40, 7.5),
+              "short": np.array([3.0, 4, 6, 5, 7, 9, 8, 9, 12, 11]), "few": np.arange(1.0, 10)}
+    rows = [(s, *[float(c[k - j]) for j in range(6)]) for s, c in series.items() for k in range(5, len(c))]
+    names = [f"x{j}" for j in range(1, 6)]
+    df = spark.createDataFrame(rows, "symbol string, y double, " + ", ".join(f"{n} double" for n in names))
+    got = {r.symbol: r for r in least_squares(df.repartition(7), names, "y").collect()}
+    assert set(got) == set(series) - {"few"}
+    for s, row in got.items():
+        own = np.array([r[1:] for r in rows if r[0] == s])
+        want = np.linalg.lstsq(own[:, 1:], own[:, 0], rcond=None)[0]
+        assert [row[f"coef_{j}"] for j in range(1, 6)] == pytest.approx(want, abs=1e-6)
+        assert row.residual_rmse == pytest.approx(np.sqrt(np.mean((own[:, 1:] @ want - own[:, 0]) ** 2)), abs=1e-9)
+    assert [got["constant"][f"coef_{j}"] for j in range(1, 6)] == pytest.approx([0.2] * 5)
+
+
+def test_naive_bayes_by_hand(spark):
+    # One feature: falls have mean 1 and variance 1, rises mean 4 and variance 1, as many of each.
+    rows = [("A", -1, 0), ("A", -1, 2), ("A", 1, 3), ("A", 1, 5), ("ONE", 1, 2), ("ONE", 1, 2), ("NULL", 0, None)]
+    df = spark.createDataFrame(rows, "symbol string, direction int, bin int")
+    asked = spark.createDataFrame([("A", 2), ("A", 3), ("ONE", 9), ("NULL", None)], "symbol string, bin int")
+    got = naive_bayes.predict(asked, naive_bayes.fit(df, ["bin"]), ["bin"]).collect()
+    assert {(r.symbol, r.bin): r.position for r in got} == {("A", 2): -1, ("A", 3): 1, ("ONE", 9): 1, ("NULL", None): 0}
+    # Half way between the means both classes score the same, and the lowest wins, off by rounding or not.
+    middle = asked.selectExpr("symbol", "2.5D + 1e-8D AS bin").where("symbol = 'A'")
+    assert {r.position for r in naive_bayes.predict(middle, naive_bayes.fit(df, ["bin"]), ["bin"]).collect()} == {-1}
+
+
+def test_naive_bayes_agrees_with_the_fit_on_cells(spark):
+    df = _feature_rows(spark)
+    cells = classifiers.cell_predictions(df, df, BINS)
+    got = naive_bayes.predict(cells, naive_bayes.fit(df, BINS), BINS).collect()
+    assert len(got) > 30 and all(r.position == r.pos_gauss_nb for r in got)
+
+
 def _days(spark, counts: dict[str, int]):
     rows = [(s, DAY0 + dt.timedelta(days=i)) for s, n in counts.items() for i in range(n)]
     return spark.createDataFrame(rows, "symbol string, ts date")

@@ -6,8 +6,11 @@ odd cases: they become file and folder names on the way out.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,18 +62,35 @@ def test_symbol_files_round_trip(spark, scratch):
     assert _rows(back, ["symbol", "ts", "close"]) == _rows(bars, ["symbol", "ts", "close"])
 
 
-def test_wide_csv_round_trip_keeps_gaps_and_names(spark, scratch):
+def test_close_table_round_trip_keeps_gaps_and_names(spark, scratch):
     path = os.path.join(scratch, "wide")
-    bars = _bars(spark).where(~((F.col("symbol") == "^GSPC") & (F.col("ts") == DAY0)))
-    long = bars.select("symbol", "ts", "close")
-    table = wide.to_wide(long, sorted(SYMBOLS))
-    wide.write_wide_csv(table, path)
-    back = wide.read_wide_csv(spark, path)
-    assert back.columns == [wide.DAY, *sorted(SYMBOLS)]
-    again = wide.to_long(back, ts=wide.DAY).where(F.col("close").isNotNull())
-    assert _rows(again, ["symbol", "ts", "close"]) == _rows(long, ["symbol", "ts", "close"])
-    gap = back.where(F.col(wide.DAY) == DAY0).select(wide.quoted("^GSPC")).first()[0]
-    assert gap is None
+    names = [*SYMBOLS, "abc", "ABC", 'say "x", y', "NONE", "é"]
+    long = _bars(spark, [s for s in names if s != "NONE"]).select("symbol", "ts", "close")
+    long = long.where(~((F.col("symbol") == "^GSPC") & (F.col("ts") == DAY0)))
+    symbols = wide.symbol_list(spark.createDataFrame([(s,) for s in names], "symbol string"))
+    table = wide.to_wide(long, symbols)
+    assert all(len(r.closes) == len(names) for r in table.collect())
+    wide.write_close_table(table, symbols, path)
+    back = {(r.symbol, r.ts): r.close for r in wide.read_close_table(spark, path).collect()}
+    days = {ts for _, ts in back}
+    assert back == dict.fromkeys((s, d) for s in names for d in days) | {(r.symbol, r.ts): r.close for r in long.collect()}
+    # Each part file is a table of its own for other readers.
+    parts = [open(os.path.join(path, n)).read() for n in sorted(os.listdir(path)) if n.startswith("part-")]
+    assert parts and all(text.startswith(wide.DAY + ",") for text in parts if text)
+    dates = [line[:10] for text in parts for line in text.splitlines() if not line.startswith(wide.DAY)]
+    assert dates == sorted(dates) and len(dates) == 4
+
+
+def test_plan_of_a_close_table_does_not_grow_with_its_symbols(spark):
+    def size(count):
+        rows = [(f"S{k}", DAY0, 1.0) for k in range(count)]
+        long = spark.createDataFrame(rows, "symbol string, ts date, close double")
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            wide.to_wide(long, wide.symbol_list(long)).explain(True)
+        return len(re.sub(r"\d+", "", out.getvalue()))
+
+    assert size(3) == size(300)
 
 
 def test_retry_lists_one_file_per_failing_run(spark, scratch):
