@@ -55,7 +55,7 @@ gfdl | 5 | free documentation | (the )?(gnu )?free documentation licen[cs]e
 gfdl | 3 | gfdl | (the )?gfdl
 bsd-4-clause | 9 | advertising materials | all advertising materials mentioning features or use of this software must display the following acknowledge?ment
 bsd-3-clause | 9 | endorse or promote | neither the name of .{1,120}may be used to endorse or promote products derived from this software
-bsd-2-clause | 9 | redistributions | redistributions? in binary form must reproduce the above copyright notice this list of conditions
+bsd-2-clause | 9 | redistribution | redistributions? in binary form must reproduce the above copyright notice this list of conditions
 bsd | 9 | redistribution and use | redistribution and use in source and binary forms with or without modification are permitted
 bsd-4-clause | 7 | bsd | (the )?(original|old|4 clause|four clause) bsd( licen[cs]e)?
 bsd-3-clause | 7 | bsd | (the )?(new|modified|revised|3 clause|three clause) bsd( licen[cs]e)?
@@ -137,14 +137,91 @@ ssplv1 | 5 | server side public | (the )?server side public licen[cs]e
 busl-1.1 | 5 | business source | (the )?business source licen[cs]e
 elastic-2.0 | 5 | elastic | (the )?elastic licen[cs]e( 2 0)?
 commons-clause | 5 | commons clause | (the )?commons clause( license condition)?
-openrail | 5 | rail | (the )?(creativeml |bigscience )?open ?rail( m)?( licen[cs]e)?
+openrail | 5 | openrail | (the )?(creativeml |bigscience )?openrail( m)?( licen[cs]e)?
+openrail | 5 | open rail | (the )?(creativeml |bigscience )?open rail( m)?( licen[cs]e)?
 beerware | 5 | beer | (the )?beer ?ware licen[cs]e
 jsf | 5 | good not evil | the software shall be used for good not evil
+cecill-2.1 | 7 | cecill | (the )?cecill (free software licen[cs]e agreement )?(version |v ?)?2 1
+cecill-b | 7 | cecill b | (the )?cecill b( licen[cs]e)?
+cecill-c | 7 | cecill c | (the )?cecill c( licen[cs]e)?
+cecill | 5 | cecill | (the )?cecill( licen[cs]e)?
+sleepycat | 5 | sleepycat | (the )?sleepycat licen[cs]e
+aladdin | 5 | aladdin | (the )?aladdin free public licen[cs]e
+apsl-2.0 | 7 | apple public | (the )?apple public source licen[cs]e (version |v ?)?2( 0)?
+apsl | 5 | apple public | (the )?apple public source licen[cs]e
+cpal-1.0 | 5 | common public attribution | (the )?common public attribution licen[cs]e
+qpl-1.0 | 5 | q public | (the )?q public licen[cs]e
+rpl-1.5 | 5 | reciprocal public | (the )?reciprocal public licen[cs]e
+rpsl-1.0 | 5 | realnetworks | (the )?realnetworks public source licen[cs]e
+sissl | 5 | sun industry | (the )?sun industry standards source licen[cs]e
+spl-1.0 | 5 | sun public | (the )?sun public licen[cs]e
+npl-1.1 | 5 | netscape | (the )?netscape public licen[cs]e
+nokia | 5 | nokia | (the )?nokia open source licen[cs]e
+nasa-1.3 | 5 | nasa | (the )?nasa open source agreement
+lpl-1.02 | 5 | lucent | (the )?lucent public licen[cs]e
+intel | 5 | intel open | (the )?intel open source licen[cs]e
+frameworx | 5 | frameworx | (the )?frameworx open licen[cs]e
+entessa | 5 | entessa | (the )?entessa public licen[cs]e
+eiffel-2.0 | 5 | eiffel forum | (the )?eiffel forum licen[cs]e
+ecl-2.0 | 5 | educational community | (the )?educational community licen[cs]e
+fair | 5 | fair licen | (the )?fair licen[cs]e
+catosl-1.1 | 5 | computer associates | (the )?computer associates trusted open source licen[cs]e
+attribution-assurance | 5 | attribution assurance | (the )?attribution assurance licen[cs]e
+adaptive-public | 5 | adaptive public | (the )?adaptive public licen[cs]e
+motosoto | 5 | motosoto | (the )?motosoto open source licen[cs]e
+multics | 5 | multics | (the )?multics licen[cs]e
+naumen | 5 | naumen | (the )?naumen public licen[cs]e
+nethack | 5 | nethack | (the )?nethack general public licen[cs]e
+ntp | 5 | ntp | (the )?ntp licen[cs]e
+oclc-2.0 | 5 | oclc | (the )?oclc research public licen[cs]e
+ogtsl | 5 | open group test | (the )?open group test suite licen[cs]e
+opl-1.0 | 5 | open publication | (the )?open publication licen[cs]e
+oldap-2.8 | 5 | openldap | (the )?openldap public licen[cs]e
+osset | 5 | osset | (the )?osset public licen[cs]e
+simpl-2.0 | 5 | simple public | (the )?simple public licen[cs]e
+upl-1.0 | 5 | universal permissive | (the )?universal permissive licen[cs]e
+vovida | 5 | vovida | (the )?vovida software licen[cs]e
+watcom-1.0 | 5 | sybase open watcom | (the )?sybase open watcom public licen[cs]e
+wxwindows | 5 | wxwindows | (the )?wxwindows library licen[cs]e
+x-net | 5 | x net | (the )?x net licen[cs]e
+xfree86 | 5 | xfree86 | (the )?xfree86 (project )?licen[cs]e
+zpl-2.1 | 7 | zope | (the )?zope public licen[cs]e (version |v ?)?2 1
+zpl | 5 | zope | (the )?zope public licen[cs]e
+mulan-2.0 | 5 | mulan | (the )?mulan permissive software licen[cs]e
+blueoak-1.0 | 5 | blue oak | (the )?blue oak model licen[cs]e
+parity-7.0 | 5 | parity public | (the )?parity public licen[cs]e
+polyform-noncommercial | 5 | polyform noncommercial | (the )?polyform noncommercial licen[cs]e
+polyform-small-business | 5 | polyform small | (the )?polyform small business licen[cs]e
+hippocratic | 5 | hippocratic | (the )?hippocratic licen[cs]e
+anti-996 | 5 | anti 996 | (the )?anti 996 licen[cs]e
+cern-ohl-2.0 | 5 | cern open hardware | (the )?cern open hardware licen[cs]e
+tapr-ohl | 5 | tapr | (the )?tapr open hardware licen[cs]e
+solderpad | 5 | solderpad | (the )?solderpad hardware licen[cs]e
+cdla-permissive | 5 | community data | (the )?community data licen[cs]e agreement permissive
+cdla-sharing | 5 | community data | (the )?community data licen[cs]e agreement sharing
+etalab-2.0 | 5 | etalab | (the )?etalab open licen[cs]e
+dl-de-by-2.0 | 5 | datenlizenz | datenlizenz deutschland namensnennung
+freetype | 5 | freetype | (the )?freetype (project )?licen[cs]e
+ijg | 5 | independent jpeg | (the )?independent jpeg group licen[cs]e
+imagemagick | 5 | imagemagick | (the )?imagemagick licen[cs]e
+curl | 5 | curl licen | (the )?curl licen[cs]e
+tcl | 5 | tcl | (the )?tcl tk licen[cs]e
+vim | 5 | vim licen | (the )?vim licen[cs]e
+json | 5 | json licen | (the )?json licen[cs]e
+icu | 5 | icu licen | (the )?icu licen[cs]e
+info-zip | 5 | info zip | (the )?info zip licen[cs]e
+bzip2 | 5 | bzip2 | (the )?bzip2 licen[cs]e
+snia | 5 | snia | (the )?snia public licen[cs]e
+sgi-b-2.0 | 5 | sgi free | (the )?sgi free software licen[cs]e b
+bitstream-vera | 5 | bitstream vera | (the )?bitstream vera (fonts )?licen[cs]e
+free-art-1.3 | 5 | free art | (the )?free art licen[cs]e
+llama | 5 | llama | (the )?llama [2-9]( [0-9])? community licen[cs]e
+gemma | 5 | gemma | (the )?gemma terms of use
 public-domain | 3 | public domain | (released |dedicated |placed |is )?(in|into|to|in to)( the)? public domain
 proprietary | 5 | proprietary | (this is |the )?(proprietary and confidential|proprietary licen[cs]e|confidential and proprietary)
 proprietary | 5 | unauthori | unauthori[sz]ed (copying|reproduction|distribution|use) (of .{1,60})?is (strictly )?prohibited
 proprietary | 5 | end user | (the |this )?end user licen[cs]e agreement
-non-commercial | 3 | commercial | for non ?commercial (use|purposes|research) only
+non-commercial | 3 | for non | for non ?commercial (use|purposes|research) only
 non-commercial | 3 | personal | for personal (and non commercial )?use only
 all-rights-reserved | 1 | rights reserved | (copyright .{1,80})?all rights reserved
 all-rights-reserved | 1 | derechos | todos los derechos reservados

@@ -19,10 +19,12 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Phrases whose every place counts, whatever the rules make of it.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# Every text that a rule can match contains one of these.
-HINTS = (r"(?i)licen[cs]e|copyright|warrant|permission|reserv|domain|creative|redistribut|software|commercial"
-         r"|personal|propriet|prohibit|advertising|classpath|gpl|commons"
-         r"|(?<![a-z])(apache|asl|bsd|cc|cddl|eupl|gfdl|mit|mplv?|perl|wtfpl|openrail|rail)(?![a-z])|0bsd|cc0")
+
+def hints(rules: list[tuple[str, int, str, str]]) -> str:
+    """A pattern for the keywords in a raw text: one without any of them can match no rule."""
+    gap = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+    keywords = sorted({keyword for _, _, keyword, _ in rules} | set(PHRASES))
+    return r"(?i)(?<![0-9a-z\x{80}-\x{10FFFF}])(?:" + "|".join(k.replace(" ", gap) for k in keywords) + ")"
 
 
 def spans(words: Column, pattern: Column) -> Column:
@@ -49,9 +51,10 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     lower = F.translate("text", A_TO_Z, A_TO_Z.lower())
+    known = parsed_rules()
     rules = F.array(*[F.struct(F.lit(label).alias("label"), F.lit(priority).alias("priority"),
                                F.lit(keyword).alias("keyword"), F.lit(pattern).alias("pattern"))
-                      for label, priority, keyword, pattern in parsed_rules()])
+                      for label, priority, keyword, pattern in known])
     base = F.array(*[F.struct(F.lit(label).alias("label"), F.lit(phrase).alias("pattern"))
                      for phrase, label in PHRASES.items()])
 
@@ -60,7 +63,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     found = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text")).select(
         "doc_id", F.regexp_count("text", F.lit(WORD.replace(r"\x3A-\x60", r"\x3A-\x40\x5B-\x60")))
         .cast("bigint").alias("n_words"),
-        F.when(F.col("text").rlike(HINTS), plain).alias("words"))
+        F.when(F.col("text").rlike(hints(known)), plain).alias("words"))
 
     def matches(rule: Column, *keep: str) -> Column:
         return F.transform(spans(F.col("words"), rule["pattern"]), lambda at: F.struct(

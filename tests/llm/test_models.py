@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -140,3 +141,40 @@ def test_adverts_in_articles_and_articles_that_are_teasers_lose_no_text():
     assert html_text.main_text(page, weights) == "Six words make up this headline\n\n" + want
     page = f"<div>{story}</div><article class='teaser'><p>Another post</p></article>"
     assert want in html_text.main_text(page, weights)
+
+
+def test_names_of_the_whole_page_are_no_boilerplate():
+    weights = html_text.Weights({}, {})
+    want = html_text.main_text(ARTICLE, weights)
+    assert want.startswith("A title")
+    for names in ("has-sidebar", "comments-open", "no-sidebar", "sidebar"):
+        assert html_text.main_text(ARTICLE.replace("<body>", f"<body class='{names}'>"), weights) == want
+        wrapped = ARTICLE.replace("<body>", f"<body><div class='wrap {names}'>").replace("</body>", "</div></body>")
+        assert html_text.main_text(wrapped, weights) == want
+
+
+def test_formulas_are_text():
+    page = ("<article><p>" + "Many words explain the formula. " * 5
+            + "<math><mi>e</mi><mo>=</mo><mi>m</mi><msup><mi>c</mi><mn>2</mn></msup></math> holds.</p></article>")
+    assert html_text.main_text(page, html_text.Weights({}, {})).endswith("the formula. e=mc2 holds.")
+
+
+def test_region_is_the_best_of_all():
+    rng = random.Random(8)
+    for _ in range(300):
+        scores = [float(rng.randint(-4, 4)) for _ in range(rng.randint(0, 14))]
+        sums = {(i, j): sum(scores[i:j]) for i in range(len(scores)) for j in range(i + 1, len(scores) + 1)}
+        best = max([0.0, *sums.values()])
+        region = html_text.best_region(scores)
+        assert sum(scores[k] for k in region) == best and bool(region) == (best > 0)
+
+
+def test_deep_pages_take_time_in_proportion():
+    def seconds(depth):
+        page = "".join(f"<div class='c{k}'>word " for k in range(depth)) + "</section></div>" * depth
+        start = time.process_time()
+        html_text.main_text(page, html_text.Weights({}, {}))
+        return time.process_time() - start
+
+    seconds(2000)
+    assert min(seconds(32000) for _ in range(2)) < 40 * min(seconds(2000) for _ in range(3))  # 16 times as deep

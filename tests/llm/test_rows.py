@@ -13,7 +13,7 @@ import numpy as np
 import tiktoken
 from corpus import documents, odd_texts, prose
 
-from quantfold.llm import byte_bpe, exact_dedup, host_lists, licenses, quality_rules, url_filter
+from quantfold.llm import byte_bpe, exact_dedup, host_lists, license_rules, licenses, quality_rules, url_filter
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -148,11 +148,25 @@ def test_license_places_match_a_word_scan(spark):
     assert by_text["All rights reserved."] == "all-rights-reserved"
 
 
-def test_every_license_rule_has_a_text_that_reaches_it():
-    from quantfold.llm.license_rules import parsed_rules
-    for label, priority, keyword, pattern in parsed_rules():
-        re.compile(pattern)
-        assert keyword == lower(keyword) and 1 <= priority <= 9, label
+def shortest(pattern: str) -> str:
+    """A text that a license pattern matches: the last choice of each group, no optional part."""
+    while group := re.search(r"\(([^()]*)\)(\??)", pattern):
+        pattern = pattern.replace(group[0], "" if group[2] else group[1].split("|")[-1], 1)
+    pattern = re.sub(r"\.\{[^}]*\}", "some words ", pattern)
+    return re.sub(r"\[(.)[^\]]*\]", r"\1", re.sub(r"(\[[^\]]*\]|.)\?", "", pattern)).strip()
+
+
+def test_every_license_rule_is_found_in_a_text_of_its_own(spark):
+    rules = license_rules.parsed_rules()
+    assert len(rules) > 200
+    texts = [shortest(pattern) for _, _, _, pattern in rules]
+    df, _ = documents(spark, texts)
+    got = by_id(licenses.scan_licenses(df))
+    for k, ((label, priority, keyword, pattern), text) in enumerate(zip(rules, texts, strict=True), 1):
+        assert re.fullmatch(pattern, text) and keyword in text and 1 <= priority <= 9, (label, text)
+        assert label in got[k].labels.split(","), (label, text, got[k].labels)
+    df, _ = documents(spark, ["Tous droits réservés.", "Alle Rechte vorbehalten.", "droit d'auteur"])
+    assert [by_id(licenses.scan_licenses(df))[k].labels for k in (1, 2, 3)] == ["all-rights-reserved"] * 2 + [""]
 
 
 def test_url_rules_match_a_plain_search(spark):
