@@ -7,11 +7,12 @@ class after the previous class, times its share of the class.
 The most frequent words are clustered first, one at a time.  From there, all
 words move in rounds: each round counts the classes on both sides of every
 word over all training texts and moves each word to the class that raises the
-likelihood most, until few words move.  Word counts and classes grow with the
-corpus, so they stay in tables: texts are stored as packs that number their
-own words, packs send counts to the groups that decide on words, and only the
-classes of its own words travel back to a pack.  Words are told apart by
-64-bit fingerprints.
+likelihood most, until moving adds next to nothing.  Word counts and classes
+grow with the corpus, so they stay in tables: texts are stored as packs that
+number their own words, packs send what stands beside their words to the
+groups that decide on them, and only classes travel back.  Words are told
+apart by 64-bit fingerprints, which travel once; from then on a word is its
+place in its group.
 """
 
 from __future__ import annotations
@@ -22,21 +23,20 @@ from typing import NamedTuple
 
 import numpy as np
 import xxhash
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quantfold.session import staged
+from quantfold.session import job_folder, staged
 
 from .text import as_bytes, map_texts
 
 END = b" "  # ends every text; no word holds a space
 END_KEY = np.uint64(xxhash.xxh3_64_intdigest(END))
-PACK = 5_000_000  # tokens
+PACK = 2_000_000  # tokens
+GROUP = 40_000  # words that are decided on together
 FREQUENT = 20_000  # a frequent word of a pack makes up one in so many of its tokens
 LOWEST = 1024  # so many of the lowest fingerprints tell how many words there are
-SETTLED = 0.01  # rounds end when moving words make up less than this share of the tokens
-ROUNDS = 30
+SETTLED = 0.01  # rounds end when moving every word once adds less to a token's log likelihood
 
 
 class Codes(dict):
@@ -212,22 +212,26 @@ class Pack(NamedTuple):
     """A pack with what is known of its words over all packs."""
 
     row: dict
-    keys: np.ndarray
+    place: np.ndarray   # of each word in its group
+    cuts: np.ndarray    # where the words of each group start
+    groups: list[int]
     of: np.ndarray      # class of each word; the number of classes for words without one
-    n: np.ndarray       # training count of each word over all packs
+    n: np.ndarray       # training count of each word over all packs, if asked for
     tokens: np.ndarray
-    n_train: int
 
 
 def packs_of(batches) -> Iterator[Pack]:
     for batch in batches:
         for k in range(batch.num_rows):
             row = {name: batch[name][k].as_py() for name in batch.schema.names}
-            known = sorted(row["known"], key=lambda x: x["part"])
-            yield Pack(row, np.frombuffer(row["keys"], np.uint64),
-                       np.frombuffer(b"".join(x["classes"] for x in known), "<u2").astype(np.int64),
-                       np.frombuffer(b"".join(x["totals"] for x in known), "<i8"),
-                       unpacked(row["tokens"], row["n_tokens"]), row["n_train"])
+            known = sorted(row.pop("known"), key=lambda x: x["part"])
+
+            def joined(name, kind, known=known):
+                return np.frombuffer(b"".join(x.get(name) or b"" for x in known), kind)
+
+            yield Pack(row, joined("place", "<u4"), np.cumsum([0, *[len(x["place"]) // 4 for x in known]]),
+                       [x["part"] for x in known], joined("classes", "<u2"), joined("totals", "<i8"),
+                       unpacked(row.pop("tokens"), row["n_tokens"]))
 
 
 def summed(packs: DataFrame, size: int, codes_of) -> np.ndarray:
@@ -236,7 +240,7 @@ def summed(packs: DataFrame, size: int, codes_of) -> np.ndarray:
     def run(batches):
         table = np.zeros(size * size, np.int64)
         for pack in packs_of(batches):
-            code = codes_of(pack)[pack.tokens[:pack.n_train]]
+            code = codes_of(pack).astype(np.int32)[pack.tokens[:pack.row["n_train"]]]
             table += np.bincount(np.concatenate([[0], code[:-1]])[:len(code)] * size + code, minlength=size * size)
         at = np.flatnonzero(table)
         yield {"at": at, "n": table[at]}
@@ -247,129 +251,201 @@ def summed(packs: DataFrame, size: int, codes_of) -> np.ndarray:
     return table.reshape(size, size)
 
 
-def neighbours(packs: DataFrame, classes: int, parts: int) -> DataFrame:
-    """For each group of words and pack: how often which class stands beside each word."""
-    sides = 2 * classes
+def in_groups(rows: DataFrame, decide, schema: str) -> DataFrame:
+    """Apply ``decide(part, rows)`` to the rows of each group of words."""
 
     def run(batches):
-        for pack in packs_of(batches):
-            stream = pack.tokens[:pack.n_train].astype(np.int64)
-            near = pack.of[stream]
-            # A class after the word, or ``classes`` more for one before it.
-            after, before = near[1:] < classes, near[:-1] < classes
-            seen, times = np.unique(np.concatenate([
-                stream[:-1][after] * sides + near[1:][after],
-                stream[1:][before] * sides + near[:-1][before] + classes,
-                stream[:1] * sides + classes]), return_counts=True)
-            word = seen // sides
-            per_word = np.bincount(word, minlength=len(pack.keys))
-            counts = np.frombuffer(pack.row["n"], "<u4")
-            part = ((pack.keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-            cuts = np.searchsorted(part, np.arange(parts + 1))
-            ends = np.searchsorted(word, cuts)
-            for p in np.flatnonzero(np.diff(cuts)):
-                words, rows = slice(cuts[p], cuts[p + 1]), slice(ends[p], ends[p + 1])
-                yield {"part": [p], "pack": [pack.row["pack"]], "keys": [pack.keys[words].tobytes()],
-                       "n": [counts[words].tobytes()], "of": [pack.of[words].astype("<u2").tobytes()],
-                       "per_word": [per_word[words].astype("<u2").tobytes()],
-                       "sides": [(seen[rows] % sides).astype("<u2").tobytes()],
-                       "times": [times[rows].astype("<u4").tobytes()]}
-
-    return map_texts(packs, run, "part int, pack bigint, keys binary, n binary, of binary, per_word binary, "
-                                 "sides binary, times binary")
-
-
-def best_classes(table: np.ndarray, of: np.ndarray, n: np.ndarray, word: np.ndarray, side: np.ndarray,
-                 times: np.ndarray) -> np.ndarray:
-    """The class that suits each word best, from the classes beside it (rows sorted by word).
-
-    ``table`` counts (class, next class) with all words where they are.  What a
-    word adds to a class is compared with what its own class would lose.
-    """
-    classes = len(table)
-    beside = np.hstack([table, table.T]).T  # row: the class on that side; column: the word's class
-    sizes = table.sum(axis=1)
-    now = entropy(beside)
-    few = np.stack([entropy(beside + k) - now for k in range(65)]).astype(np.float32)
-    best = of.copy()
-    starts = np.flatnonzero(np.diff(word, prepend=-1))
-    for at in range(0, len(starts), 10_000):
-        first = starts[at:at + 10_000]
-        rows = slice(first[0], starts[at + 10_000] if at + 10_000 < len(starts) else len(word))
-        w, s, t = word[rows], side[rows], times[rows]
-        gains = few[np.minimum(t, 64), s]
-        many = np.flatnonzero(t > 64)
-        gains[many] = entropy(beside[s[many]] + t[many, None]) - now[s[many]]
-        placed = np.flatnonzero(of[w] < classes)
-        own = beside[s[placed], of[w[placed]]]
-        gains[placed, of[w[placed]]] = entropy(own) - entropy(np.maximum(own - t[placed], 0))
-        total = np.add.reduceat(gains, first - first[0], axis=0).astype(float)
-        w = word[first]
-        count = n[w][:, None]
-        cost = entropy(sizes + count) - entropy(sizes)
-        placed = np.flatnonzero(of[w] < classes)
-        own = sizes[of[w[placed]]]
-        cost[placed, of[w[placed]]] = entropy(own) - entropy(np.maximum(own - n[w[placed]], 0))
-        total -= 2 * cost
-        total[:, 0] = -np.inf  # the end of a text is alone in its class
-        new = total.argmax(axis=1)
-        here = total[np.arange(len(w)), np.minimum(of[w], classes - 1)]
-        stays = (of[w] < classes) & (total.max(axis=1) <= here + np.maximum(1e-3, 1e-6 * n[w]))
-        best[w] = np.where(stays, of[w], new)
-    return best
-
-
-def moved_words(counts: DataFrame, table: np.ndarray, turn: int, turns: int) -> DataFrame:
-    """Moves words to their best classes and tells each pack about its own words.
-
-    Rows without a pack hold the sums of a group of words: tokens that moved,
-    words, words seen once, and tokens by class.
+        part, own = None, []
+        for batch in batches:
+            for row in batch.to_pylist():
+                if row["part"] != part:
+                    if own:
+                        yield from decide(part, own)
+                    part, own = row["part"], []
+                own.append(row)
+        if own:
+            yield from decide(part, own)
+
+    return map_texts(rows.repartition("part").sortWithinPartitions("part"), run, schema)
+
+
+KNOWN = "pack bigint, part int, place binary, classes binary, totals binary, sums array<bigint>"
+
+
+def vocabulary(packs: DataFrame, parts: int, first: np.ndarray, first_of: np.ndarray, classes: int) -> DataFrame:
+    """Tells each pack the places and training counts of its words, and the classes of the first ones.
+
+    Rows without a pack hold a group's number of words, of words seen once and of tokens.
     """
-    classes = len(table)
+    order = np.argsort(first)
+
+    def send(batches):
+        for batch in batches:
+            for pack, keys, n in zip(batch["pack"], batch["keys"], batch["n"], strict=True):
+                keys, n = np.frombuffer(keys.as_py(), np.uint64), np.frombuffer(n.as_py(), "<u4")
+                part = ((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+                cuts = np.searchsorted(part, np.arange(parts + 1))
+                found = np.flatnonzero(np.diff(cuts))
+                yield {"part": found, "pack": [pack.as_py()] * len(found),
+                       "keys": [keys[cuts[p]:cuts[p + 1]].tobytes() for p in found],
+                       "n": [n[cuts[p]:cuts[p + 1]].tobytes() for p in found]}
 
     def decide(part, rows):
         keys = [np.frombuffer(r["keys"], np.uint64) for r in rows]
         distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-
-        def joined(name, kind):
-            return np.frombuffer(b"".join(r[name] for r in rows), kind).astype(np.int64)
-
-        n = np.bincount(place, joined("n", "<u4"), len(distinct)).astype(np.int64)
-        of = np.empty(len(distinct), np.int64)
-        of[place] = joined("of", "<u2")
-        code = np.repeat(place, joined("per_word", "<u2")) * (2 * classes) + joined("sides", "<u2")
-        order = np.argsort(code)
-        starts = np.flatnonzero(np.diff(code[order], prepend=-1))
-        times = np.add.reduceat(joined("times", "<u4")[order], starts) if len(starts) else starts
-        code = code[order][starts]
-        new = best_classes(table, of, n, code // (2 * classes), code % (2 * classes), times)
-        # Words that moved together could undo each other's gain, so placed words take turns.
-        waits = (of < classes) & (distinct % np.uint64(turns) != turn % turns)
-        new = np.where(waits | (distinct == END_KEY), of, new)
-        yield {"pack": [None], "part": [part], "classes": [None], "totals": [None], "sums": [[
-            int(n[new != of].sum()), int((n > 0).sum()), int((n == 1).sum()),
-            *np.bincount(new, n, classes + 1).astype(np.int64).tolist()]]}
+        n = np.bincount(place, np.frombuffer(b"".join(r["n"] for r in rows), "<u4"), len(distinct)).astype("<i8")
+        of = looked_up(distinct, first[order], first_of[order], classes).astype("<u2")
+        yield {"pack": [None], "part": [part], "place": [None], "classes": [None], "totals": [None],
+               "sums": [[int((n > 0).sum()), int((n == 1).sum()), int(n.sum())]]}
         at = 0
         for row, own in zip(rows, keys, strict=True):
             here = place[at:at + len(own)]
             at += len(own)
-            yield {"pack": [row["pack"]], "part": [part], "classes": [new[here].astype("<u2").tobytes()],
-                   "totals": [n[here].astype("<i8").tobytes()], "sums": [None]}
+            yield {"pack": [row["pack"]], "part": [part], "place": [here.astype("<u4").tobytes()],
+                   "classes": [of[here].tobytes()], "totals": [n[here].tobytes()], "sums": [None]}
+
+    sent = map_texts(packs.select("pack", "keys", "n"), send, "part int, pack bigint, keys binary, n binary")
+    return staged(packs.sparkSession, in_groups(sent, decide, KNOWN), "lm-words")
+
+
+def neighbours(packs: DataFrame, classes: int) -> DataFrame:
+    """For each group of words and pack: which classes stand beside each word.
+
+    Words that are rare in a pack list the class after and before each place;
+    of the others only counts by class travel.
+    """
+    width = classes + 1
+    kind = "u1" if width < 256 else "<u2"
 
     def run(batches):
-        part, rows = None, []
-        for batch in batches:
-            for row in batch.to_pylist():
-                if row["part"] != part:
-                    if rows:
-                        yield from decide(part, rows)
-                    part, rows = row["part"], []
-                rows.append(row)
-        if rows:
-            yield from decide(part, rows)
+        for pack in packs_of(batches):
+            stream = pack.tokens[:pack.row["n_train"]].astype(np.int32)
+            near = pack.of.astype(np.int32)[stream]
+            after, before = np.append(near[1:], classes)[:len(near)], np.append(0, near[:-1])[:len(near)]
+            times = np.bincount(stream, minlength=len(pack.of))
+            often = times > 255
+            rare = np.flatnonzero(~often[stream])
+            rare = rare[np.argsort(stream[rare], kind="stable")]
+            starts = np.cumsum(np.append(0, np.where(often, 0, times)))
+            next_to = after[rare].astype(kind), before[rare].astype(kind)
+
+            words = np.flatnonzero(often)
+            here = np.flatnonzero(often[stream])
+            code = (np.cumsum(often, dtype=np.int32) - 1)[stream[here]] * (2 * width)
+            table = np.bincount(np.concatenate([code + after[here], code + width + before[here]]),
+                                minlength=len(words) * 2 * width)
+            seen = np.flatnonzero(table)
+            word, side = words[seen // (2 * width)], seen % (2 * width)
+            ends = np.searchsorted(word, pack.cuts)
+            for k, part in enumerate(pack.groups):
+                own, some = slice(pack.cuts[k], pack.cuts[k + 1]), slice(ends[k], ends[k + 1])
+                places = slice(starts[own.start], starts[own.stop])
+                yield {"part": [part], "pack": [pack.row["pack"]], "place": [pack.place[own].tobytes()],
+                       "classes": [pack.of[own].tobytes()], "times": [np.where(often, 0, times)[own].astype("u1").tobytes()],
+                       "after": [next_to[0][places].tobytes()], "before": [next_to[1][places].tobytes()],
+                       "often": [pack.place[word[some]].tobytes()], "side": [side[some].astype("<u2").tobytes()],
+                       "count": [table[seen[some]].astype("<u4").tobytes()]}
+
+    return map_texts(packs, run, "part int, pack bigint, place binary, classes binary, times binary, after binary, "
+                                 "before binary, often binary, side binary, count binary")
+
+
+def best_classes(table: np.ndarray, counts: np.ndarray, of: np.ndarray) -> np.ndarray:
+    """The class that suits each word best, from how often each class stands beside it.
+
+    ``table`` counts (class, next class) with all words where they are;
+    ``counts`` has a row per word, with the classes after it, words without a
+    class, and the same before it.  What a word adds to a class is compared
+    with what its own class would lose.
+    """
+    classes = len(table)
+    beside = np.hstack([table, table.T])  # row: the word's class; column: the class on that side
+    sizes = table.sum(axis=1)
+    n = counts[:, classes + 1:].sum(axis=1, dtype=float)
+    counts = np.delete(counts, [classes, 2 * classes + 1], axis=1)
+    placed = np.flatnonzero(of < classes)
+    # One more place on a side, or one less, counts nearly the same each time where a word is rare.
+    now = entropy(beside)
+    more = (entropy(beside + 1) - now).astype(np.float32)
+    less = (now - entropy(np.maximum(beside - 1, 0))).astype(np.float32)
+    scale = np.log(np.maximum(sizes, 1)) + 1
+    total = counts @ more.T - 2 * n[:, None] * scale
+    total[placed, of[placed]] = np.einsum("ij,ij->i", counts[placed], less[of[placed]]) - 2 * n[placed] * scale[of[placed]]
+    for word in np.flatnonzero(n > max(8, table.mean() / 10)):
+        total[word] = (entropy(beside + counts[word]) - now).sum(axis=1) - 2 * (entropy(sizes + n[word]) - entropy(sizes))
+        if (own := of[word]) < classes:
+            rest = np.maximum(beside[own] - counts[word], 0), max(sizes[own] - n[word], 0)
+            total[word, own] = (now[own] - entropy(rest[0])).sum() - 2 * (entropy(sizes[own]) - entropy(rest[1]))
+    total[:, 0] = -np.inf  # the end of a text is alone in its class
+    new = total.argmax(axis=1)
+    here = total[np.arange(len(of)), np.minimum(of, classes - 1)]
+    stays = (of == 0) | (n == 0) | (of < classes) & (total.max(axis=1) <= here + np.maximum(1e-3, 1e-6 * n))
+    return np.where(stays, of, new)
+
+
+def moved_words(sent: DataFrame, table: np.ndarray, turn: int, turns: int) -> DataFrame:
+    """Moves words to their best classes and tells each pack about its own words."""
+    classes = len(table)
+    width = classes + 1
+    kind = "u1" if width < 256 else "<u2"
 
-    return map_texts(counts.repartition("part").sortWithinPartitions("part"), run,
-                     "pack bigint, part int, classes binary, totals binary, sums array<bigint>")
+    def decide(part, rows):
+        def joined(name, of_kind):
+            return np.frombuffer(b"".join(r[name] for r in rows), of_kind)
+
+        place = joined("place", "<u4")
+        of = np.empty(int(place.max()) + 1, np.int64)
+        of[place] = joined("classes", "<u2")
+        start = np.repeat(place.astype(np.int64) * (2 * width), joined("times", "u1"))
+        counts = np.bincount(np.concatenate([start + joined("after", kind), start + width + joined("before", kind)]),
+                             minlength=len(of) * 2 * width).astype(np.float32)
+        np.add.at(counts, joined("often", "<u4").astype(np.int64) * (2 * width) + joined("side", "<u2"),
+                  joined("count", "<u4").astype(np.float32))
+        new = best_classes(table, counts.reshape(len(of), -1), of)
+        # Words that moved together could undo each other's gain, so placed words take turns.
+        waits = (of < classes) & (np.arange(len(of)) % turns != turn % turns)
+        new = np.where(waits, of, new).astype("<u2")
+        for row in rows:
+            yield {"pack": [row["pack"]], "part": [part], "place": [row["place"]], "totals": [None], "sums": [None],
+                   "classes": [new[np.frombuffer(row["place"], "<u4")].tobytes()]}
+
+    return in_groups(sent, decide, KNOWN)
+
+
+def cluster(packs: DataFrame, known: DataFrame, classes: int) -> DataFrame:
+    """Rounds of exchange from the first classes, while they pay.
+
+    Where moving words together did harm, the round is taken back and fewer
+    words move at once, so the likelihood never falls for long.
+    """
+    kept, best, gains, turns, turn = known, None, [], 2, 0
+    while True:
+        now = informed(packs, known)
+        table = summed(now, classes + 1, lambda pack: pack.of)[:classes, :classes]
+        placed = table.sum()
+        fit = likelihood(table) / max(1.0, placed)
+        # While words still get their first class, there is nothing to compare.
+        if best and placed <= 1.001 * best[1]:
+            if fit < best[0]:
+                known, gains, turns = kept, [], 2 * turns
+                now, table = informed(packs, known), best[2]
+            else:
+                gains.append(fit - best[0])
+                if len(gains) >= turns and sum(gains[-turns:]) < SETTLED:
+                    return known
+        if known is not kept or best is None:
+            kept, best = known, (fit, placed, table)
+        known = staged(packs.sparkSession, moved_words(neighbours(now, classes), table, turn, turns), "lm-classes")
+        turn += 1
+
+
+def informed(packs: DataFrame, *known: DataFrame) -> DataFrame:
+    """Packs with what is known of their words; the packs stay where they are."""
+    fields = ["part", "place", "classes", "totals"]
+    rows = known[0].filter("pack IS NOT NULL").select("pack", *fields)
+    for more in known[1:]:  # counts from another table
+        rows = rows.drop("totals").join(more.filter("pack IS NOT NULL").select("pack", "part", "totals"), ["pack", "part"])
+    return packs.join(rows.groupBy("pack").agg(F.collect_list(F.struct(*fields)).alias("known")), "pack")
 
 
 def score_texts(docs: DataFrame, seeds: int = 600, classes: int | None = None) -> DataFrame:
@@ -386,58 +462,38 @@ def score_texts(docs: DataFrame, seeds: int = 600, classes: int | None = None) -
     the fourth root of the number of words.
     """
     spark = docs.sparkSession
-    packs = staged(spark, pack_texts(docs.select(
-        F.col("doc_id").cast("bigint"), as_bytes("text").alias("text"),
-        F.coalesce("held_out", F.lit(False)).alias("held_out"))), "lm-packs")
+    name = f"lm_packs_{uuid.uuid4().hex}"
+    # Bucketed by pack, so that only what is known of its words has to come to a pack.
+    (pack_texts(docs.select(F.col("doc_id").cast("bigint"), as_bytes("text").alias("text"),
+                            F.coalesce("held_out", F.lit(False)).alias("held_out")))
+     .write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "pack")
+     .option("path", job_folder(spark, "lm-packs")).saveAsTable(name))
+    try:
+        return score_packs(spark.table(name), seeds, classes)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def score_packs(packs: DataFrame, seeds: int, classes: int | None) -> DataFrame:
     first, distinct = seed_keys(packs, seeds)
     classes = classes or max(4, round(2 * distinct ** 0.25))
-    first_of = seed_classes(packs, first, classes)
-    order = np.argsort(first)
-
-    def start(batches):
-        for batch in batches:
-            for pack, keys in zip(batch["pack"], batch["keys"], strict=True):
-                keys = np.frombuffer(keys.as_py(), np.uint64)
-                of = looked_up(keys, first[order], first_of[order], classes)
-                yield {"pack": [pack.as_py()], "part": [0], "classes": [of.astype("<u2").tobytes()],
-                       "totals": [np.zeros(len(keys), "<i8").tobytes()]}
-
-    count = max(1, packs.count())
-    # The packs stay where they are; only the classes of their words come to them.
-    held = packs.repartition(3 * count, "pack").persist(StorageLevel.DISK_ONLY)
-
-    def informed(known: DataFrame) -> DataFrame:
-        known = (known.filter("pack IS NOT NULL").repartition(3 * count, "pack").groupBy("pack")
-                 .agg(F.collect_list(F.struct("part", "classes", "totals")).alias("known")))
-        return held.join(known.hint("shuffle_hash"), "pack")
-
-    known = map_texts(packs.select("pack", "keys"), start, "pack bigint, part int, classes binary, totals binary")
-    calm, turns, best, kept, placed = 0, 2, -np.inf, known, -1
-    for turn in range(ROUNDS):
-        now = informed(known)
-        table = summed(now, classes + 1, lambda pack: pack.of)[:classes, :classes]
-        if table.sum() == placed and likelihood(table) < best:
-            # Together the moves did harm: take them back and let fewer words move at once.
-            known, turns, calm = kept, 2 * turns, 0
-            now = informed(known)
-            table = summed(now, classes + 1, lambda pack: pack.of)[:classes, :classes]
-        best, kept, placed = likelihood(table), known, table.sum()
-        known = staged(spark, moved_words(neighbours(now, classes, 2 * count), table, turn, turns), "lm-classes")
-        sums = np.sum([row["sums"] for row in known.filter("pack IS NULL").select("sums").collect()]
-                      or [[0] * (classes + 4)], axis=0)
-        moved, distinct, once, sizes = int(sums[0]), int(sums[1]), int(sums[2]), np.maximum(sums[3:], 1)
-        total = int(sums[3:].sum())
-        calm = calm + 1 if moved <= SETTLED * total else 0
-        if calm == turns:  # all words had their turn
-            break
+    words = vocabulary(packs, max(1, distinct // GROUP), first, seed_classes(packs, first, classes), classes)
+    sums = [row["sums"] for row in words.filter("pack IS NULL").select("sums").collect()]
+    distinct, once, total = (int(x) for x in np.sum(sums or [[0, 0, 0]], axis=0))
+    texts = packs.select("pack", "tokens", "n_tokens", "n_train")
+    known = cluster(texts, words, classes)
 
     # Token codes: a class, a class again for words seen once, and one for unknown words.
     kinds = 2 * (classes + 1) + 1
 
     def codes_of(pack):
-        return np.where(pack.n > 1, pack.of, np.where(pack.n == 1, pack.of + classes + 1, kinds - 1))
+        of = pack.of.astype(np.int64)
+        return np.where(pack.n > 1, of, np.where(pack.n == 1, of + classes + 1, kinds - 1))
 
-    log_moves = transition_scores(summed(informed(known), kinds, codes_of), classes, kinds, once)
+    table = summed(informed(texts, known, words), kinds, codes_of)
+    log_moves = transition_scores(table, classes, kinds, once)
+    tokens = table.sum(axis=0)
+    sizes = np.maximum(tokens[:classes + 1] + tokens[classes + 1:-1], 1)
 
     def score(batches):
         for pack in packs_of(batches):
@@ -446,19 +502,18 @@ def score_texts(docs: DataFrame, seeds: int = 600, classes: int | None = None) -
             share = np.where(n > 0, np.log10(np.maximum(n, 1) / sizes[pack.of]), 0.0)
             lengths = np.array(pack.row["sizes"])
             starts = np.cumsum(lengths) - lengths
-            found = code[pack.tokens]
-            before = np.concatenate([[0], found[:-1]])
+            found = code.astype(np.int32)[pack.tokens]
+            before = np.append(0, found[:-1]).astype(np.int32)
             before[starts] = 0
             yield {"doc_id": pack.row["doc_id"], "held_out": pack.row["held_out"], "n_tokens": lengths,
                    "n_known": np.add.reduceat((found < kinds - 1).astype(np.int64), starts),
                    "train_tokens": [total] * len(lengths), "base_score": np.add.reduceat(base[pack.tokens], starts),
                    "score": np.add.reduceat(share[pack.tokens] + log_moves[before * kinds + found], starts)}
 
-    scores = staged(spark, map_texts(informed(known), score, (
+    whole = packs.select("pack", "tokens", "n_tokens", "sizes", "doc_id", "held_out")
+    return staged(packs.sparkSession, map_texts(informed(whole, known, words), score, (
         "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
         "base_score double, score double")), "lm-scores")
-    held.unpersist()
-    return scores
 
 
 def transition_scores(table: np.ndarray, classes: int, kinds: int, rare_words: int) -> np.ndarray:

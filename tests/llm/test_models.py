@@ -96,10 +96,8 @@ def test_any_word_moves_to_the_class_that_suits_it():
     of[40:50] = 3 - of[40:50]  # in the wrong class
     of[50:] = 3                # in none yet
     member = np.eye(4)[of]
-    beside = np.hstack([(pairs @ member)[:, :3], (pairs.T @ member)[:, :3]]).astype(int)
-    word, side = np.nonzero(beside)
-    new = class_ngrams.best_classes((member.T @ pairs @ member)[:3, :3], of, pairs.sum(axis=1), word, side,
-                                    beside[word, side])
+    new = class_ngrams.best_classes((member.T @ pairs @ member)[:3, :3],
+                                    np.hstack([pairs @ member, pairs.T @ member]).astype(np.float32), of)
     assert (new[1:] == group[1:]).all()
 
 
