@@ -32,8 +32,8 @@ from .text import as_bytes, map_texts
 
 END = b" "  # ends every text; no word holds a space
 END_KEY = np.uint64(xxhash.xxh3_64_intdigest(END))
-PACK = 2_000_000  # tokens
-GROUP = 40_000  # words that are decided on together
+PACK = 1_000_000  # tokens
+GROUP = 25_000  # words that are decided on together
 FREQUENT = 20_000  # a frequent word of a pack makes up one in so many of its tokens
 LOWEST = 1024  # so many of the lowest fingerprints tell how many words there are
 SETTLED = 0.01  # rounds end when moving every word once adds less to a token's log likelihood
@@ -47,7 +47,7 @@ class Codes(dict):
         return code
 
     def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
 
 
 def tokens(text: bytes) -> list[bytes]:
@@ -92,14 +92,14 @@ def pack_texts(docs: DataFrame) -> DataFrame:
     def run(batches):
         ids, held, found, codes, size = [], [], [], Codes(), 0
         for batch in batches:
-            ids += batch["doc_id"].to_pylist()
-            held += batch["held_out"].to_pylist()
-            for text in batch["text"]:
+            for doc, is_held, text in zip(*(batch[c] for c in ("doc_id", "held_out", "text")), strict=True):
+                ids.append(doc.as_py())
+                held.append(is_held.as_py())
                 found.append(codes.of(tokens(text.as_py())))
                 size += len(found[-1])
-            if size > PACK:
-                yield pack(ids, held, found, codes)
-                ids, held, found, codes, size = [], [], [], Codes(), 0
+                if size > PACK:
+                    yield pack(ids, held, found, codes)
+                    ids, held, found, codes, size = [], [], [], Codes(), 0
         if found:
             yield pack(ids, held, found, codes)
 
@@ -319,9 +319,9 @@ def neighbours(packs: DataFrame, classes: int) -> DataFrame:
 
     def run(batches):
         for pack in packs_of(batches):
-            stream = pack.tokens[:pack.row["n_train"]].astype(np.int32)
-            near = pack.of.astype(np.int32)[stream]
-            after, before = np.append(near[1:], classes)[:len(near)], np.append(0, near[:-1])[:len(near)]
+            stream = pack.tokens[:pack.row["n_train"]].view(np.int32)
+            near = np.concatenate([[0], pack.of[stream], [classes]], dtype=np.int32, casting="unsafe")
+            before, after = near[:-2], near[2:]
             times = np.bincount(stream, minlength=len(pack.of))
             often = times > 255
             rare = np.flatnonzero(~often[stream])
