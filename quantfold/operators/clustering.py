@@ -1,11 +1,11 @@
 """Two-cluster k-means of each symbol's days by their two previous returns.
 
-The best two-cluster partition of points in the plane is cut by a line, so
-for many directions the points are sorted by their projection and every
-prefix split is costed from running sums; the cheapest one is then
-polished with Lloyd steps.  Seeded random restarts of Lloyd's algorithm
-compete as well.  One grouped task per symbol sees that symbol's days,
-whose count is bounded by its trading calendar.
+The best two-cluster partition of points in the plane is cut by a line.  For
+one direction, sorting the points by their projection gives every split across
+it; how much another direction nearby could gain is bounded by the angle
+between them.  Directions are therefore halved only where the bound still
+beats the best split found, which ends with the optimum.  One grouped task per
+symbol sees that symbol's days, whose count is bounded by its trading calendar.
 
 Clusters are numbered by centroid order: cluster 1 has the larger mean
 lag_1, then the larger mean lag_2.
@@ -29,86 +29,61 @@ from quantfold.operators.series import KEY, TIME
 # installed, so this module's functions travel with it.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-DIRECTIONS = 360
-RESTARTS = 10
-SEED = 0
+TOLERANCE = 1e-10  # of the variance between the clusters
 
 
-def _cost(p: np.ndarray, labels: np.ndarray) -> float:
-    total = 0.0
-    for c in (0, 1):
-        q = p[labels == c]
-        if len(q):
-            total += float(((q - q.mean(0)) ** 2).sum())
-    return total
+def _splits(p: np.ndarray, angles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per direction: the points from the furthest on, and the summed projections of the first k of them."""
+    along = np.stack([np.cos(angles), np.sin(angles)], axis=1) @ p.T
+    order = np.argsort(-along, axis=1, kind="stable")
+    return order, np.cumsum(np.take_along_axis(along, order, axis=1), axis=1)[:, :-1]
 
 
-def _lloyd(p: np.ndarray, labels: np.ndarray, steps: int = 300) -> np.ndarray:
-    for _ in range(steps):
-        if labels.min() == labels.max():
-            return labels
-        cents = np.vstack([p[labels == c].mean(0) for c in (0, 1)])
-        d = ((p[:, None, :] - cents[None, :, :]) ** 2).sum(2)
-        new = np.argmin(d, axis=1)
-        if np.array_equal(new, labels):
-            break
-        labels = new
-    return labels
-
-
-def _best_line_split(p: np.ndarray, chunk: int = 64) -> np.ndarray:
-    """The cheapest prefix split along any of ``DIRECTIONS`` projections.
+def two_means(p: np.ndarray) -> np.ndarray:
+    """Labels 0/1 of the two-cluster partition with minimal within-cluster cost.
 
-    Directions are handled ``chunk`` at a time as matrix columns, which
-    keeps memory at a few arrays of rows x chunk.  Ties go to the first
-    direction, then to the first split point.
+    With the mean at the origin, a cluster of k of n points lowers the cost by
+    n / (k (n - k)) times the squared length of its sum.  No cluster of k points
+    has a longer projection than the k furthest, and between two directions that
+    length grows by at most the cosine of half their angle.
     """
     n = len(p)
-    angles = np.linspace(0, np.pi, DIRECTIONS, endpoint=False)
-    sq = (p ** 2).sum(1)
-    k = np.arange(1, n)[:, None]
-    best, best_order, best_split = np.inf, None, 0
-    for lo in range(0, DIRECTIONS, chunk):
-        th = angles[lo:lo + chunk]
-        proj = p @ np.vstack([np.cos(th), np.sin(th)])
-        order = np.argsort(proj, axis=0, kind="stable")
-        cs = np.cumsum(p[order], axis=0)
-        css = np.cumsum(sq[order], axis=0)
-        left = css[:-1] - (cs[:-1] ** 2).sum(2) / k
-        right = (css[-1] - css[:-1]) - ((cs[-1] - cs[:-1]) ** 2).sum(2) / (n - k)
-        tot = left + right
-        split = np.argmin(tot, axis=0)
-        value = tot[split, np.arange(tot.shape[1])]
-        d = int(np.argmin(value))
-        if value[d] < best:
-            best, best_order, best_split = value[d], order[:, d], int(split[d])
-    labels = np.zeros(n, dtype=int)
-    labels[best_order[best_split + 1:]] = 1
-    return labels
-
-
-def two_means(p: np.ndarray) -> np.ndarray:
-    """Labels 0/1 of a two-cluster partition with (near) minimal within-cluster cost."""
-    candidates = [_lloyd(p, _best_line_split(p))]
-    rng = np.random.default_rng(SEED)
-    n = len(p)
-    for _ in range(RESTARTS):
-        first = rng.integers(n)
-        d = ((p - p[first]) ** 2).sum(1)
-        second = rng.choice(n, p=d / d.sum()) if d.sum() > 0 else (first + 1) % n
-        cents = np.vstack([p[first], p[second]])
-        labels = np.argmin(((p[:, None, :] - cents[None]) ** 2).sum(2), axis=1)
-        candidates.append(_lloyd(p, labels))
-    candidates = [c for c in candidates if 0 < c.sum() < n]
-    labels = min(candidates, key=lambda c: _cost(p, c))
+    centred = p - p.mean(axis=0)
+    k = np.arange(1, n)
+    weight = n / (k * (n - k))
+    best, labels = -1.0, np.zeros(n, dtype=int)
+
+    def look(angles):
+        nonlocal best, labels
+        order, tops = _splits(centred, angles)
+        sums = np.cumsum(centred[order], axis=1)[:, :-1]
+        gains = weight * (sums ** 2).sum(axis=2)
+        at, size = np.unravel_index(int(gains.argmax()), gains.shape)
+        if gains[at, size] > best:
+            best = gains[at, size]
+            labels = np.zeros(n, dtype=int)
+            labels[order[at, :size + 1]] = 1
+        return tops
+
+    angles = np.linspace(0, np.pi, 33)
+    tops = look(angles)
+    left, right, low, high = tops[:-1], tops[1:], angles[:-1], angles[1:]
+    while True:
+        reach = np.maximum(left, right) / np.cos((high - low) / 2)[:, None]
+        open_ = (weight * reach ** 2).max(axis=1) > best * (1 + TOLERANCE)
+        left, right, low, high = left[open_], right[open_], low[open_], high[open_]
+        if not len(low):
+            break
+        middle = (low + high) / 2
+        tops = np.concatenate([look(middle[at:at + 64]) for at in range(0, len(middle), 64)])
+        left, right = np.concatenate([left, tops]), np.concatenate([tops, right])
+        low, high = np.concatenate([low, middle]), np.concatenate([middle, high])
     m0, m1 = p[labels == 0].mean(0), p[labels == 1].mean(0)
-    if (m0[0], m0[1]) > (m1[0], m1[1]):
-        labels = 1 - labels
-    return labels
+    return 1 - labels if (m0[0], m0[1]) > (m1[0], m1[1]) else labels
 
 
 def _assign(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(TIME, ignore_index=True)  # the seeded restarts draw by position
+    pdf = pdf.sort_values(TIME, ignore_index=True)  # equal splits are told apart by position
     p = pdf[["lag_1", "lag_2"]].to_numpy(dtype=float)
     if len(np.unique(p, axis=0)) < 2:
         return pdf.iloc[:0]

@@ -83,3 +83,8 @@ def assert_same_rows(spark_df, expected: tuple[list[str], list[tuple]], key: lis
     for ra, rb in zip(a, b):
         for c, x, y in zip(names, ra, rb):
             assert _close(x, y, tol), f"column {c}: spark {x!r} vs oracle {y!r}\n{ra}\n{rb}"
+
+
+def cluster_cost(points, labels) -> float:
+    """Squared distances of points to the means of their clusters, 0 and 1."""
+    return sum(((own - own.mean(axis=0)) ** 2).sum() for own in (points[labels == 0], points[labels == 1]) if len(own))

@@ -17,6 +17,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from frames import cluster_cost
 from quantfold.functions import cell_solvers
 from quantfold.operators import classifiers, clustering, naive_bayes, splits
 from quantfold.operators.crossover import top_parameters
@@ -243,6 +244,31 @@ def test_cluster_days_match_direct_two_means(spark):
         np.testing.assert_array_equal(g["cluster"].to_numpy(), want)
 
 
+def test_two_means_find_the_optimum():
+    rng = np.random.default_rng(9)
+    for _ in range(60):  # against every partition
+        p = rng.integers(-3, 4, (rng.integers(2, 10), 2)).astype(float)
+        if len(np.unique(p, axis=0)) < 2:
+            continue
+        parts = [np.array([m >> i & 1 for i in range(len(p))]) for m in range(1, 2 ** len(p) - 1)]
+        assert cluster_cost(p, clustering.two_means(p)) == pytest.approx(min(cluster_cost(p, x) for x in parts), rel=1e-9, abs=1e-9)
+    for p in (rng.normal(size=(200, 2)) / 100, rng.standard_t(3, (200, 2)), rng.normal(size=(200, 2)) * [1, 3]):
+        # Against every split by a line: one on either side of each direction in which two points swap.
+        i, j = np.triu_indices(len(p), 1)
+        gap = p[i] - p[j]
+        angles = np.arctan2(gap[:, 1], gap[:, 0]) + np.pi / 2
+        best = np.inf
+        for at in range(0, len(angles), 2000):
+            for side in (-1e-9, 1e-9):
+                turn = angles[at:at + 2000] + side
+                order = np.argsort(np.stack([np.cos(turn), np.sin(turn)], axis=1) @ p.T, axis=1)
+                sums = np.cumsum(p[order], axis=1)[:, :-1]
+                k = np.arange(1, len(p))
+                gain = (sums ** 2).sum(2) / k + ((p.sum(0) - sums) ** 2).sum(2) / (len(p) - k)
+                best = min(best, (p ** 2).sum() - gain.max())
+        assert cluster_cost(p, clustering.two_means(p)) <= best * (1 + 1e-9)
+
+
 def test_rounding_is_judged_on_the_exact_value(spark):
     from decimal import ROUND_HALF_EVEN, Decimal
     from quantfold.functions.columns import half_even

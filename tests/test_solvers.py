@@ -12,9 +12,10 @@ import itertools
 import numpy as np
 import pytest
 
+from frames import cluster_cost
 from quantfold.functions import cell_solvers as cs
 from quantfold.functions import networks
-from quantfold.operators.clustering import _cost, two_means
+from quantfold.operators.clustering import two_means
 
 
 def _cells(rows_x: np.ndarray, rows_y: np.ndarray):
@@ -155,11 +156,11 @@ def test_two_means_matches_exhaustive_search(seed):
     rng = np.random.default_rng(seed)
     p = rng.normal(size=(11, 2))
     p[3] = p[4]  # coinciding points
-    best = min(_cost(p, np.array([0] + list(bits)))
+    best = min(cluster_cost(p, np.array([0] + list(bits)))
                for bits in itertools.product((0, 1), repeat=len(p) - 1)
                if 0 < sum(bits) < len(p))
     labels = two_means(p)
-    assert _cost(p, labels) == pytest.approx(best, rel=1e-12)
+    assert cluster_cost(p, labels) == pytest.approx(best, rel=1e-12)
     # Cluster 1 has the larger mean first lag.
     assert p[labels == 1, 0].mean() >= p[labels == 0, 0].mean()
 
