@@ -8,6 +8,9 @@ Everything is built-in column functions, and each text is judged in its row.
 
 from __future__ import annotations
 
+from itertools import groupby
+from operator import itemgetter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +27,9 @@ def hints(rules: list[tuple[str, int, str, str]]) -> str:
     """A pattern for the keywords in a raw text: one without any of them can match no rule."""
     gap = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
     keywords = sorted({keyword for _, _, keyword, _ in rules} | set(PHRASES))
-    return r"(?i)(?<![0-9a-z\x{80}-\x{10FFFF}])(?:" + "|".join(k.replace(" ", gap) for k in keywords) + ")"
+    # Grouped by first letter, so that most words are settled by one look each.
+    starts = [f"{first}(?:{'|'.join(k[1:].replace(' ', gap) for k in own)})" for first, own in groupby(keywords, itemgetter(0))]
+    return r"(?i)(?<![0-9a-z\x{80}-\x{10FFFF}])(?:" + "|".join(starts) + ")"
 
 
 def spans(words: Column, pattern: Column) -> Column:
