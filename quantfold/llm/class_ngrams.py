@@ -19,11 +19,12 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantfold.session import job_folder, staged
@@ -34,6 +35,7 @@ END = b" "  # ends every text; no word holds a space
 END_KEY = np.uint64(xxhash.xxh3_64_intdigest(END))
 PACK = 1_000_000  # tokens
 GROUP = 25_000  # words that are decided on together
+SLICE = 1_000  # of them, so many have their counts at hand at once
 FREQUENT = 20_000  # a frequent word of a pack makes up one in so many of its tokens
 LOWEST = 1024  # so many of the lowest fingerprints tell how many words there are
 SETTLED = 0.01  # rounds end when moving every word once adds less to a token's log likelihood
@@ -67,6 +69,39 @@ def unpacked(data: bytes, count: int) -> np.ndarray:
     return codes.view("<u4").ravel()
 
 
+def narrow(numbers: np.ndarray) -> bytes:
+    """Whole numbers in as few bytes each as the largest needs."""
+    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0)))).tobytes()
+
+
+def widened(data: bytes, count: int) -> np.ndarray:
+    return np.frombuffer(data, f"<u{len(data) // max(1, count) or 1}")
+
+
+def as_steps(places: np.ndarray) -> bytes:
+    """Rising places as the steps between them, which mostly fit a byte."""
+    return narrow(np.diff(places, prepend=0))
+
+
+def from_steps(data: bytes, count: int) -> np.ndarray:
+    return np.cumsum(widened(data, count), dtype=np.int64)
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Frees shuffle files when the job that wrote them ends, not when the driver next collects its garbage.
+
+    Every round writes its result to a table, so no later job reads them.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def pack_texts(docs: DataFrame) -> DataFrame:
     """Packs of texts as word numbers, training texts first.
 
@@ -226,11 +261,12 @@ def packs_of(batches) -> Iterator[Pack]:
             row = {name: batch[name][k].as_py() for name in batch.schema.names}
             known = sorted(row.pop("known"), key=lambda x: x["part"])
 
-            def joined(name, kind, known=known):
-                return np.frombuffer(b"".join(x.get(name) or b"" for x in known), kind)
+            def joined(name, read, known=known):
+                return np.concatenate([read(x[name], x["words"]) for x in known if x[name]] or [np.zeros(0, np.int64)])
 
-            yield Pack(row, joined("place", "<u4"), np.cumsum([0, *[len(x["place"]) // 4 for x in known]]),
-                       [x["part"] for x in known], joined("classes", "<u2"), joined("totals", "<i8"),
+            yield Pack(row, joined("place", from_steps), np.cumsum([0, *[x["words"] for x in known]]),
+                       [x["part"] for x in known], joined("classes", widened).astype(np.int32),
+                       joined("totals", widened).astype(np.int64),
                        unpacked(row.pop("tokens"), row["n_tokens"]))
 
 
@@ -269,7 +305,7 @@ def in_groups(rows: DataFrame, decide, schema: str) -> DataFrame:
     return map_texts(rows.repartition("part").sortWithinPartitions("part"), run, schema)
 
 
-KNOWN = "pack bigint, part int, place binary, classes binary, totals binary, sums array<bigint>"
+KNOWN = "pack bigint, part int, words int, place binary, classes binary, totals binary, sums array<bigint>"
 
 
 def vocabulary(packs: DataFrame, parts: int, first: np.ndarray, first_of: np.ndarray, classes: int) -> DataFrame:
@@ -294,27 +330,36 @@ def vocabulary(packs: DataFrame, parts: int, first: np.ndarray, first_of: np.nda
         keys = [np.frombuffer(r["keys"], np.uint64) for r in rows]
         distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
         n = np.bincount(place, np.frombuffer(b"".join(r["n"] for r in rows), "<u4"), len(distinct)).astype("<i8")
-        of = looked_up(distinct, first[order], first_of[order], classes).astype("<u2")
-        yield {"pack": [None], "part": [part], "place": [None], "classes": [None], "totals": [None],
+        of = looked_up(distinct, first[order], first_of[order], classes)
+        yield {"pack": [None], "part": [part], "words": [None], "place": [None], "classes": [None], "totals": [None],
                "sums": [[int((n > 0).sum()), int((n == 1).sum()), int(n.sum())]]}
         at = 0
         for row, own in zip(rows, keys, strict=True):
             here = place[at:at + len(own)]
             at += len(own)
-            yield {"pack": [row["pack"]], "part": [part], "place": [here.astype("<u4").tobytes()],
-                   "classes": [of[here].tobytes()], "totals": [n[here].tobytes()], "sums": [None]}
+            yield {"pack": [row["pack"]], "part": [part], "words": [len(own)], "place": [as_steps(here)],
+                   "classes": [narrow(of[here])], "totals": [narrow(n[here])], "sums": [None]}
 
     sent = map_texts(packs.select("pack", "keys", "n"), send, "part int, pack bigint, keys binary, n binary")
     return staged(packs.sparkSession, in_groups(sent, decide, KNOWN), "lm-words")
 
 
-def neighbours(packs: DataFrame, classes: int) -> DataFrame:
-    """For each group of words and pack: which classes stand beside each word.
+def on_turn(place: np.ndarray, of: np.ndarray, classes: int, turn: int, turns: int) -> np.ndarray:
+    """Which words may move: those without a class, and of the others one in ``turns``.
+
+    Words that moved together could undo each other's gain.
+    """
+    return (of >= classes) | (place % turns == turn % turns)
+
+
+def neighbours(packs: DataFrame, classes: int, turn: int, turns: int) -> DataFrame:
+    """For each group of words and pack: which classes stand beside each word on turn.
 
     Words that are rare in a pack list the class after and before each place;
     of the others only counts by class travel.
     """
     width = classes + 1
+    bits = width.bit_length()
     kind = "u1" if width < 256 else "<u2"
 
     def run(batches):
@@ -323,11 +368,14 @@ def neighbours(packs: DataFrame, classes: int) -> DataFrame:
             near = np.concatenate([[0], pack.of[stream], [classes]], dtype=np.int32, casting="unsafe")
             before, after = near[:-2], near[2:]
             times = np.bincount(stream, minlength=len(pack.of))
-            often = times > 255
-            rare = np.flatnonzero(~often[stream])
-            rare = rare[np.argsort(stream[rare], kind="stable")]
-            starts = np.cumsum(np.append(0, np.where(often, 0, times)))
-            next_to = after[rare].astype(kind), before[rare].astype(kind)
+            moving = on_turn(pack.place, pack.of, classes, turn, turns)
+            often = moving & (times > 255)
+            times = np.where(moving & ~often, times, 0)
+            rare = np.flatnonzero((times > 0)[stream])
+            # Sorted as one number each: the word, then the classes beside it.
+            places = np.sort(stream[rare].astype(np.int64) << 2 * bits | after[rare] << bits | before[rare])
+            next_to = (places >> bits & (1 << bits) - 1).astype(kind), (places & (1 << bits) - 1).astype(kind)
+            starts = np.cumsum(np.append(0, times))
 
             words = np.flatnonzero(often)
             here = np.flatnonzero(often[stream])
@@ -339,15 +387,16 @@ def neighbours(packs: DataFrame, classes: int) -> DataFrame:
             ends = np.searchsorted(word, pack.cuts)
             for k, part in enumerate(pack.groups):
                 own, some = slice(pack.cuts[k], pack.cuts[k + 1]), slice(ends[k], ends[k + 1])
-                places = slice(starts[own.start], starts[own.stop])
-                yield {"part": [part], "pack": [pack.row["pack"]], "place": [pack.place[own].tobytes()],
-                       "classes": [pack.of[own].tobytes()], "times": [np.where(often, 0, times)[own].astype("u1").tobytes()],
-                       "after": [next_to[0][places].tobytes()], "before": [next_to[1][places].tobytes()],
-                       "often": [pack.place[word[some]].tobytes()], "side": [side[some].astype("<u2").tobytes()],
+                own_places = slice(starts[own.start], starts[own.stop])
+                yield {"part": [part], "pack": [pack.row["pack"]], "words": [own.stop - own.start],
+                       "place": [as_steps(pack.place[own])], "classes": [narrow(pack.of[own])],
+                       "times": [times[own].astype("u1").tobytes()],
+                       "after": [next_to[0][own_places].tobytes()], "before": [next_to[1][own_places].tobytes()],
+                       "often": [pack.place[word[some]].astype("<u4").tobytes()], "side": [side[some].astype("<u2").tobytes()],
                        "count": [table[seen[some]].astype("<u4").tobytes()]}
 
-    return map_texts(packs, run, "part int, pack bigint, place binary, classes binary, times binary, after binary, "
-                                 "before binary, often binary, side binary, count binary")
+    return map_texts(packs, run, "part int, pack bigint, words int, place binary, classes binary, times binary, "
+                                 "after binary, before binary, often binary, side binary, count binary")
 
 
 def best_classes(table: np.ndarray, counts: np.ndarray, of: np.ndarray) -> np.ndarray:
@@ -393,21 +442,23 @@ def moved_words(sent: DataFrame, table: np.ndarray, turn: int, turns: int) -> Da
         def joined(name, of_kind):
             return np.frombuffer(b"".join(r[name] for r in rows), of_kind)
 
-        place = joined("place", "<u4")
+        places = [from_steps(r["place"], r["words"]) for r in rows]
+        place = np.concatenate(places)
         of = np.empty(int(place.max()) + 1, np.int64)
-        of[place] = joined("classes", "<u2")
-        start = np.repeat(place.astype(np.int64) * (2 * width), joined("times", "u1"))
+        of[place] = np.concatenate([widened(r["classes"], r["words"]) for r in rows])
+        start = np.repeat(place * (2 * width), joined("times", "u1"))
         counts = np.bincount(np.concatenate([start + joined("after", kind), start + width + joined("before", kind)]),
-                             minlength=len(of) * 2 * width).astype(np.float32)
-        np.add.at(counts, joined("often", "<u4").astype(np.int64) * (2 * width) + joined("side", "<u2"),
-                  joined("count", "<u4").astype(np.float32))
-        new = best_classes(table, counts.reshape(len(of), -1), of)
-        # Words that moved together could undo each other's gain, so placed words take turns.
-        waits = (of < classes) & (np.arange(len(of)) % turns != turn % turns)
-        new = np.where(waits, of, new).astype("<u2")
-        for row in rows:
-            yield {"pack": [row["pack"]], "part": [part], "place": [row["place"]], "totals": [None], "sums": [None],
-                   "classes": [new[np.frombuffer(row["place"], "<u4")].tobytes()]}
+                             minlength=len(of) * 2 * width)
+        np.add.at(counts, joined("often", "<u4").astype(np.int64) * (2 * width) + joined("side", "<u2"), joined("count", "<u4"))
+        counts = counts.reshape(len(of), -1)
+        moving = np.flatnonzero(on_turn(np.arange(len(of)), of, classes, turn, turns))
+        new = of.copy()
+        for k in range(0, len(moving), SLICE):
+            some = moving[k:k + SLICE]
+            new[some] = best_classes(table, counts[some].astype(np.float32), of[some])
+        for row, own in zip(rows, places, strict=True):
+            yield {"pack": [row["pack"]], "part": [part], "words": [row["words"]], "place": [row["place"]],
+                   "totals": [None], "sums": [None], "classes": [narrow(new[own])]}
 
     return in_groups(sent, decide, KNOWN)
 
@@ -435,13 +486,13 @@ def cluster(packs: DataFrame, known: DataFrame, classes: int) -> DataFrame:
                     return known
         if known is not kept or best is None:
             kept, best = known, (fit, placed, table)
-        known = staged(packs.sparkSession, moved_words(neighbours(now, classes), table, turn, turns), "lm-classes")
+        known = staged(packs.sparkSession, moved_words(neighbours(now, classes, turn, turns), table, turn, turns), "lm-classes")
         turn += 1
 
 
 def informed(packs: DataFrame, *known: DataFrame) -> DataFrame:
     """Packs with what is known of their words; the packs stay where they are."""
-    fields = ["part", "place", "classes", "totals"]
+    fields = ["part", "words", "place", "classes", "totals"]
     rows = known[0].filter("pack IS NOT NULL").select("pack", *fields)
     for more in known[1:]:  # counts from another table
         rows = rows.drop("totals").join(more.filter("pack IS NOT NULL").select("pack", "part", "totals"), ["pack", "part"])
@@ -469,7 +520,8 @@ def score_texts(docs: DataFrame, seeds: int = 600, classes: int | None = None) -
      .write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "pack")
      .option("path", job_folder(spark, "lm-packs")).saveAsTable(name))
     try:
-        return score_packs(spark.table(name), seeds, classes)
+        with shuffles_freed(spark):
+            return score_packs(spark.table(name), seeds, classes)
     finally:
         spark.sql(f"DROP TABLE {name}")
 

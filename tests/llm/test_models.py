@@ -101,6 +101,13 @@ def test_any_word_moves_to_the_class_that_suits_it():
     assert (new[1:] == group[1:]).all()
 
 
+def test_places_and_numbers_survive_packing():
+    for numbers in ([], [0], [3, 4, 260, 70_000], [255], [256, 257]):
+        numbers = np.array(numbers, np.int64)
+        assert class_ngrams.from_steps(class_ngrams.as_steps(numbers), len(numbers)).tolist() == numbers.tolist()
+        assert class_ngrams.widened(class_ngrams.narrow(numbers), len(numbers)).tolist() == numbers.tolist()
+
+
 def test_exchange_finds_words_used_alike():
     rng = np.random.default_rng(4)
     group = np.array([0, *rng.integers(1, 3, 40)])
