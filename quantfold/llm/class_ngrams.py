@@ -35,7 +35,7 @@ END = b" "  # ends every text; no word holds a space
 END_KEY = np.uint64(xxhash.xxh3_64_intdigest(END))
 PACK = 1_000_000  # tokens
 GROUP = 25_000  # words that are decided on together
-SLICE = 1_000  # of them, so many have their counts at hand at once
+SLICE = 2_000  # of them, so many have their counts at hand at once
 FREQUENT = 20_000  # a frequent word of a pack makes up one in so many of its tokens
 LOWEST = 1024  # so many of the lowest fingerprints tell how many words there are
 SETTLED = 0.01  # rounds end when moving every word once adds less to a token's log likelihood
@@ -446,16 +446,18 @@ def moved_words(sent: DataFrame, table: np.ndarray, turn: int, turns: int) -> Da
         place = np.concatenate(places)
         of = np.empty(int(place.max()) + 1, np.int64)
         of[place] = np.concatenate([widened(r["classes"], r["words"]) for r in rows])
-        start = np.repeat(place * (2 * width), joined("times", "u1"))
+        moving = on_turn(np.arange(len(of)), of, classes, turn, turns)
+        row_of = (np.cumsum(moving) - 1) * (2 * width)  # where the counts of each moving word start
+        moving = np.flatnonzero(moving)
+        start = np.repeat(row_of[place], joined("times", "u1"))
         counts = np.bincount(np.concatenate([start + joined("after", kind), start + width + joined("before", kind)]),
-                             minlength=len(of) * 2 * width)
-        np.add.at(counts, joined("often", "<u4").astype(np.int64) * (2 * width) + joined("side", "<u2"), joined("count", "<u4"))
-        counts = counts.reshape(len(of), -1)
-        moving = np.flatnonzero(on_turn(np.arange(len(of)), of, classes, turn, turns))
+                             minlength=len(moving) * 2 * width)
+        np.add.at(counts, row_of[joined("often", "<u4")] + joined("side", "<u2"), joined("count", "<u4"))
+        counts = counts.reshape(len(moving), 2 * width)
         new = of.copy()
         for k in range(0, len(moving), SLICE):
             some = moving[k:k + SLICE]
-            new[some] = best_classes(table, counts[some].astype(np.float32), of[some])
+            new[some] = best_classes(table, counts[k:k + SLICE].astype(np.float32), of[some])
         for row, own in zip(rows, places, strict=True):
             yield {"pack": [row["pack"]], "part": [part], "words": [row["words"]], "place": [row["place"]],
                    "totals": [None], "sums": [None], "classes": [narrow(new[own])]}
