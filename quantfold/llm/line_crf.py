@@ -8,6 +8,7 @@ the text.  Only the look of the text counts, never its id, language or source.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from .text import as_bytes, map_texts
 
 N_LOOKS = 11
+PADDED = 100_000  # lines that texts take side by side, blank ones that fill them up included
 KINDS = np.zeros((5, 256), np.float32)  # upper, letter, digit, symbol, other mark
 KINDS[0, 65:91] = KINDS[1, 65:91] = KINDS[1, 97:123] = KINDS[1, 128:] = 1
 KINDS[2, 48:58] = 1
@@ -58,14 +60,24 @@ class Field(NamedTuple):
     moves: np.ndarray    # log potential of (label, next label); 0 is bad, 1 good
 
 
+def side_by_side(sizes: list[int]) -> Iterator[list[int]]:
+    """Groups of texts of similar length, so that padding them to the longest stays small."""
+    some: list[int] = []
+    for k in sorted(range(len(sizes)), key=sizes.__getitem__):
+        if some and (len(some) == 256 or (len(some) + 1) * sizes[k] > PADDED):
+            yield some
+            some = []
+        some.append(k)
+    if some:
+        yield some
+
+
 def marginals(field: Field, texts: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
     """Per text the probability of each line to be good, and the expected label pairs of all."""
     results: list = [None] * len(texts)
     pairs = np.zeros((2, 2))
     move = np.exp(field.moves)
-    order = sorted(range(len(texts)), key=lambda k: len(texts[k]))
-    for at in range(0, len(order), 256):  # texts of similar length run side by side
-        some = order[at:at + 256]
+    for some in side_by_side([len(text) for text in texts]):
         length = np.array([len(texts[k]) for k in some])
         score = np.zeros((length.max(), len(some), 2))
         for column, k in enumerate(some):

@@ -80,6 +80,18 @@ class Cascade:
         return answer
 
 
+def host_and_parents(host: Column, listed: list[str]) -> Column:
+    """The host and the domains above it, without names of more labels than any listed one has.
+
+    Those can't be listed, and a host of thousands of labels has as many.
+    """
+    most = max((name.count(".") + 1 for name in listed), default=1)
+    labels = F.split(host, r"\.")
+    first = F.greatest(F.lit(1), F.size(labels) - F.lit(most - 1))
+    return F.transform(F.sequence(first, F.size(labels)), lambda i: F.array_join(
+        F.slice(labels, i, F.lit(most)), "."))
+
+
 def filter_urls(pages: DataFrame, rules: dict[str, str] = RULES, unwanted: str = UNWANTED,
                 blocked_hosts: Iterable[str] = BLOCKED_HOSTS) -> DataFrame:
     """``page_id, url, host, path, rule, verdict`` for every row of ``pages``.
@@ -97,9 +109,7 @@ def filter_urls(pages: DataFrame, rules: dict[str, str] = RULES, unwanted: str =
         F.translate(F.regexp_extract(url, part, 1), A_TO_Z, A_TO_Z.lower()).alias("host"),
         F.regexp_extract(url, part, 2).alias("path"))
 
-    labels = F.split("host", r"\.")
-    above = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(
-        F.slice(labels, i, F.size(labels)), "."))
+    above = host_and_parents(F.col("host"), [rule[:rule.index("/")] for rule in rules])
     lengths = sorted({len(rule) - rule.index("/") for rule in rules}, reverse=True)
     starts = F.filter(F.array(*[F.when(F.length("path") >= n, F.substring("path", 1, n))
                                 for n in lengths]), lambda start: start.isNotNull())
@@ -115,9 +125,7 @@ def filter_urls(pages: DataFrame, rules: dict[str, str] = RULES, unwanted: str =
     listed = [verdict[0] + rule for rule, verdict in rules.items()]
     host = F.substring("key", 2, 1 << 30)
     blocked = [h.lower() for h in blocked_hosts]
-    parts = F.split(host, r"\.")
-    parents = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.array_join(
-        F.slice(parts, i, F.size(parts)), "."))
+    parents = host_and_parents(host, blocked)
     bad_host = F.col("key").startswith("h") & (
         host.rlike(unwanted) | F.exists(parents, lambda h: h.isin(blocked)))
     universe = staged(pages.sparkSession, keys.withColumn(

@@ -46,6 +46,14 @@ def test_quality_without_labels(spark):
     assert [r.score for r in line_crf.score_quality(df, None).collect()] == [0.5]
 
 
+def test_a_text_of_many_lines_stands_alone():
+    sizes = [3] * 600 + [50_000, 40_000, 200_000, 0]
+    groups = list(line_crf.side_by_side(sizes))
+    assert sorted(k for some in groups for k in some) == list(range(len(sizes)))
+    assert all(len(some) == 1 or len(some) * max(sizes[k] for k in some) <= line_crf.PADDED for some in groups)
+    assert len(groups) <= 6
+
+
 def test_marginals_match_all_label_sequences():
     rng = np.random.default_rng(2)
     field = line_crf.Field(rng.normal(size=3), rng.normal(size=(2, 2)))

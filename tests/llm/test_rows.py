@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -194,6 +195,16 @@ def test_url_rules_match_a_plain_search(spark):
     assert url_filter.filter_urls(df.limit(0)).count() == 0
 
 
+def test_hosts_of_very_many_labels(spark):
+    deep = "a." * 12_000
+    hosts = [deep + "www.example.net", deep + "example.com", deep + "pornhub.com", deep + "example.org"]
+    df = spark.createDataFrame([(k, f"https://{h}/de/x") for k, h in enumerate(hosts)], "page_id int, url string")
+    start = time.monotonic()
+    got = {r.page_id: (r.rule, r.verdict) for r in url_filter.filter_urls(df).collect()}
+    assert got == {0: ("net/", "block"), 1: ("example.com/de/", "block"), 2: (None, "block"), 3: (None, "allow")}
+    assert time.monotonic() - start < 30
+
+
 def test_hosts_of_every_unwanted_category_are_blocked(spark):
     words = [w.replace("?", "") for ws in host_lists.WORDS.values() for w in ws.split()]
     bad = [f"{w}-7.example.org" for w in words] + [
