@@ -8,8 +8,11 @@ sets, in steps that never write out all pairs of a group:
 1. equal sets become one node;
 2. inside each shared band, short sketches link nodes that may be similar
    (a spanning forest, not all pairs), which gives families;
-3. inside each family, full sets decide; big families are dealt out as pairs
-   of blocks, so every pair of texts meets in some task.
+3. inside each family, full sets decide.
+
+A big band or family is compared in blocks that share a few members.  Mostly
+that links all of it; only nodes which are still apart meet the other blocks,
+so a family of near copies costs time in proportion to its size.
 
 The links that remain are spanning forests too; their connected components
 are those of the complete similarity graph.
@@ -23,7 +26,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quantfold.session import staged
@@ -32,6 +35,7 @@ from .components import connected_components
 from .text import WordHashes, as_bytes, map_texts, windows
 
 SKETCH = 96  # one byte for each of the first signature values
+SHARED = 32  # nodes that all blocks of a big group have in common, on average
 
 
 def shingle_set(text: bytes, size: int, hashes: WordHashes) -> np.ndarray:
@@ -95,19 +99,71 @@ def by_slot(batches) -> Iterator[pa.Table]:
         yield held
 
 
+def to_slots(rows: DataFrame, key: str, slots: Column) -> DataFrame:
+    """``node`` and what it carries, once for each of the ``slots`` of its ``key``."""
+    return (rows.withColumn("slot", F.explode(F.transform(slots, lambda s: F.xxhash64(key, s))))
+            .drop(key, "members", "main", "mains", "rests").repartition("slot").sortWithinPartitions("slot"))
+
+
+def block_of(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("node", F.lit(1)), blocks)
+
+
 def deal(rows: DataFrame, key: str, block: int) -> DataFrame:
-    """Bring the ``members`` of each ``key`` together, big groups as pairs of blocks.
+    """Every node to one block of its ``key``, and some ``SHARED`` nodes of each key to all its blocks."""
+    blocks = F.ceil(F.col("members") / block)
+    shared = F.pmod(F.xxhash64("node", F.lit(2)), F.ceil(F.col("members") / SHARED)) == 0
+    return to_slots(rows, key, F.when(shared, F.sequence(F.lit(0).cast("bigint"), blocks - 1))
+                    .otherwise(F.array(block_of(blocks))))
+
+
+def apart(crowd: DataFrame, links: DataFrame, key: str, block: int) -> DataFrame:
+    """The nodes of keys that ``links`` leave in several parts.
 
-    A group of ``k`` blocks makes ``k * (k - 1) / 2`` slots, each with two of
-    them, so any two members share a slot and no slot exceeds two blocks.
+    ``crowd`` holds ``key`` and ``node``.  ``main`` marks the largest part of a
+    key; ``mains`` and ``rests`` count the blocks of that part and of all others.
     """
-    blocks = F.ceil(F.col("members") / block)
-    mine = F.pmod(F.xxhash64("node", F.lit(1)), blocks)
-    slots = F.when(blocks == 1, F.array(F.xxhash64(key))).otherwise(F.transform(
-        F.filter(F.sequence(F.lit(0), blocks - 1), lambda other: other != mine),
-        lambda other: F.xxhash64(key, F.least(mine, other), F.greatest(mine, other))))
-    return (rows.withColumn("slot", F.explode(slots)).drop("members", key)
-            .repartition("slot").sortWithinPartitions("slot"))
+    known = connected_components(links.join(crowd.select(F.col("node").alias("a")).distinct(), "a", "left_semi"))
+    parts = crowd.select(key, "node").join(known.select("node", F.col("root").alias("part")), "node", "left")
+    parts = parts.withColumn("part", F.coalesce("part", "node"))
+    largest = parts.groupBy(key, "part").agg(F.count("*").alias("n")).groupBy(key).agg(
+        F.max(F.struct("n", "part")).alias("top"), F.sum("n").alias("total")).filter("total > top.n")
+    return parts.join(largest, key).select(
+        key, "node", (F.col("part") == F.col("top.part")).alias("main"), F.ceil(F.col("top.n") / block).alias("mains"),
+        F.ceil((F.col("total") - F.col("top.n")) / block).alias("rests"))
+
+
+def deal_apart(rows: DataFrame, key: str) -> DataFrame:
+    """All blocks of a key's smaller parts to each other and to every block of its largest part."""
+    mains, rests, first = F.col("mains"), F.col("rests"), F.lit(0).cast("bigint")
+    mine = block_of(F.when(F.col("main"), mains).otherwise(rests))
+    # Slots number the pairs (main block, rest block), then the pairs of two rest blocks.
+    with_rests = F.transform(F.sequence(first, rests - 1), lambda r: mine * rests + r)
+    with_mains = F.transform(F.sequence(first, mains - 1), lambda m: m * rests + mine)
+    others = F.filter(F.sequence(first, rests - 1), lambda r: r != mine)
+    among = F.transform(others, lambda r: (mains + F.least(r, mine)) * rests + F.greatest(r, mine))
+    return to_slots(rows, key, F.when(F.col("main"), with_rests).otherwise(F.concat(with_mains, among)))
+
+
+def links_within(rows: DataFrame, sizes: DataFrame, key: str, block: int, link) -> DataFrame:
+    """Links ``a, b`` that connect what ``link`` finds connected among the nodes of each ``key``.
+
+    ``rows`` holds ``key``, ``node`` and what ``link`` compares; ``sizes`` the
+    ``members`` of each key.
+    """
+    spark = rows.sparkSession
+
+    def compare(dealt: DataFrame) -> DataFrame:
+        return staged(spark, map_texts(dealt, lambda batches: edges_of(by_slot(batches), link),
+                                       "a binary, b binary").distinct(), "near-links")
+
+    links = compare(deal(rows.join(sizes, key), key, block))
+    big = sizes.filter(F.col("members") > block)
+    if big.isEmpty():
+        return links
+    crowd = staged(spark, rows.select(key, "node").join(big, key), "near-crowds")
+    left = staged(spark, apart(crowd, links, key, block), "near-apart")
+    return links.unionByName(compare(deal_apart(rows.join(left, [key, "node"]), key)))
 
 
 def edges_of(groups: Iterator[pa.Table], link) -> Iterator[dict]:
@@ -165,8 +221,9 @@ def similar_sets(docs: DataFrame, marks: DataFrame, size: int, percent: int, blo
         F.min("doc_id").alias("doc"), F.first("bands").alias("bands"),
         F.first("sketch").alias("sketch")), "near-nodes")
     banded = nodes.select("node", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("members")).filter("members > 1")
-    met = banded.join(shared, "band").join(nodes.select("node", "sketch"), "node")
+    shared = staged(spark, banded.groupBy("band").agg(F.count("*").alias("members")).filter("members > 1"),
+                    "near-bands")
+    met = banded.join(shared.select("band"), "band").join(nodes.select("node", "sketch"), "node")
     # Five standard deviations of the sketch's estimate below the threshold.
     share = percent / 100
     least = SKETCH * (share - 5 * math.sqrt(share * (1 - share) / SKETCH))
@@ -175,47 +232,42 @@ def similar_sets(docs: DataFrame, marks: DataFrame, size: int, percent: int, blo
         sketches = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH)
         return forest(len(sketches), lambda i, left: (sketches[left] == sketches[i]).sum(axis=1) >= least)
 
-    maybe = staged(spark, map_texts(deal(met, "band", 4096),
-                                    lambda batches: edges_of(by_slot(batches), may_be_similar),
-                                    "a binary, b binary").distinct(), "near-candidates")
-    family = staged(spark, connected_components(maybe), "near-families")
-    sizes = family.groupBy("root").agg(F.count("*").alias("members"))
-    members = family.join(sizes, "root").join(nodes.select("node", "doc"), "node")
+    maybe = links_within(met, shared, "band", 16 * block, may_be_similar)
+    family = staged(spark, connected_components(maybe).withColumnRenamed("root", "family"), "near-families")
+    sizes = family.groupBy("family").agg(F.count("*").alias("members"))
+    members = family.join(nodes.select("node", "doc"), "node")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), as_bytes("text").alias("text"))
     full = members.join(texts, F.col("doc").eqNullSafe(F.col("doc_id"))).drop("doc", "doc_id")
 
-    def confirm(batches):
-        hashes = WordHashes()
-
-        def are_similar(group):
-            hashes.trim()
-            sets = [shingle_set(text.as_py(), size, hashes) for text in group["text"]]
-            # Ids may repeat over different texts; only the text a node stands for counts.
-            for k, node in enumerate(group["node"]):
-                if hashlib.blake2b(sets[k].tobytes(), digest_size=16).digest() != node.as_py():
-                    sets[k] = np.empty(0, np.uint64)
-            counts = np.array([len(s) for s in sets])
-            codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
-            ends = np.cumsum(counts)
-            mine = np.zeros(codes.max(initial=0) + 1, bool)
-
-            def linked(i, left):
-                own = codes[ends[i] - counts[i]:ends[i]]
-                mine[own] = True
-                near = np.minimum(counts[left], counts[i]) * 100 >= percent * np.maximum(counts[left], counts[i])
-                near &= (counts[left] > 0) & (counts[i] > 0)
-                for k in np.flatnonzero(near):
-                    j = left[k]
-                    both = np.count_nonzero(mine[codes[ends[j] - counts[j]:ends[j]]])
-                    near[k] = 100 * both >= percent * (counts[i] + counts[j] - both)
-                mine[own] = False
-                return near
-
-            return forest(len(sets), linked)
-
-        return edges_of(by_slot(batches), are_similar)
-
-    return map_texts(deal(full, "root", block), confirm, "a binary, b binary")
+    hashes = WordHashes()
+
+    def are_similar(group):
+        hashes.trim()
+        sets = [shingle_set(text.as_py(), size, hashes) for text in group["text"]]
+        # Ids may repeat over different texts; only the text a node stands for counts.
+        for k, node in enumerate(group["node"]):
+            if hashlib.blake2b(sets[k].tobytes(), digest_size=16).digest() != node.as_py():
+                sets[k] = np.empty(0, np.uint64)
+        counts = np.array([len(s) for s in sets])
+        codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+        ends = np.cumsum(counts)
+        mine = np.zeros(codes.max(initial=0) + 1, bool)
+
+        def linked(i, left):
+            own = codes[ends[i] - counts[i]:ends[i]]
+            mine[own] = True
+            near = np.minimum(counts[left], counts[i]) * 100 >= percent * np.maximum(counts[left], counts[i])
+            near &= (counts[left] > 0) & (counts[i] > 0)
+            for k in np.flatnonzero(near):
+                j = left[k]
+                both = np.count_nonzero(mine[codes[ends[j] - counts[j]:ends[j]]])
+                near[k] = 100 * both >= percent * (counts[i] + counts[j] - both)
+            mine[own] = False
+            return near
+
+        return forest(len(sets), linked)
+
+    return links_within(full, sizes, "family", block, are_similar)
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,

@@ -55,6 +55,23 @@ def test_groups_match_all_pairs(spark):
     assert near_dedup.near_duplicates(df.limit(0)).count() == 0
 
 
+def test_a_large_family_is_not_compared_block_by_block(spark):
+    """Nodes of one key reach a bounded number of blocks; once linked, none is dealt again."""
+    block, sent = 256, {}
+    for members in (4_000, 16_000):
+        rows = spark.range(members).selectExpr("1 AS family", "cast(lpad(id, 9, '0') AS binary) AS node", f"{members}L AS members")
+        sent[members] = near_dedup.deal(rows, "family", block).count()
+        star = rows.selectExpr("node AS a", "cast('000000000' AS binary) AS b")
+        assert near_dedup.apart(rows, star, "family", block).isEmpty()
+        left = near_dedup.apart(rows, star.filter("int(string(a)) >= 10"), "family", block)
+        assert left.filter("NOT main").count() == 9  # nodes 1 to 9; node 0 is the star's centre
+        # They fit one block, so every other node meets them once.
+        dealt = near_dedup.deal_apart(left, "family")
+        assert dealt.select("node").distinct().count() == members
+        assert dealt.count() == members - 9 + 9 * -(-(members - 9) // block)
+    assert sent[16_000] < 1.5 * 16_000 and sent[4_000] < 1.5 * 4_000
+
+
 def test_components_of_long_chains(spark):
     rng = random.Random(2)
     edges = [(k, k + 1) for k in range(0, 60) if k % 20] + [(5, 5), (3, 2), (100, 7)]
