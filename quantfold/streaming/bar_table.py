@@ -15,8 +15,11 @@ resumes after the last committed batch.  Each micro-batch:
 1. aggregates its rows per (symbol, ts) (map-side combined);
 2. appends them to the stored state, which readers merge per day, so old
    history is neither rewritten nor at risk when the job stops;
-3. recomputes the derived per-symbol tables (daily returns, crossover
-   position changes) for the affected symbols only.
+3. recomputes the derived tables (daily returns, crossover position
+   changes) for the affected buckets of symbols only.
+
+All tables are cut into a fixed number of buckets by a hash of the symbol,
+so a batch writes as many files for a thousand symbols as for a million.
 
 No row is dropped for lateness: a revision of a day years old simply
 merges into that day's state.
@@ -26,17 +29,23 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
 from pyspark.sql.streaming import StreamingQuery
 
-from quantfold.functions.columns import is_valid_close, nan_to_null
+from quantfold.functions.columns import is_valid_close, nan_to_null, normalize_symbol
 from quantfold.operators import crossover, series
 from quantfold.operators.cleaning import normalized_feed
-from quantfold.session import ensure_checkpoint_dir
+from quantfold.session import staged
 from quantfold.sources.tables import BAR_COLUMNS, BAR_FEED_SCHEMA
 
-STATE_COLUMNS = ["symbol", "ts", "hi", "lo"]
+BUCKETS = 64  # part of the stored layout: a table keeps the number it was written with
+
+
+def bucket_of(symbol: Column) -> Column:
+    """The bucket of a symbol, numbered as ``repartition(BUCKETS, "symbol")`` deals its rows."""
+    return F.pmod(F.hash(symbol), F.lit(BUCKETS))
 
 
 def batch_state(feed: DataFrame) -> DataFrame:
@@ -63,29 +72,30 @@ def state_bars(state: DataFrame) -> DataFrame:
         F.timestamp_micros(F.col("hi.at")).alias("fetched_at"))
 
 
-def _write_by_symbol(df: DataFrame, path: str) -> None:
-    (df.repartition("symbol").sortWithinPartitions("symbol", "ts").write
-     .partitionBy("symbol").option("partitionOverwriteMode", "dynamic")
-     .mode("overwrite").parquet(path))
+def _bucketed(df: DataFrame) -> DataFrameWriter:
+    """A writer into the buckets; ``df`` is dealt by symbol, so a task has the rows of one of them."""
+    return df.sortWithinPartitions("bucket", "symbol", "ts").write.partitionBy("bucket")
 
 
 def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A symbol-partitioned table with its schema given, so tags stay strings."""
+    """A stored table with its schema given, the bucket last."""
     return spark.read.schema(schema).parquet(path)
 
 
 STATE_SCHEMA_DDL = (
-    "ts DATE, "
+    "symbol STRING, ts DATE, "
     "hi STRUCT<at: BIGINT, row: STRUCT<symbol: STRING, open: DOUBLE, high: DOUBLE, low: DOUBLE, "
     "close: DOUBLE, volume: BIGINT, adj_close: DOUBLE, run_id: BIGINT, source_file: STRING>>, "
     "lo STRUCT<at: BIGINT, row: STRUCT<symbol: STRING, open: DOUBLE, high: DOUBLE, low: DOUBLE, "
     "close: DOUBLE, volume: BIGINT, adj_close: DOUBLE, run_id: BIGINT, source_file: STRING>>, "
-    "symbol STRING")
+    "bucket INT")
 
 
-def read_state(spark: SparkSession, root: str) -> DataFrame:
-    """The stored batches' states, merged per (symbol, ts)."""
+def read_state(spark: SparkSession, root: str, buckets: list[int] | None = None) -> DataFrame:
+    """The stored batches' states, merged per (symbol, ts); of some buckets only if given."""
     stored = read_table(spark, f"{root}/state", STATE_SCHEMA_DDL)
+    if buckets is not None:
+        stored = stored.where(F.col("bucket").isin(buckets))
     return stored.groupBy("symbol", "ts").agg(F.max("hi").alias("hi"), F.min("lo").alias("lo"))
 
 
@@ -101,11 +111,7 @@ def daily_returns_table(prices: DataFrame) -> DataFrame:
 
 
 def crossover_days(prices: DataFrame) -> DataFrame:
-    """Every positioned day with its previous position and a change flag.
-
-    Keeping unchanged days too means a symbol's partition is never empty,
-    so a withdrawn alert is replaced rather than left behind.
-    """
+    """Every positioned day with its previous position and a change flag."""
     sig = crossover.crossover_signals(prices).where(F.col("position").isNotNull())
     sig = sig.withColumn("previous_position",
                          F.lag("position").over(series.by_symbol()).cast("int"))
@@ -122,18 +128,24 @@ DERIVED: dict[str, Callable[[DataFrame], DataFrame]] = {
 def apply_batch(batch: DataFrame, root: str, derived=DERIVED) -> None:
     """Merge one batch of feed rows into the state under ``root``."""
     spark = batch.sparkSession
-    ensure_checkpoint_dir(spark)
-    new = batch_state(batch).checkpoint()
-    touched = new.select("symbol").distinct()
+    bucket = bucket_of(F.col("symbol"))
     # Only ever appended to: a stop in between loses nothing, and a batch
     # written twice merges to the same state.
-    (new.repartition("symbol").sortWithinPartitions("symbol", "ts").write
-     .partitionBy("symbol").mode("append").parquet(f"{root}/state"))
-    stored = read_state(spark, root).join(touched, "symbol", "left_semi")
-    prices = state_bars(stored).select("symbol", "ts", "close").checkpoint()
+    new = batch_state(batch).repartition(BUCKETS, "symbol").withColumn("bucket", bucket)
+    _bucketed(new).mode("append").parquet(f"{root}/state")
+    if not derived:
+        return
+    # At most BUCKETS numbers, which let the reader skip all other files.
+    touched = batch.select(bucket_of(normalize_symbol("symbol")).alias("bucket")).distinct()
+    buckets = sorted(r["bucket"] for r in touched.collect())
+    prices = staged(spark, state_bars(read_state(spark, root, buckets)).select("symbol", "ts", "close"),
+                    "bar_table_prices").repartition(BUCKETS, "symbol")
+    # A row without a date replaces the old rows of a bucket that has none left.
+    blank = spark.range(0, BUCKETS, 1, 1).select(F.col("id").cast("int").alias("bucket")).where(
+        F.col("bucket").isin(buckets))
     for name, fn in derived.items():
-        # A row without a date replaces the old rows of a symbol that has none left.
-        _write_by_symbol(fn(prices).unionByName(touched, allowMissingColumns=True), f"{root}/{name}")
+        rows = fn(prices).withColumn("bucket", bucket).unionByName(blank, allowMissingColumns=True)
+        _bucketed(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(f"{root}/{name}")
 
 
 def start(feed_stream: DataFrame, root: str, checkpoint: str, trigger: dict | None = None,
@@ -161,8 +173,8 @@ def feed_stream(spark: SparkSession, landing: str, files_per_batch: int | None =
 
 def read_derived(spark: SparkSession, root: str, name: str) -> DataFrame:
     schemas = {
-        "returns": "ts DATE, close DOUBLE, returns DOUBLE, direction INT, symbol STRING",
-        "crossover": ("ts DATE, close DOUBLE, position INT, previous_position INT, "
-                      "change BOOLEAN, symbol STRING"),
+        "returns": "symbol STRING, ts DATE, close DOUBLE, returns DOUBLE, direction INT, bucket INT",
+        "crossover": ("symbol STRING, ts DATE, close DOUBLE, position INT, previous_position INT, "
+                      "change BOOLEAN, bucket INT"),
     }
-    return read_table(spark, f"{root}/{name}", schemas[name]).where("ts IS NOT NULL")
+    return read_table(spark, f"{root}/{name}", schemas[name]).where("ts IS NOT NULL").drop("bucket")

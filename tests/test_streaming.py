@@ -69,6 +69,23 @@ def test_bar_stream_equals_batch_rebuild(spark, scratch):
     assert _sorted(returns, cols) == _sorted(want_returns, cols)
 
 
+def _folders(root, table):
+    return [d for d in os.listdir(os.path.join(root, table)) if "=" in d]
+
+
+def test_bar_state_has_no_folder_of_its_own_for_each_symbol(spark, scratch):
+    rows = [_bar(f"S{i}", d, 10.0 + d, 0) for i in range(300) for d in range(2)]
+    bar_table.apply_batch(spark.createDataFrame(rows, BAR_FEED_SCHEMA), scratch)
+    assert len(_folders(scratch, "state")) <= bar_table.BUCKETS
+    assert bar_table.read_bars(spark, scratch).count() == 600
+
+
+def test_a_table_whose_only_symbol_is_withdrawn_ends_empty(spark, scratch):
+    for rows in ([_bar("AAA", 0, 1.0, 0)], [_bar("AAA", 0, c, 5, f"{c}.csv") for c in (2.0, 3.0)]):
+        bar_table.apply_batch(spark.createDataFrame(rows, BAR_FEED_SCHEMA), scratch)
+    assert bar_table.read_derived(spark, scratch, "returns").count() == 0
+
+
 def _attempt(aid, run, symbol, minutes, status):
     start = T0 + dt.timedelta(minutes=minutes)
     return (aid, run, symbol, DAY0, DAY0, start, start + dt.timedelta(seconds=5), status,
