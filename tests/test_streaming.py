@@ -80,6 +80,17 @@ def test_bar_state_has_no_folder_of_its_own_for_each_symbol(spark, scratch):
     assert bar_table.read_bars(spark, scratch).count() == 600
 
 
+def test_returns_of_many_symbols_share_folders_and_follow_withdrawn_days(spark, scratch):
+    rows = [_bar(f"S{i}", d, 10.0 + d, 0) for i in range(300) for d in range(2)]
+    bar_table.apply_batch(spark.createDataFrame(rows, BAR_FEED_SCHEMA), scratch)
+    assert len(_folders(scratch, "returns")) <= bar_table.BUCKETS
+    # Every day of S7 becomes ambiguous, so none of its returns may stay.
+    ties = [_bar("S7", d, close, 5, f"{close}.csv") for d in range(2) for close in (1.0, 2.0)]
+    bar_table.apply_batch(spark.createDataFrame(ties, BAR_FEED_SCHEMA), scratch)
+    returns = bar_table.read_derived(spark, scratch, "returns")
+    assert returns.count() == 598 and returns.where("symbol = 'S7'").count() == 0
+
+
 def test_a_table_whose_only_symbol_is_withdrawn_ends_empty(spark, scratch):
     for rows in ([_bar("AAA", 0, 1.0, 0)], [_bar("AAA", 0, c, 5, f"{c}.csv") for c in (2.0, 3.0)]):
         bar_table.apply_batch(spark.createDataFrame(rows, BAR_FEED_SCHEMA), scratch)
