@@ -97,6 +97,16 @@ def test_a_table_whose_only_symbol_is_withdrawn_ends_empty(spark, scratch):
     assert bar_table.read_derived(spark, scratch, "returns").count() == 0
 
 
+def test_crossovers_of_many_symbols_share_folders(spark, scratch):
+    rows = [_bar(f"S{i}", d, 10.0 + (d * i) % 7, 0) for i in range(80) for d in range(256)]
+    bar_table.apply_batch(spark.createDataFrame(rows, BAR_FEED_SCHEMA), scratch)
+    assert len(_folders(scratch, "crossover")) <= bar_table.BUCKETS
+    days = bar_table.read_derived(spark, scratch, "crossover")
+    want = bar_table.crossover_days(bar_table.read_bars(spark, scratch).select("symbol", "ts", "close"))
+    cols = ["symbol", "ts", "position", "previous_position", "change"]
+    assert days.count() > 80 and _sorted(days, cols) == _sorted(want, cols)
+
+
 def _attempt(aid, run, symbol, minutes, status):
     start = T0 + dt.timedelta(minutes=minutes)
     return (aid, run, symbol, DAY0, DAY0, start, start + dt.timedelta(seconds=5), status,
