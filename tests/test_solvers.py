@@ -212,3 +212,10 @@ def test_up_probability_is_seeded_and_bounded():
     p2 = networks.up_probability_net(x, y, epochs=5)(x)
     np.testing.assert_array_equal(p1, p2)
     assert ((p1 > 0) & (p1 < 1)).all()
+
+
+def test_networks_trained_side_by_side_equal_those_trained_alone():
+    rng = np.random.RandomState(3)
+    data = [(x, (x[:, 0] > 0).astype(float)) for x in (rng.normal(size=(n, 5)) for n in (33, 100, 1, 64))]
+    for (x, y), prob in zip(data, networks.up_probability_nets(data, epochs=5)):
+        assert np.allclose(prob(x), networks.up_probability_net(x, y, epochs=5)(x), rtol=0, atol=1e-12)
