@@ -58,6 +58,19 @@ def test_map_groups_equals_grouped_apply(spark):
     assert any(r.symbol is None for r in got)
 
 
+def test_map_groups_hands_over_whole_groups_together(spark):
+    rows = [(f"S{i}", float(j)) for i in range(10) for j in range(i + 1)]
+    df = spark.createDataFrame(rows, "symbol string, v double")
+
+    def sizes(groups):
+        assert len(groups) <= 4
+        return pd.DataFrame([(g["symbol"][0], len(g), len(groups)) for g in groups], columns=["symbol", "n", "of"])
+
+    got = map_groups(df, "symbol", sizes, T._parse_datatype_string("symbol string, n long, of long"), parts=1, together=4).collect()
+    assert {r.symbol: r.n for r in got} == {f"S{i}": i + 1 for i in range(10)}
+    assert sorted(r.of for r in got) == [2, 2] + [4] * 8
+
+
 def test_map_groups_with_one_row_per_batch(spark):
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     try:
