@@ -22,7 +22,7 @@ from quantfold.operators import classifiers, universe
 from quantfold.plans.classify import publish_board, random_results
 from quantfold.plans.files import store_close_table
 from quantfold.plans.universe import AS_OF
-from quantfold.session import job_folder
+from quantfold.session import job_folder, staged
 from quantfold.sources import text
 from quantfold.sources.tables import read_bar_feed, read_fetch_log, read_listings, read_universe_lists
 from quantfold.streaming import bar_table
@@ -32,7 +32,8 @@ def nightly_refresh(spark: SparkSession, folder: str, out: str | None = None,
                     top_n: int = 50, as_of: dt.date = AS_OF) -> DataFrame:
     out = out or job_folder(spark, "nightly_refresh")
     bar_table.apply_batch(read_bar_feed(spark, folder), f"{out}/bars")
-    prices = bar_table.read_bars(spark, f"{out}/bars").select("symbol", "ts", "close")
+    # Read by every step below: the stored batches are merged once.
+    prices = staged(spark, bar_table.read_bars(spark, f"{out}/bars").select("symbol", "ts", "close"), "nightly_prices")
     store_close_table(prices, f"{out}/close_table")
     stored = publish_board(classifiers.best_strategy(random_results(prices)), out, top_n)
     text.write_retry_lists(universe.failed_fetches(read_fetch_log(spark, folder)),

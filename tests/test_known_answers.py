@@ -193,6 +193,8 @@ def test_nightly_refresh_publishes_everything(spark, sf0001, scratch):
     missing = {r.symbol for r in spark.read.parquet(f"{scratch}/missing_symbols").collect()}
     assert not missing & {s for s, _, _ in want}
     assert os.path.isdir(f"{scratch}/retry_lists")
+    # The stored bars are not cut into a folder for each symbol.
+    assert not [d for d in os.listdir(f"{scratch}/bars/state") if d.startswith("symbol=")]
 
 
 def test_files_are_compared_with_the_feed(spark, sf0001):
