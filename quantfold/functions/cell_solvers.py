@@ -8,10 +8,11 @@ one symbol's cells (at most a few thousand rows) inside ``applyInPandas``.
 * logistic regression with an L2 penalty (C), unpenalized intercept,
   binary or multinomial, solved by Newton's method
 * Gaussian naive Bayes with empirical priors and variance smoothing
-* soft-margin SVM with an RBF kernel, one-vs-one, solved by SMO with
-  second-order working-set selection and periodic Newton steps on the
-  free variables.  Identical (cell, class) rows share one dual variable
-  bounded by C x count, which leaves the solution exact.
+* soft-margin SVM with an RBF kernel, one-vs-one, solved by an active-set
+  method on distinct cells.  Identical (cell, class) rows share one dual
+  variable bounded by C x count, which leaves the solution exact.  Where the
+  active set does not settle, SMO with second-order working-set selection
+  and periodic Newton steps on the free variables solves the same problem.
 
 Every classifier breaks ties towards the lowest class.
 """
@@ -310,18 +311,78 @@ def svm_dual(k: np.ndarray, y: np.ndarray, ub: np.ndarray, tol: float = SVM_TOLE
     return a, rho
 
 
+def svm_by_cell(k: np.ndarray, above: np.ndarray, below: np.ndarray,
+                max_steps: int = 100) -> tuple[np.ndarray, float] | None:
+    """The SVM on distinct cells: each cell's coefficient and the intercept.
+
+    ``above`` and ``below`` bound the dual variables of a cell's rows of the
+    positive and the negative class.  Their difference is the cell's
+    coefficient, which rests at one of three knots, ``-below`` (decision at
+    least 1), ``above - below`` (between -1 and 1) or ``above`` (at most -1),
+    or lies between two of them with a decision of exactly 1 or -1.  Each step
+    solves for all coefficients between knots at once and moves every cell
+    that contradicts its place.  Returns None when the places do not settle,
+    or when no coefficient between knots fixes the intercept.
+    """
+    lowest, middle, highest = -below, above - below, above
+    # Places: 0, 2 and 4 are the knots, 1 and 3 the stretches between them.
+    place = np.full(len(k), 2)
+    if above.sum() > below.sum():
+        place[above > below] = 1
+    else:
+        place[below > above] = 3
+    for _ in range(max_steps):
+        free = np.flatnonzero(place % 2)
+        size = len(free)
+        if size == 0:
+            return None
+        coef = np.choose(place, [lowest, 0.0, middle, 0.0, highest])
+        held, rows = k @ coef, k[free]
+        system = np.ones((size + 1, size + 1))
+        system[:size, :size] = rows[:, free]
+        system[size, size] = 0.0
+        try:
+            solved = np.linalg.solve(system, np.append(2.0 - place[free] - held[free], -coef.sum()))
+        except np.linalg.LinAlgError:
+            return None
+        coef[free] = solved[:size]
+        dec = held + solved[:size] @ rows + solved[size]
+        moved = place.copy()
+        moved[(place == 0) & (dec < 1 - SVM_TOLERANCE)] = 1
+        moved[(place == 1) & (coef < lowest - SVM_TOLERANCE)] = 0
+        moved[(place == 1) & (coef > middle + SVM_TOLERANCE)] = 2
+        moved[(place == 2) & (above > 0) & (dec > 1 + SVM_TOLERANCE)] = 1
+        moved[(place == 2) & (below > 0) & (dec < -1 - SVM_TOLERANCE)] = 3
+        moved[(place == 3) & (coef < middle - SVM_TOLERANCE)] = 2
+        moved[(place == 3) & (coef > highest + SVM_TOLERANCE)] = 4
+        moved[(place == 4) & (dec > -1 + SVM_TOLERANCE)] = 3
+        if np.array_equal(moved, place):
+            room = np.minimum.reduce([np.abs(coef - knot)[free] for knot in (lowest, middle, highest)])
+            return (coef, float(solved[size])) if room.max() > 1e-6 else None
+        place = moved
+    return None
+
+
 def svm_predict(x, y, w, classes, xs, c: float = 1.0):
     """RBF SVM fitted on weighted cells, one-vs-one vote, ties to the lowest class."""
     gamma = rbf_gamma(x, w)
+    cells, cell = np.unique(x, axis=0, return_inverse=True)
+    cell = cell.ravel()
+    weight = np.stack([np.bincount(cell, c * w * (y == cl), minlength=len(cells)) for cl in classes])
+    kern, to_score = rbf_kernel(cells, cells, gamma), rbf_kernel(xs, cells, gamma)
     votes = np.zeros((len(xs), len(classes)), dtype=int)
     for p in range(len(classes)):
         for q in range(p + 1, len(classes)):
-            m = (y == classes[p]) | (y == classes[q])
-            xp, wp = x[m], w[m]
-            yp = np.where(y[m] == classes[p], 1.0, -1.0)
-            kern = rbf_kernel(xp, xp, gamma)
-            alpha, rho = svm_dual(kern, yp, c * wp)
-            dec = rbf_kernel(xs, xp, gamma) @ (alpha * yp) - rho
+            used = np.flatnonzero(weight[p] + weight[q])
+            k, above, below = kern[np.ix_(used, used)], weight[p, used], weight[q, used]
+            fit = svm_by_cell(k, above, below)
+            if fit is None:
+                pos, neg = np.flatnonzero(above), np.flatnonzero(below)
+                rows = np.concatenate([pos, neg])
+                sign = np.repeat([1.0, -1.0], [len(pos), len(neg)])
+                alpha, rho = svm_dual(k[np.ix_(rows, rows)], sign, np.concatenate([above[pos], below[neg]]))
+                fit = np.bincount(rows, alpha * sign, minlength=len(used)), -rho
+            dec = to_score[:, used] @ fit[0] + fit[1]
             votes[:, p] += dec > 0
             votes[:, q] += dec <= 0
     return classes[np.argmax(votes, axis=1)]

@@ -219,3 +219,25 @@ def test_networks_trained_side_by_side_equal_those_trained_alone():
     data = [(x, (x[:, 0] > 0).astype(float)) for x in (rng.normal(size=(n, 5)) for n in (33, 100, 1, 64))]
     for (x, y), prob in zip(data, networks.up_probability_nets(data, epochs=5)):
         assert np.allclose(prob(x), networks.up_probability_net(x, y, epochs=5)(x), rtol=0, atol=1e-12)
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_svm_by_cell_finds_the_optimum_in_few_steps(seed):
+    rx, ry = _binned_rows(seed, n=2500, lags=5, classes=(-1, 1))
+    x, y, w = _cells(rx, ry)
+    cells, cell = np.unique(x, axis=0, return_inverse=True)
+    above, below = (np.bincount(cell.ravel(), w * (y == side), minlength=len(cells)) for side in (1, -1))
+    k = cs.rbf_kernel(cells, cells, cs.rbf_gamma(x, w))
+    coef, intercept = cs.svm_by_cell(k, above, below)
+    ys = np.where(y == 1, 1.0, -1.0)
+    alpha, rho = cs.svm_dual(cs.rbf_kernel(x, x, cs.rbf_gamma(x, w)), ys, w)
+    dec = cs.rbf_kernel(cells, x, cs.rbf_gamma(x, w)) @ (alpha * ys) - rho
+    np.testing.assert_allclose(k @ coef + intercept, dec, atol=1e-6)
+
+
+def test_svm_without_a_coefficient_between_knots_takes_the_middle_intercept():
+    # Two cells, each with one row of either class: nothing but the rule of the middle fixes the intercept.
+    k = cs.rbf_kernel(np.array([[0.0], [1.0]]), np.array([[0.0], [1.0]]), 1.0)
+    assert cs.svm_by_cell(k, np.array([1.0, 1.0]), np.array([1.0, 1.0])) is None
+    x, y = np.array([[0.0], [0.0], [1.0], [1.0]]), np.array([-1, 1, -1, 1])
+    assert list(cs.svm_predict(x, y, np.ones(4), np.array([-1, 1]), x)) == [1, 1, 1, 1]
