@@ -241,3 +241,11 @@ def test_svm_without_a_coefficient_between_knots_takes_the_middle_intercept():
     assert cs.svm_by_cell(k, np.array([1.0, 1.0]), np.array([1.0, 1.0])) is None
     x, y = np.array([[0.0], [0.0], [1.0], [1.0]]), np.array([-1, 1, -1, 1])
     assert list(cs.svm_predict(x, y, np.ones(4), np.array([-1, 1]), x)) == [1, 1, 1, 1]
+
+
+def test_all_weights_of_a_small_network_lie_in_one_row():
+    flat, (ws, bs) = networks._stacked(3, [(5, 4), (4, 1)])
+    for k, part in enumerate([*ws, *bs], 1):
+        part[:] = k
+    assert flat.shape == (3, 29)
+    assert [int((flat[2] == k).sum()) for k in (1, 2, 3, 4)] == [20, 4, 4, 1]
