@@ -59,6 +59,12 @@ def batch_state(feed: DataFrame) -> DataFrame:
         F.min(F.struct((-stamp).alias("at"), content)).alias("lo"))
 
 
+def slim_state(state: DataFrame) -> DataFrame:
+    """A state as it is stored: the smallest row only where it differs from the largest, on few days."""
+    differs = ~F.col("hi.row").eqNullSafe(F.col("lo.row"))
+    return state.withColumn("lo", F.when(differs, F.col("lo")))
+
+
 def state_bars(state: DataFrame) -> DataFrame:
     """The bar table of a state table: one row per day whose latest rows agree."""
     ok = state.where(F.col("hi.row").eqNullSafe(F.col("lo.row")))
@@ -92,11 +98,16 @@ STATE_SCHEMA_DDL = (
 
 
 def read_state(spark: SparkSession, root: str, buckets: list[int] | None = None) -> DataFrame:
-    """The stored batches' states, merged per (symbol, ts); of some buckets only if given."""
+    """The stored batches' states, merged per (symbol, ts); of some buckets only if given.
+
+    The rows are dealt by symbol, so windows over a symbol need no further shuffle.
+    """
     stored = read_table(spark, f"{root}/state", STATE_SCHEMA_DDL)
     if buckets is not None:
         stored = stored.where(F.col("bucket").isin(buckets))
-    return stored.groupBy("symbol", "ts").agg(F.max("hi").alias("hi"), F.min("lo").alias("lo"))
+    same = F.struct((-F.col("hi.at")).alias("at"), F.col("hi.row").alias("row"))
+    return (stored.repartition(BUCKETS, "symbol").groupBy("symbol", "ts")
+            .agg(F.max("hi").alias("hi"), F.min(F.coalesce("lo", same)).alias("lo")))
 
 
 def read_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -131,7 +142,7 @@ def apply_batch(batch: DataFrame, root: str, derived=DERIVED) -> None:
     bucket = bucket_of(F.col("symbol"))
     # Only ever appended to: a stop in between loses nothing, and a batch
     # written twice merges to the same state.
-    new = batch_state(batch).repartition(BUCKETS, "symbol").withColumn("bucket", bucket)
+    new = slim_state(batch_state(batch)).repartition(BUCKETS, "symbol").withColumn("bucket", bucket)
     _bucketed(new).mode("append").parquet(f"{root}/state")
     if not derived:
         return

@@ -80,6 +80,16 @@ def test_bar_state_has_no_folder_of_its_own_for_each_symbol(spark, scratch):
     assert bar_table.read_bars(spark, scratch).count() == 600
 
 
+def test_a_day_is_stored_once_unless_its_latest_rows_differ(spark, scratch):
+    rows = [_bar("AAA", d, 10.0 + d, 0) for d in range(6)] + [_bar("AAA", 2, 9.0, 0, "g.csv")]
+    bar_table.apply_batch(spark.createDataFrame(rows, BAR_FEED_SCHEMA), scratch)
+    stored = spark.read.parquet(os.path.join(scratch, "state"))
+    assert [r.ts for r in stored.where("lo IS NOT NULL").collect()] == [DAY0 + dt.timedelta(days=2)]
+    # A later batch that disagrees at the same fetch time still withdraws its day.
+    bar_table.apply_batch(spark.createDataFrame([_bar("AAA", 4, 1.0, 0, "h.csv")], BAR_FEED_SCHEMA), scratch)
+    assert sorted((r.ts - DAY0).days for r in bar_table.read_bars(spark, scratch).collect()) == [0, 1, 3, 5]
+
+
 def test_returns_of_many_symbols_share_folders_and_follow_withdrawn_days(spark, scratch):
     rows = [_bar(f"S{i}", d, 10.0 + d, 0) for i in range(300) for d in range(2)]
     bar_table.apply_batch(spark.createDataFrame(rows, BAR_FEED_SCHEMA), scratch)
