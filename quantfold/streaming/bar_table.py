@@ -16,7 +16,8 @@ resumes after the last committed batch.  Each micro-batch:
 2. appends them to the stored state, which readers merge per day, so old
    history is neither rewritten nor at risk when the job stops;
 3. recomputes the derived tables (daily returns, crossover position
-   changes) for the affected buckets of symbols only.
+   changes) for the affected buckets of symbols only; ``catch_up`` does so
+   once after all batches of a backlog.
 
 All tables are cut into a fixed number of buckets by a hash of the symbol,
 so a batch writes as many files for a thousand symbols as for a million.
@@ -29,6 +30,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
@@ -37,7 +39,6 @@ from pyspark.sql.streaming import StreamingQuery
 from quantfold.functions.columns import is_valid_close, nan_to_null, normalize_symbol
 from quantfold.operators import crossover, series
 from quantfold.operators.cleaning import normalized_feed
-from quantfold.session import staged
 from quantfold.sources.tables import BAR_COLUMNS, BAR_FEED_SCHEMA
 
 BUCKETS = 64  # part of the stored layout: a table keeps the number it was written with
@@ -139,24 +140,31 @@ DERIVED: dict[str, Callable[[DataFrame], DataFrame]] = {
 def apply_batch(batch: DataFrame, root: str, derived=DERIVED) -> None:
     """Merge one batch of feed rows into the state under ``root``."""
     spark = batch.sparkSession
-    bucket = bucket_of(F.col("symbol"))
     # Only ever appended to: a stop in between loses nothing, and a batch
     # written twice merges to the same state.
-    new = slim_state(batch_state(batch)).repartition(BUCKETS, "symbol").withColumn("bucket", bucket)
+    new = slim_state(batch_state(batch)).repartition(BUCKETS, "symbol").withColumn(
+        "bucket", bucket_of(F.col("symbol")))
     _bucketed(new).mode("append").parquet(f"{root}/state")
     if not derived:
         return
     # At most BUCKETS numbers, which let the reader skip all other files.
     touched = batch.select(bucket_of(normalize_symbol("symbol")).alias("bucket")).distinct()
-    buckets = sorted(r["bucket"] for r in touched.collect())
-    prices = staged(spark, state_bars(read_state(spark, root, buckets)).select("symbol", "ts", "close"),
-                    "bar_table_prices").repartition(BUCKETS, "symbol")
+    refresh_derived(spark, root, sorted(r["bucket"] for r in touched.collect()), derived)
+
+
+def refresh_derived(spark: SparkSession, root: str, buckets: list[int] | None = None, derived=DERIVED) -> None:
+    """Bring the derived tables up to date with the stored state; some buckets only if given."""
+    # Kept as dealt by symbol, so the derived tables share one merge of the state and one shuffle.
+    prices = state_bars(read_state(spark, root, buckets)).select("symbol", "ts", "close").persist(
+        StorageLevel.MEMORY_AND_DISK)
     # A row without a date replaces the old rows of a bucket that has none left.
-    blank = spark.range(0, BUCKETS, 1, 1).select(F.col("id").cast("int").alias("bucket")).where(
-        F.col("bucket").isin(buckets))
+    blank = spark.range(0, BUCKETS, 1, 1).select(F.col("id").cast("int").alias("bucket"))
+    if buckets is not None:
+        blank = blank.where(F.col("bucket").isin(buckets))
     for name, fn in derived.items():
-        rows = fn(prices).withColumn("bucket", bucket).unionByName(blank, allowMissingColumns=True)
+        rows = fn(prices).withColumn("bucket", bucket_of(F.col("symbol"))).unionByName(blank, allowMissingColumns=True)
         _bucketed(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(f"{root}/{name}")
+    prices.unpersist()
 
 
 def start(feed_stream: DataFrame, root: str, checkpoint: str, trigger: dict | None = None,
@@ -174,6 +182,17 @@ def start(feed_stream: DataFrame, root: str, checkpoint: str, trigger: dict | No
     return writer.start()
 
 
+def catch_up(feed_stream: DataFrame, root: str, checkpoint: str, derived=DERIVED) -> None:
+    """Merge all that has landed, batch by batch, then bring the derived tables up to date once.
+
+    For a backlog of many batches: each is committed on its own, and none
+    derives again what the next one changes.  After a stop, the next call
+    merges the batches that are left and derives from all of them.
+    """
+    start(feed_stream, root, checkpoint, {"availableNow": True}, derived={}).awaitTermination()
+    refresh_derived(feed_stream.sparkSession, root, derived=derived)
+
+
 def feed_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Landed feed files (Parquet) as a stream, optionally capped per micro-batch."""
     reader = spark.readStream.schema(BAR_FEED_SCHEMA)

@@ -69,6 +69,28 @@ def test_bar_stream_equals_batch_rebuild(spark, scratch):
     assert _sorted(returns, cols) == _sorted(want_returns, cols)
 
 
+def test_a_backlog_of_many_batches_is_derived_once(spark, scratch):
+    landing, root, ck = (os.path.join(scratch, name) for name in ("landing", "table", "ck"))
+    os.makedirs(landing)
+    calls = []
+
+    def returns(prices):
+        calls.append(1)
+        return bar_table.daily_returns_table(prices)
+
+    waves = _waves()
+    for i, wave in enumerate(waves):
+        _land(spark, wave, BAR_FEED_SCHEMA, landing, f"wave={i}")
+    stream = bar_table.feed_stream(spark, os.path.join(landing, "*"), files_per_batch=1)
+    bar_table.catch_up(stream, root, ck, {"returns": returns})
+    assert len(os.listdir(os.path.join(ck, "commits"))) >= len(waves) and len(calls) == 1
+    bars = cleaning.clean_bars(spark.createDataFrame(sum(waves, []), BAR_FEED_SCHEMA))
+    assert _sorted(bar_table.read_bars(spark, root), BAR_COLUMNS) == _sorted(bars, BAR_COLUMNS)
+    cols = ["symbol", "ts", "close", "returns", "direction"]
+    assert _sorted(bar_table.read_derived(spark, root, "returns"), cols) == _sorted(
+        bar_table.daily_returns_table(bars), cols)
+
+
 def _folders(root, table):
     return [d for d in os.listdir(os.path.join(root, table)) if "=" in d]
 
