@@ -91,7 +91,8 @@ def logistic_fit(x: np.ndarray, y: np.ndarray, w: np.ndarray, classes: np.ndarra
 
     def objective(t):
         z = xa @ t
-        lse = np.logaddexp.reduce(z, axis=1)
+        top = z.max(axis=1)
+        lse = top + np.log(np.exp(z - top[:, None]).sum(axis=1))
         return c * np.sum(w * (lse - np.sum(onehot * z, axis=1))) + 0.5 * np.sum(pen * t * t)
 
     for _ in range(200):
@@ -366,11 +367,12 @@ def svm_by_cell(k: np.ndarray, above: np.ndarray, below: np.ndarray,
 def svm_predict(x, y, w, classes, xs, c: float = 1.0):
     """RBF SVM fitted on weighted cells, one-vs-one vote, ties to the lowest class."""
     gamma = rbf_gamma(x, w)
-    cells, cell = np.unique(x, axis=0, return_inverse=True)
-    cell = cell.ravel()
+    # Cells to score are mostly those of the fit: one kernel serves both.
+    cells, cell = np.unique(np.vstack([x, xs]), axis=0, return_inverse=True)
+    cell, scored = np.split(cell.ravel(), [len(x)])
     weight = np.stack([np.bincount(cell, c * w * (y == cl), minlength=len(cells)) for cl in classes])
-    kern, to_score = rbf_kernel(cells, cells, gamma), rbf_kernel(xs, cells, gamma)
-    votes = np.zeros((len(xs), len(classes)), dtype=int)
+    kern = rbf_kernel(cells, cells, gamma)
+    votes = np.zeros((len(cells), len(classes)), dtype=int)
     for p in range(len(classes)):
         for q in range(p + 1, len(classes)):
             used = np.flatnonzero(weight[p] + weight[q])
@@ -382,7 +384,9 @@ def svm_predict(x, y, w, classes, xs, c: float = 1.0):
                 sign = np.repeat([1.0, -1.0], [len(pos), len(neg)])
                 alpha, rho = svm_dual(k[np.ix_(rows, rows)], sign, np.concatenate([above[pos], below[neg]]))
                 fit = np.bincount(rows, alpha * sign, minlength=len(used)), -rho
-            dec = to_score[:, used] @ fit[0] + fit[1]
+            coef = np.zeros(len(cells))
+            coef[used] = fit[0]
+            dec = kern @ coef + fit[1]
             votes[:, p] += dec > 0
             votes[:, q] += dec <= 0
-    return classes[np.argmax(votes, axis=1)]
+    return classes[np.argmax(votes, axis=1)][scored]

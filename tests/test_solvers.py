@@ -249,3 +249,11 @@ def test_all_weights_of_a_small_network_lie_in_one_row():
         part[:] = k
     assert flat.shape == (3, 29)
     assert [int((flat[2] == k).sum()) for k in (1, 2, 3, 4)] == [20, 4, 4, 1]
+
+
+def test_svm_computes_one_kernel_for_fit_and_scores(monkeypatch):
+    calls, kernel = [], cs.rbf_kernel
+    monkeypatch.setattr(cs, "rbf_kernel", lambda *args: calls.append(1) or kernel(*args))
+    x = np.array([[0.0], [1.0], [2.0], [3.0]])
+    pred = cs.svm_predict(x, np.array([-1, -1, 1, 1]), np.full(4, 5.0), np.array([-1, 1]), np.array([[3.0], [0.5], [0.0]]))
+    assert list(pred) == [1, -1, -1] and len(calls) == 1
