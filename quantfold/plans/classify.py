@@ -79,8 +79,13 @@ def cell_model_table(prices: DataFrame) -> DataFrame:
 
 
 def _holdout_rows(feats: DataFrame, split: str, min_train: int = 2) -> tuple[DataFrame, DataFrame]:
-    """Training and test rows, from one written table so that each row is split once."""
-    labelled = feats if split in feats.columns else splits.with_splits(feats)
+    """Training and test rows, from one written table so that each row is split once.
+
+    Only what models and scores read is kept: a draw sorts no raw lags, and a
+    sequential split makes no draw.
+    """
+    needed = [KEY, "ts", "returns", "direction", *MOMENT_BINS]
+    labelled = (feats if split in feats.columns else splits.with_splits(feats.select(*needed))).select(*needed, split)
     n_train = F.count(F.when(F.col(split) == "train", 1)).over(whole_symbol())
     labelled = staged(feats.sparkSession, labelled.withColumn("_nt", n_train)
                       .where(F.col("_nt") >= min_train).drop("_nt"), f"holdout_{split}")
