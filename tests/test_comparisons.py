@@ -6,8 +6,8 @@ import random
 
 import pytest
 
-from quantfold.operators import crossover, networks
-from quantfold.plans import files
+from quantfold.operators import classifiers, crossover, networks, strategies
+from quantfold.plans import classify, files
 
 DAY = dt.date(2020, 1, 1)
 
@@ -69,3 +69,31 @@ def test_network_growth_ends_at_the_curves_last_values(spark, tmp_path):
         assert (row.market, row.gross_mlp, row.gross_probability) == pytest.approx(
             (math.exp(0.6), math.exp(-0.6), math.exp(0.2)))
     assert {r.rows for r in got} == {4}
+
+
+def _nodes_above_explode(df):
+    return df._jdf.queryExecution().optimizedPlan().toString().split("Generate explode")[0]
+
+
+def test_curves_are_summed_before_a_day_becomes_a_row_per_strategy(spark):
+    prices = spark.createDataFrame([("AAA", dt.date(2022, 1, 3), 10.0)], "symbol STRING, ts DATE, close DOUBLE")
+    assert "Window" not in _nodes_above_explode(strategies.equity_curves(prices))
+    days = spark.createDataFrame([("AAA", dt.date(2022, 1, 3), 0.5, 1, -1, 0), ("AAA", dt.date(2022, 1, 4), 0.25, -1, -1, 1)],
+                                 "symbol STRING, ts DATE, returns DOUBLE, pos_log_reg INT, pos_gauss_nb INT, pos_svm INT")
+    curves = classifiers.strategy_curves(days)
+    assert "Window" not in _nodes_above_explode(curves)
+    last = {r.strategy: (r.position, math.log(r.curve)) for r in curves.where("ts = DATE'2022-01-04'").collect()}
+    want = {"returns": (1, 0.75), "strat_log_reg": (-1, 0.25), "strat_gauss_nb": (-1, -0.75), "strat_svm": (1, 0.25)}
+    assert last.keys() == want.keys()
+    for name, (position, growth) in want.items():
+        assert last[name][0] == position and math.isclose(last[name][1], growth)
+
+
+def test_holdout_rows_keep_only_what_models_and_scores_read(spark):
+    bins = {name: 1 for name in classify.MOMENT_BINS}
+    rows = [{"symbol": "AAA", "ts": dt.date(2022, 1, d), "returns": 0.1, "direction": 1, "lag_1": 0.1, **bins}
+            for d in range(3, 9)]
+    for split in ("sequential", "random"):
+        train, test = classify._holdout_rows(spark.createDataFrame(rows), split)
+        assert train.count() == test.count() == 3
+        assert set(train.columns) == {"symbol", "ts", "returns", "direction", split, *bins}
