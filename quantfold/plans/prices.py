@@ -26,7 +26,7 @@ def clean_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_prices(spark: SparkSession, folder: str) -> DataFrame:
     """(symbol, ts, close) of the clean price table."""
-    return clean_bars(spark, folder).select(*price_table.PRICE_COLUMNS)
+    return cleaning.clean_closes(read_bar_feed(spark, folder)).select(*price_table.PRICE_COLUMNS)
 
 
 def store_prices(spark: SparkSession, folder: str, table: str, buckets: int | None = None) -> DataFrame:
