@@ -235,9 +235,10 @@ def similar_sets(docs: DataFrame, marks: DataFrame, size: int, percent: int, blo
     maybe = links_within(met, shared, "band", 16 * block, may_be_similar)
     family = staged(spark, connected_components(maybe).withColumnRenamed("root", "family"), "near-families")
     sizes = family.groupBy("family").agg(F.count("*").alias("members"))
-    members = family.join(nodes.select("node", "doc"), "node")
+    # Written first, so that the join knows how few they are and leaves all other texts where they lie.
+    members = staged(spark, family.join(nodes.select("node", "doc"), "node"), "near-members")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), as_bytes("text").alias("text"))
-    full = members.join(texts, F.col("doc").eqNullSafe(F.col("doc_id"))).drop("doc", "doc_id")
+    full = staged(spark, members.join(texts, F.col("doc").eqNullSafe(F.col("doc_id"))).drop("doc", "doc_id"), "near-texts")
 
     hashes = WordHashes()
 

@@ -80,3 +80,18 @@ def test_components_of_long_chains(spark):
         spark.createDataFrame(edges, "a bigint, b bigint")).collect()}
     want = {k: 1 for k in range(1, 21)} | {k: 21 for k in range(21, 41)} | {k: 41 for k in range(41, 61)}
     assert got == want | {100: 1}
+
+
+def test_texts_are_looked_up_once_for_all_comparisons(spark, monkeypatch):
+    plans = {}
+
+    def links_within(rows, sizes, key, block, link, real=near_dedup.links_within):
+        plans[key] = rows._jdf.queryExecution().optimizedPlan().toString()
+        return real(rows, sizes, key, block, link)
+
+    monkeypatch.setattr(near_dedup, "links_within", links_within)
+    rng = random.Random(3)
+    text = prose(rng, 60)
+    docs = spark.createDataFrame([(i, f"{text} {i}") for i in range(4)], "doc_id long, text string")
+    assert {r.component_id for r in near_dedup.near_duplicates(docs, 3, 85).collect()} == {0}
+    assert "Join" in plans["band"] and "Join" not in plans["family"]
